@@ -95,3 +95,84 @@ def cleaning_quality_report(postings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("postings"),
         F.coalesce(F.sum("headcount"), F.lit(0)).cast("long").alias("openings"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables that state what the cleaning
+# operators return; the tests compare the operators with them.
+
+CLEANED_POSTINGS_SQL = r"""
+SELECT posting_id, title_raw, industry_raw, location_raw, headcount_raw, salary_raw,
+       company_type, education, experience, crawled_at,
+       CAST(CASE WHEN headcount_raw IS NULL THEN NULL
+                 WHEN NOT contains(headcount_raw, '招') THEN 1
+                 WHEN regexp_matches(hc, '\A[0-9]{1,9}\z') THEN CAST(hc AS INTEGER) END AS INTEGER) AS headcount,
+       CASE WHEN headcount_raw IS NULL THEN 'malformed'
+            WHEN NOT contains(headcount_raw, '招') THEN 'default'
+            WHEN regexp_matches(hc, '\A[0-9]{1,9}\z') THEN 'ok' ELSE 'malformed' END AS headcount_status,
+       annual_min, annual_max,
+       CAST(CAST((annual_min * 200 + 12) // 24 AS DECIMAL(18,0)) / 100 AS DECIMAL(14,2)) AS salary_min,
+       CAST(CAST((annual_max * 200 + 12) // 24 AS DECIMAL(18,0)) / 100 AS DECIMAL(14,2)) AS salary_max,
+       salary_status,
+       regexp_extract(industry_raw, '\A[^,/(]*', 0) AS industry,
+       split_part(location_raw, '-', 1) AS city,
+       regexp_extract(title_raw, '\A[^ （(/.+-]*', 0) AS title
+FROM (
+  SELECT *,
+         CASE WHEN salary_raw IS NULL THEN NULL WHEN NOT has_unit THEN 0
+              WHEN sal_ok THEN CAST(CAST(regexp_extract(salary_raw, sal_pat, 1) AS DECIMAL(9,3)) * factor AS BIGINT)
+         END AS annual_min,
+         CASE WHEN salary_raw IS NULL THEN NULL WHEN NOT has_unit THEN 0
+              WHEN sal_ok THEN CAST(CAST(regexp_extract(salary_raw, sal_pat, 2) AS DECIMAL(9,3)) * factor AS BIGINT)
+         END AS annual_max,
+         CASE WHEN salary_raw IS NULL THEN 'malformed' WHEN NOT has_unit THEN 'default'
+              WHEN sal_ok THEN 'ok' ELSE 'malformed' END AS salary_status
+  FROM (
+    SELECT *,
+           contains(salary_raw, '万/月') OR contains(salary_raw, '千/月') OR contains(salary_raw, '万/年') AS has_unit,
+           regexp_matches(salary_raw, sal_pat) AS sal_ok,
+           CASE regexp_extract(salary_raw, sal_pat, 3)
+                WHEN '万/月' THEN 120000 WHEN '千/月' THEN 12000 WHEN '万/年' THEN 10000 END AS factor
+    FROM (
+      SELECT *,
+             trim(replace(replace(replace(headcount_raw, '招', ''), '人', ''), '若干', '2')) AS hc,
+             '\A *([0-9]{1,6}(?:\.[0-9]{1,3})?) *- *([0-9]{1,6}(?:\.[0-9]{1,3})?) *(万/月|千/月|万/年) *\z' AS sal_pat
+      FROM job_postings
+    )
+  )
+)
+"""
+
+PARSE_HEADCOUNT_SQL = f"SELECT posting_id, headcount, headcount_status FROM ({CLEANED_POSTINGS_SQL})"
+
+PARSE_SALARY_SQL = (
+    "SELECT posting_id, annual_min, annual_max, salary_min, salary_max, salary_status "
+    f"FROM ({CLEANED_POSTINGS_SQL})"
+)
+
+PRIMARY_INDUSTRY_SQL = f"SELECT posting_id, industry FROM ({CLEANED_POSTINGS_SQL})"
+
+EXTRACT_CITY_SQL = f"SELECT posting_id, city FROM ({CLEANED_POSTINGS_SQL})"
+
+NORMALIZE_TITLE_SQL = f"SELECT posting_id, title FROM ({CLEANED_POSTINGS_SQL})"
+
+VALIDATE_POSTINGS_SQL = f"""
+WITH c AS ({CLEANED_POSTINGS_SQL})
+SELECT posting_id, 'headcount' AS field,
+       CASE WHEN headcount_raw IS NULL THEN 'missing' ELSE 'malformed' END AS problem, headcount_raw AS raw
+FROM c WHERE headcount_status = 'malformed'
+UNION ALL
+SELECT posting_id, 'salary', CASE WHEN salary_raw IS NULL THEN 'missing' ELSE 'malformed' END, salary_raw
+FROM c WHERE salary_status = 'malformed'
+UNION ALL
+SELECT posting_id, 'industry', 'missing', industry_raw FROM c WHERE industry_raw IS NULL
+UNION ALL
+SELECT posting_id, 'location', 'missing', location_raw FROM c WHERE location_raw IS NULL
+"""
+
+CLEANING_QUALITY_REPORT_SQL = f"""
+SELECT headcount_status, salary_status, CAST(count(*) AS BIGINT) AS postings,
+       CAST(coalesce(sum(headcount), 0) AS BIGINT) AS openings
+FROM ({CLEANED_POSTINGS_SQL})
+GROUP BY headcount_status, salary_status
+"""

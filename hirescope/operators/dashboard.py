@@ -16,6 +16,7 @@ from ..functions.salary import percent_half_up
 from ..functions.text import fold
 from . import measures as M
 from . import metrics as X
+from .cleaning import CLEANED_POSTINGS_SQL
 from .matching import filter_profession, match_texts
 
 P = X.DEFAULT_PROFESSION
@@ -140,3 +141,112 @@ def profession_report_from_summary(summary: DataFrame, professions: DataFrame) -
 def profession_report(postings: DataFrame, professions: DataFrame) -> DataFrame:
     """All eleven metrics for every distinct profession of ``professions``."""
     return profession_report_from_summary(M.postings_summary(postings), professions)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements for the default profession 计算机 over the stored tables;
+# they state what the single-profession operators return, and the tests
+# compare the operators with them.
+
+
+
+_MATCHED = f"""
+postings AS ({CLEANED_POSTINGS_SQL}),
+matched AS (SELECT * FROM postings WHERE contains(lower(industry_raw), lower('计算机')))
+"""
+
+FILTER_PROFESSION_SQL = f"WITH {_MATCHED} SELECT posting_id, industry_raw FROM matched"
+
+TOTAL_OPENINGS_SQL = f"WITH {_MATCHED} SELECT CAST(coalesce(sum(headcount), 0) AS BIGINT) AS openings FROM matched"
+
+MAX_ANNUAL_SALARY_SQL = (
+    f"WITH {_MATCHED} SELECT CAST(coalesce(max(annual_max), 0) AS BIGINT) AS annual_salary FROM matched")
+
+
+def _top_sql(column: str, k: int) -> str:
+    return f"""
+WITH {_MATCHED},
+groups AS (SELECT min({column}) AS name, coalesce(sum(headcount), 0) AS openings
+           FROM matched GROUP BY lower(rtrim({column}))),
+ranked AS (SELECT row_number() OVER (ORDER BY openings DESC, name ASC NULLS LAST) AS rank, name, openings
+           FROM groups)
+SELECT CAST(rank AS INTEGER) AS rank, name, CAST(openings AS BIGINT) AS openings FROM ranked WHERE rank <= {k}
+"""
+
+
+TOP_TITLES_SQL = _top_sql("title", 5)
+TOP_CITIES_SQL = _top_sql("city", 7)
+TOP_INDUSTRIES_SQL = _top_sql("industry", 7)
+TOP_EXPERIENCE_SQL = _top_sql("experience", 5)
+
+COMPANY_TYPE_SHARE_SQL = f"""
+WITH {_MATCHED},
+groups AS (SELECT min(company_type) AS name, coalesce(sum(headcount), 0) AS openings
+           FROM matched WHERE rtrim(company_type) <> '' GROUP BY lower(rtrim(company_type))),
+ranked AS (SELECT row_number() OVER (ORDER BY openings DESC, name ASC) AS rank, name, openings FROM groups),
+kept AS (SELECT * FROM ranked WHERE rank <= 5)
+SELECT CAST(rank AS INTEGER) AS rank, name, CAST(openings AS BIGINT) AS openings,
+       CAST(CASE WHEN sum(openings) OVER () > 0 THEN (100 * openings) // sum(openings) OVER () ELSE 0 END
+            AS BIGINT) AS pct
+FROM kept
+"""
+
+EDUCATION_SHARE_SQL = f"""
+WITH {_MATCHED},
+groups AS (SELECT rtrim(education) AS value, coalesce(sum(headcount), 0) AS openings FROM matched
+           WHERE rtrim(education) IN ('大专', '本科', '中专', '高中', '中技', '初中及以下', '硕士', '博士')
+           GROUP BY rtrim(education)),
+ranked AS (SELECT row_number() OVER (ORDER BY openings DESC, value ASC) AS rank, value, openings FROM groups),
+kept AS (SELECT * FROM ranked WHERE rank <= 6)
+SELECT CAST(rank AS INTEGER) AS rank, CASE WHEN value = '初中及以下' THEN '初中' ELSE value END AS name,
+       CAST(openings AS BIGINT) AS openings,
+       CAST(CASE WHEN sum(openings) OVER () > 0 THEN (100 * openings) // sum(openings) OVER () ELSE 0 END
+            AS BIGINT) AS pct
+FROM kept
+"""
+
+SALARY_BANDS_BY_CITY_SQL = f"""
+WITH {_MATCHED},
+grid AS (SELECT * FROM (VALUES ('北京', 0), ('上海', 1)) c(city, ci)
+         CROSS JOIN (VALUES (1, '0.8-1万', 8000, 10000), (2, '1.5-2万', 15000, 20000),
+                            (3, '1-1.5万', 10000, 15000), (4, '2-2.5万', 20000, 25000),
+                            (5, '0.8-1.2万', 8000, 12000)) b(band_no, band, lo, hi))
+SELECT g.city, CAST(g.band_no AS INTEGER) AS band_no, g.band,
+       CAST(coalesce(sum(m.headcount), 0) AS BIGINT) AS openings
+FROM grid g LEFT JOIN matched m
+  ON lower(rtrim(m.city)) = g.city AND m.annual_min + m.annual_max >= 24 * g.lo
+ AND m.annual_min + m.annual_max < 24 * g.hi
+GROUP BY g.city, g.ci, g.band_no, g.band
+"""
+
+CITY_SHARE_SQL = f"""
+WITH {_MATCHED},
+cities AS (SELECT * FROM (VALUES (1, '北京'), (2, '上海'), (3, '广州'), (4, '深圳'), (5, '成都')) c(city_no, city)),
+n AS (SELECT lower(rtrim(city)) AS city, sum(headcount) AS n FROM matched GROUP BY 1),
+d AS (SELECT lower(rtrim(city)) AS city, sum(headcount) AS d FROM postings GROUP BY 1),
+r AS (SELECT c.city_no, c.city,
+             CASE WHEN d.d > 0 THEN (200 * coalesce(n.n, 0) + d.d) // (2 * d.d) ELSE 0 END AS pct
+      FROM cities c LEFT JOIN n ON n.city = c.city LEFT JOIN d ON d.city = c.city)
+SELECT CAST(city_no AS INTEGER) AS city_no, city, CAST(pct AS BIGINT) AS pct, CAST(100 - pct AS BIGINT) AS rest_pct
+FROM r
+"""
+
+_AVG_LABEL = """
+CASE WHEN avg_salary < 10000 THEN CAST((avg_salary + 50) // 100 AS BIGINT)
+     ELSE CAST((avg_salary + 500) // 1000 AS BIGINT) END
+"""
+
+AVG_SALARY_BY_CITY_SQL = f"""
+WITH {_MATCHED},
+cities AS (SELECT * FROM (VALUES (1, '北京'), (2, '上海'), (3, '广州'), (4, '深圳'), (5, '成都')) c(city_no, city)),
+s AS (SELECT lower(rtrim(city)) AS city, CAST(sum(annual_min + annual_max) AS HUGEINT) AS s,
+             count(annual_min + annual_max) AS rows
+      FROM matched GROUP BY 1),
+a AS (SELECT c.city_no, c.city, CAST((s.s + 12 * s.rows) // (24 * s.rows) AS BIGINT) AS avg_salary
+      FROM cities c JOIN s ON s.city = c.city WHERE s.rows > 0),
+t AS (SELECT *, {_AVG_LABEL} AS tenths FROM a)
+SELECT CAST(city_no AS INTEGER) AS city_no, city, avg_salary,
+       CAST(tenths // 10 AS VARCHAR) || CASE WHEN avg_salary < 10000 THEN '千' ELSE '万' END
+       || CASE WHEN tenths % 10 = 0 THEN '' ELSE CAST(tenths % 10 AS VARCHAR) END AS label
+FROM t
+"""
