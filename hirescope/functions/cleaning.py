@@ -1,9 +1,13 @@
-"""Column expressions that parse the raw posting text.
+"""Expressions that parse the raw posting text.
 
 Each parser depends on its row alone and uses only built-in expressions, so
 cleaning runs inside whole-stage code generation without a shuffle. A field
 that cannot be parsed gives NULL and the status ``malformed`` instead of
 failing the job.
+
+The expressions are written as Spark SQL text: one expression is one call
+into the JVM when a plan is built, and the parsed expression is the same as
+the equivalent chain of column functions.
 """
 
 from __future__ import annotations
@@ -11,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of
-
 OK, DEFAULT, MALFORMED = "ok", "default", "malformed"
 
 # Headcount text: 招 marks "hiring"; 人 is the counter word; 若干 means
@@ -37,110 +39,104 @@ PRIMARY_INDUSTRY_PATTERN = r"\A[^,/(]*"
 BARE_TITLE_PATTERN = r"\A[^ （(/.+-]*"
 
 
-def _headcount_digits(c: Column) -> Column:
-    stripped = F.replace(F.replace(c, F.lit(HIRING_MARK), F.lit("")), F.lit(PERSON_WORD), F.lit(""))
-    return F.trim(F.replace(stripped, F.lit(SEVERAL_WORD), F.lit(SEVERAL_VALUE)))
-
-
-def headcount_parts(raw: Column | str) -> tuple[Column, Column]:
-    """(headcount INT, headcount_status) of headcount text."""
-    c = col_of(raw)
-    digits = _headcount_digits(c)
-    is_number = digits.rlike(HEADCOUNT_DIGITS)
-    value = (
-        F.when(c.isNull(), F.lit(None))
-        .when(~c.contains(HIRING_MARK), F.lit(1))
-        .when(is_number, digits.cast("int"))
-        .otherwise(F.lit(None))
-        .cast("int")
-    )
-    status = (
-        F.when(c.isNull(), F.lit(MALFORMED))
-        .when(~c.contains(HIRING_MARK), F.lit(DEFAULT))
-        .when(is_number, F.lit(OK))
-        .otherwise(F.lit(MALFORMED))
-    )
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def headcount_sql(raw: str = "headcount_raw") -> tuple[str, str]:
+    """SQL of (headcount INT, headcount_status) from headcount text."""
+    digits = (f"trim(replace(replace(replace({raw}, {sql_string(HIRING_MARK)}, ''), "
+              f"{sql_string(PERSON_WORD)}, ''), {sql_string(SEVERAL_WORD)}, {sql_string(SEVERAL_VALUE)}))")
+    is_number = f"({digits} RLIKE {sql_string(HEADCOUNT_DIGITS)})"
+    no_mark = f"NOT contains({raw}, {sql_string(HIRING_MARK)})"
+    value = (f"CAST(CASE WHEN {raw} IS NULL THEN NULL WHEN {no_mark} THEN 1 "
+             f"WHEN {is_number} THEN CAST({digits} AS INT) END AS INT)")
+    status = (f"CASE WHEN {raw} IS NULL THEN '{MALFORMED}' WHEN {no_mark} THEN '{DEFAULT}' "
+              f"WHEN {is_number} THEN '{OK}' ELSE '{MALFORMED}' END")
     return value, status
 
 
-def salary_parts(raw: Column | str) -> dict[str, Column]:
-    """annual_min, annual_max, salary_min, salary_max and salary_status of salary text.
+def monthly_sql(annual: str) -> str:
+    """Yuan per month from yuan per year, rounded half up to cents."""
+    return f"CAST(round(CAST({annual} AS DECIMAL(20,0)) / 12, 2) AS DECIMAL(14,2))"
+
+
+def salary_sql(raw: str = "salary_raw") -> dict[str, str]:
+    """SQL of annual_min, annual_max, salary_min, salary_max and salary_status.
 
     Annual bounds are exact yuan per year; monthly bounds are annual / 12,
     rounded half up to cents. Bounds are kept in the order written.
     """
-    c = col_of(raw)
-    has_unit = F.lit(False)
-    for unit in SALARY_UNITS:
-        has_unit = has_unit | c.contains(unit)
-    matched = c.rlike(SALARY_PATTERN)
-    unit = F.regexp_extract(c, SALARY_PATTERN, 3)
-    factor = F.lit(None).cast("long")
-    for name, value in SALARY_UNITS.items():
-        factor = F.when(unit == name, F.lit(value)).otherwise(factor)
-
-    def annual(group: int) -> Column:
-        amount = F.regexp_extract(c, SALARY_PATTERN, group).cast("decimal(9,3)")
-        return (amount * factor).cast("long")
-
-    def pick(parsed: Column, default: Column) -> Column:
-        return (
-            F.when(c.isNull(), F.lit(None))
-            .when(~has_unit, default)
-            .when(matched, parsed)
-            .otherwise(F.lit(None))
-        )
-
-    annual_min = pick(annual(1), F.lit(0).cast("long")).cast("long")
-    annual_max = pick(annual(2), F.lit(0).cast("long")).cast("long")
-    status = (
-        F.when(c.isNull(), F.lit(MALFORMED))
-        .when(~has_unit, F.lit(DEFAULT))
-        .when(matched, F.lit(OK))
-        .otherwise(F.lit(MALFORMED))
-    )
+    pattern = sql_string(SALARY_PATTERN)
+    has_unit = "(" + " OR ".join(f"contains({raw}, {sql_string(u)})" for u in SALARY_UNITS) + ")"
+    matched = f"({raw} RLIKE {pattern})"
+    factor = ("CASE regexp_extract(" + raw + ", " + pattern + ", 3) "
+              + " ".join(f"WHEN {sql_string(u)} THEN {f}" for u, f in SALARY_UNITS.items()) + " END")
+
+    def annual(group: int) -> str:
+        amount = f"CAST(regexp_extract({raw}, {pattern}, {group}) AS DECIMAL(9,3))"
+        return (f"CAST(CASE WHEN {raw} IS NULL THEN NULL WHEN NOT {has_unit} THEN 0 "
+                f"WHEN {matched} THEN CAST({amount} * {factor} AS BIGINT) END AS BIGINT)")
+
+    status = (f"CASE WHEN {raw} IS NULL THEN '{MALFORMED}' WHEN NOT {has_unit} THEN '{DEFAULT}' "
+              f"WHEN {matched} THEN '{OK}' ELSE '{MALFORMED}' END")
     return {
-        "annual_min": annual_min,
-        "annual_max": annual_max,
-        "salary_min": monthly_from_annual(annual_min),
-        "salary_max": monthly_from_annual(annual_max),
+        "annual_min": annual(1),
+        "annual_max": annual(2),
+        "salary_min": monthly_sql(annual(1)),
+        "salary_max": monthly_sql(annual(2)),
         "salary_status": status,
     }
 
 
-def monthly_from_annual(annual: Column) -> Column:
-    """Yuan per month, rounded half up to cents, as DECIMAL(14,2)."""
-    return F.round(annual.cast("decimal(20,0)") / F.lit(12), 2).cast("decimal(14,2)")
+def primary_industry_sql(raw: str = "industry_raw") -> str:
+    return f"regexp_extract({raw}, {sql_string(PRIMARY_INDUSTRY_PATTERN)}, 0)"
 
 
-def primary_industry_of(raw: Column | str) -> Column:
-    return F.regexp_extract(col_of(raw), PRIMARY_INDUSTRY_PATTERN, 0)
+def city_sql(raw: str = "location_raw") -> str:
+    return f"substring_index({raw}, '-', 1)"
 
 
-def city_of(raw: Column | str) -> Column:
-    return F.substring_index(col_of(raw), "-", 1)
+def bare_title_sql(raw: str = "title_raw") -> str:
+    return f"regexp_extract({raw}, {sql_string(BARE_TITLE_PATTERN)}, 0)"
 
 
-def bare_title_of(raw: Column | str) -> Column:
-    return F.regexp_extract(col_of(raw), BARE_TITLE_PATTERN, 0)
-
-
-def derived_columns(prefix: str = "") -> dict[str, Column]:
-    """All derived columns of cleaning, computed from the raw text columns."""
-    def raw(name: str) -> Column:
-        return F.col(prefix + name)
-
-    headcount, headcount_status = headcount_parts(raw("headcount_raw"))
-    salary = salary_parts(raw("salary_raw"))
+def derived_sql(prefix: str = "") -> dict[str, str]:
+    """SQL of every derived column of cleaning, from the raw text columns."""
+    headcount, headcount_status = headcount_sql(prefix + "headcount_raw")
+    salary = salary_sql(prefix + "salary_raw")
     return {
         "headcount": headcount,
         "headcount_status": headcount_status,
-        "annual_min": salary["annual_min"],
-        "annual_max": salary["annual_max"],
-        "salary_min": salary["salary_min"],
-        "salary_max": salary["salary_max"],
-        "salary_status": salary["salary_status"],
-        "industry": primary_industry_of(raw("industry_raw")),
-        "city": city_of(raw("location_raw")),
-        "title": bare_title_of(raw("title_raw")),
+        **salary,
+        "industry": primary_industry_sql(prefix + "industry_raw"),
+        "city": city_sql(prefix + "location_raw"),
+        "title": bare_title_sql(prefix + "title_raw"),
     }
+
+
+def derived_columns(prefix: str = "") -> dict[str, Column]:
+    """All derived columns of cleaning as columns."""
+    return {name: F.expr(sql) for name, sql in derived_sql(prefix).items()}
+
+
+def headcount_parts(raw: str = "headcount_raw") -> tuple[Column, Column]:
+    value, status = headcount_sql(raw)
+    return F.expr(value), F.expr(status)
+
+
+def salary_parts(raw: str = "salary_raw") -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in salary_sql(raw).items()}
+
+
+def primary_industry_of(raw: str = "industry_raw") -> Column:
+    return F.expr(primary_industry_sql(raw))
+
+
+def city_of(raw: str = "location_raw") -> Column:
+    return F.expr(city_sql(raw))
+
+
+def bare_title_of(raw: str = "title_raw") -> Column:
+    return F.expr(bare_title_sql(raw))

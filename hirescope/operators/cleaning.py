@@ -45,17 +45,15 @@ def clean_postings(postings_raw: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` the job fails at the first malformed headcount or salary
     instead of keeping the row with NULL values.
     """
-    derived = C.derived_columns()
-    out = postings_raw.withColumns(derived)
+    derived = C.derived_sql()
     if strict:
-        bad = (F.col("headcount_status") == C.MALFORMED) | (F.col("salary_status") == C.MALFORMED)
-        message = F.concat(F.lit("malformed headcount or salary in posting "),
-                           F.col("posting_id").cast("string"))
-        out = out.withColumn(
-            "headcount_status",
-            F.when(bad, F.raise_error(message)).otherwise(F.col("headcount_status")))
-    keep = [c for c in postings_raw.columns if c not in S.DERIVED_COLUMNS]
-    return out.select(*keep, *S.DERIVED_COLUMNS)
+        bad = (f"({derived['headcount_status']}) = '{C.MALFORMED}' "
+               f"OR ({derived['salary_status']}) = '{C.MALFORMED}'")
+        message = "concat('malformed headcount or salary in posting ', CAST(posting_id AS STRING))"
+        derived["headcount_status"] = (
+            f"CASE WHEN {bad} THEN raise_error({message}) ELSE {derived['headcount_status']} END")
+    keep = [f"`{c}`" for c in postings_raw.columns if c not in S.DERIVED_COLUMNS]
+    return postings_raw.selectExpr(*keep, *[f"{sql} AS {name}" for name, sql in derived.items()])
 
 
 def validate_postings(postings_raw: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.salary import percent_half_up
+from ..functions.salary import avg_midpoint, percent_half_up
+from ..session import bounded_broadcast
 from ..functions.text import fold
 from . import measures as M
 from . import metrics as X
@@ -143,6 +144,75 @@ def profession_report(postings: DataFrame, professions: DataFrame) -> DataFrame:
     return profession_report_from_summary(M.postings_summary(postings), professions)
 
 
+def report_series(report: DataFrame) -> DataFrame:
+    """(profession, metric, payload): each report group as chart-ready JSON.
+
+    payload is {"names": [...], "values": [...]} in rank order. A group has at
+    most ten rows, so collecting it into one array is bounded.
+    """
+    grouped = report.groupBy("profession", "metric").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "name", "value"))).alias("items"))
+    payload = F.to_json(F.struct(
+        F.transform("items", lambda x: x["name"]).alias("names"),
+        F.transform("items", lambda x: x["value"]).alias("values")))
+    return grouped.select("profession", "metric", payload.alias("payload"))
+
+
+def profile_reports(report: DataFrame, accounts: DataFrame) -> DataFrame:
+    """(account, profession, metric, rank, name, value): each account's report.
+
+    ``report`` must cover the accounts' professions; accounts with a NULL or
+    empty profession get no rows.
+    """
+    chosen = accounts.select("account", "profession").where(
+        F.col("profession").isNotNull() & (F.col("profession") != "")).distinct()
+    return chosen.join(report, "profession").select("account", "profession", "metric", "rank", "name", "value")
+
+
+def profession_matches(postings: DataFrame, professions: DataFrame) -> DataFrame:
+    """(profession, posting_id) for every distinct profession and each posting it matches."""
+    texts = postings.select("industry_raw").where(F.col("industry_raw").isNotNull()).distinct()
+    pairs = match_texts(texts, "industry_raw", distinct_professions(professions), "profession")
+    return postings.select("posting_id", "industry_raw").join(pairs, "industry_raw").select(
+        "profession", "posting_id")
+
+
+def _multi_facts(postings: DataFrame, professions: DataFrame) -> DataFrame:
+    summary = M.measure_groups(postings, ["industry_raw"], ["city"])
+    pairs = profession_pairs(summary, distinct_professions(professions))
+    return M.profession_facts(summary, pairs)
+
+
+def city_profession_openings(postings: DataFrame, professions: DataFrame) -> DataFrame:
+    """(profession, city, postings, openings) for every profession and folded city, uncut."""
+    facts = _multi_facts(postings, professions)
+    return facts.groupBy("profession", "key").agg(
+        F.min("name").alias("city"),
+        F.sum("postings").cast("long").alias("postings"),
+        F.sum("openings").cast("long").alias("openings"),
+    ).select("profession", "city", "postings", "openings")
+
+
+def profession_salary_summary(postings: DataFrame, professions: DataFrame) -> DataFrame:
+    """(profession, postings, openings, max_annual, salary_rows, avg_salary) per matching profession."""
+    facts = _multi_facts(postings, professions)
+    s = F.when(F.col("midpoint").isNotNull(), F.col("midpoint").cast("decimal(38,0)") * F.col("salary_rows"))
+    per = facts.groupBy("profession").agg(
+        F.sum("postings").cast("long").alias("postings"),
+        F.sum("openings").cast("long").alias("openings"),
+        F.coalesce(F.max("annual_max"), F.lit(0)).cast("long").alias("max_annual"),
+        F.sum("salary_rows").cast("long").alias("salary_rows"),
+        F.sum(s).alias("_s"))
+    return per.select("profession", "postings", "openings", "max_annual", "salary_rows",
+                      avg_midpoint(F.col("_s"), F.col("salary_rows")).alias("avg_salary"))
+
+
+def geocode_cities(avg_by_city: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """(city, avg_salary, label, lon, lat): cities with map coordinates; others dropped."""
+    coords = bounded_broadcast(coordinates.select("city", "lon", "lat"), 100_000)
+    return avg_by_city.join(coords, "city").select("city", "avg_salary", "label", "lon", "lat")
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements for the default profession 计算机 over the stored tables;
 # they state what the single-profession operators return, and the tests

@@ -21,8 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import fold
-
 DIMENSIONS = ("title", "city", "industry", "experience", "company_type", "education")
 
 # The city dimension also keys on the salary midpoint, the sum of both annual
@@ -32,16 +30,13 @@ MIDPOINT_DIMENSION = "city"
 MEASURE_COLUMNS = ["name", "postings", "openings", "annual_max", "salary_rows"]
 
 
-def midpoint_sum():
-    """annual_min + annual_max: 24 times the monthly salary midpoint."""
-    return F.col("annual_min") + F.col("annual_max")
+# annual_min + annual_max: 24 times the monthly salary midpoint.
+MIDPOINT_SQL = "annual_min + annual_max"
 
 
-def _cells(dimensions: Sequence[str]):
-    def cell(d: str):
-        midpoint = midpoint_sum() if d == MIDPOINT_DIMENSION else F.lit(None).cast("long")
-        return F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"), midpoint.alias("midpoint"))
-    return [cell(d) for d in dimensions]
+def midpoint_sum():
+    """annual_min + annual_max: 24 times the monthly salary midpoint."""
+    return F.expr(MIDPOINT_SQL)
 
 
 def measure_groups(postings: DataFrame, by: Sequence[str], dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -52,28 +47,32 @@ def measure_groups(postings: DataFrame, by: Sequence[str], dimensions: Sequence[
     ``salary_rows`` counts postings with both annual bounds.
     """
     by = list(by)
-    cells = _cells(dimensions)
-    base = postings.select(*by, "headcount", "annual_max", midpoint_sum().alias("_s"),
-                           (F.explode(F.array(*cells)) if len(cells) > 1 else cells[0]).alias("_c"))
-    flat = base.select(*by, "headcount", "annual_max", "_s", "_c.dimension", "_c.value", "_c.midpoint")
-    exact = flat.groupBy(*by, "dimension", "value", "midpoint").agg(
-        F.count(F.lit(1)).alias("postings"),
-        F.sum("headcount").alias("openings"),
-        F.max("annual_max").alias("annual_max"),
-        F.count("_s").alias("salary_rows"),
-    )
-    return fold_measures(exact.withColumnRenamed("value", "name").withColumn("key", fold("name")),
-                         [*by, "dimension", "key", "midpoint"])
+
+    def cell(d: str) -> str:
+        midpoint = MIDPOINT_SQL if d == MIDPOINT_DIMENSION else "CAST(NULL AS BIGINT)"
+        return f"named_struct('dimension', '{d}', 'value', `{d}`, 'midpoint', {midpoint})"
+
+    cells = [cell(d) for d in dimensions]
+    chosen = f"explode(array({', '.join(cells)}))" if len(cells) > 1 else cells[0]
+    base = postings.selectExpr(*[f"`{c}`" for c in by], "headcount", "annual_max",
+                               f"{MIDPOINT_SQL} AS _s", f"{chosen} AS _c")
+    exact = base.selectExpr(*[f"`{c}`" for c in by], "headcount", "annual_max", "_s",
+                            "_c.dimension AS dimension", "_c.value AS name", "_c.midpoint AS midpoint") \
+        .groupBy(*by, "dimension", "name", "midpoint").agg(
+            F.expr("count(1) AS postings"), F.expr("sum(headcount) AS openings"),
+            F.expr("max(annual_max) AS annual_max"), F.expr("count(_s) AS salary_rows"))
+    folded = exact.selectExpr("*", "lower(rtrim(name)) AS key")
+    return fold_measures(folded, [*by, "dimension", "key", "midpoint"])
 
 
 def fold_measures(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge measure rows that share ``keys``; name is the smallest spelling."""
     return groups.groupBy(*keys).agg(
-        F.min("name").alias("name"),
-        F.sum("postings").cast("long").alias("postings"),
-        F.coalesce(F.sum("openings"), F.lit(0)).cast("long").alias("openings"),
-        F.max("annual_max").alias("annual_max"),
-        F.sum("salary_rows").cast("long").alias("salary_rows"),
+        F.expr("min(name) AS name"),
+        F.expr("CAST(sum(postings) AS BIGINT) AS postings"),
+        F.expr("CAST(coalesce(sum(openings), 0) AS BIGINT) AS openings"),
+        F.expr("max(annual_max) AS annual_max"),
+        F.expr("CAST(sum(salary_rows) AS BIGINT) AS salary_rows"),
     )
 
 

@@ -39,9 +39,9 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``declared``, failing on missing or mistyped columns."""
-    found = spark.read.format(fmt).load(path).schema  # footer only, no data scan
-    check_schema(found, declared, path)
-    return spark.read.format(fmt).schema(declared).load(path).select(*declared.fieldNames())
+    stored = spark.read.format(fmt).load(path)  # reads the footer only, no data
+    check_schema(stored.schema, declared, path)
+    return stored.select(*declared.fieldNames())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
