@@ -1,7 +1,8 @@
 """Salary arithmetic on exact integers.
 
-Averages and shares are rounded with integer formulas, so no floating-point
-error can move a value across a rounding edge.
+Averages and shares are rounded with integer formulas on decimals, so no
+floating-point error can move a value across a rounding edge. Each helper
+takes SQL expressions (usually column names) and returns one column.
 """
 
 from __future__ import annotations
@@ -14,49 +15,54 @@ THOUSAND_UNIT = "千"
 TEN_THOUSAND_UNIT = "万"
 
 
-def idiv(a: Column, b: Column) -> Column:
-    """floor(a / b) computed exactly on decimals, as a long."""
-    return F.floor(a.cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long")
+def idiv_sql(a: str, b: str) -> str:
+    """floor(a / b), exactly, as BIGINT."""
+    return f"CAST(floor(CAST({a} AS DECIMAL(38,0)) / CAST({b} AS DECIMAL(38,0))) AS BIGINT)"
 
 
-def div_half_up(a: Column, b: Column) -> Column:
-    """a / b rounded half up, for a >= 0 and b > 0, as an exact integer."""
-    return idiv(a.cast("decimal(38,0)") * F.lit(2) + b.cast("decimal(38,0)"),
-                b.cast("decimal(38,0)") * F.lit(2))
+def div_half_up_sql(a: str, b: str) -> str:
+    """a / b rounded half up, for a >= 0 and b > 0, as BIGINT."""
+    return idiv_sql(f"(CAST({a} AS DECIMAL(38,0)) * 2 + CAST({b} AS DECIMAL(38,0)))",
+                    f"(CAST({b} AS DECIMAL(38,0)) * 2)")
 
 
-def avg_midpoint(sum_s: Column, rows: Column) -> Column:
-    """Mean monthly midpoint in yuan, rounded half up.
+def avg_midpoint_sql(sum_s: str, rows: str) -> str:
+    """Mean monthly midpoint in yuan, rounded half up; NULL when ``rows`` is 0.
 
-    ``sum_s`` is the sum over postings of annual_min + annual_max, so the mean
-    monthly midpoint is sum_s / (24 * rows). NULL when ``rows`` is 0.
+    ``sum_s`` sums annual_min + annual_max over the rows, so the mean monthly
+    midpoint is sum_s / (24 * rows).
     """
-    return F.when(rows > 0, div_half_up(sum_s, rows * F.lit(24)))
+    return f"CASE WHEN {rows} > 0 THEN {div_half_up_sql(sum_s, f'({rows}) * 24')} END"
 
 
-def percent_half_up(n: Column, d: Column) -> Column:
+def avg_midpoint(sum_s: str, rows: str) -> Column:
+    return F.expr(avg_midpoint_sql(sum_s, rows))
+
+
+def percent_half_up(n: str, d: str) -> Column:
     """100 * n / d rounded half up to an integer; 0 when d is 0 or NULL."""
-    return F.when(d > 0, div_half_up(F.coalesce(n, F.lit(0)) * F.lit(100), d)).otherwise(F.lit(0)).cast("long")
+    return F.expr(f"CAST(CASE WHEN {d} > 0 THEN {div_half_up_sql(f'coalesce({n}, 0) * 100', d)} "
+                  f"ELSE 0 END AS BIGINT)")
 
 
-def percent_floor(n: Column, d: Column) -> Column:
+def percent_floor(n: str, d: str) -> Column:
     """floor(100 * n / d); 0 when d is 0 or NULL."""
-    exact = idiv(F.coalesce(n, F.lit(0)) * F.lit(100), d)
-    return F.when(d > 0, exact).otherwise(F.lit(0)).cast("long")
+    return F.expr(f"CAST(CASE WHEN {d} > 0 THEN {idiv_sql(f'coalesce({n}, 0) * 100', d)} ELSE 0 END AS BIGINT)")
 
 
-def salary_label(avg: Column) -> Column:
+def salary_label_sql(avg: str) -> str:
     """Short Chinese label of a monthly salary in yuan.
 
     Below 10,000 the unit is 千, otherwise 万; the value is rounded half up to
     one decimal of that unit, and the unit takes the place of the decimal
     point, with a trailing 0 dropped: 9800 -> 9千8, 12000 -> 1万2, 9950 -> 10千.
     """
-    small = avg < F.lit(10000)
-    tenths = F.when(small, idiv(avg + F.lit(50), F.lit(100))) \
-        .otherwise(idiv(avg + F.lit(500), F.lit(1000)))
-    unit = F.when(small, F.lit(THOUSAND_UNIT)).otherwise(F.lit(TEN_THOUSAND_UNIT))
-    whole = idiv(tenths, F.lit(10)).cast("string")
-    rest = F.pmod(tenths, F.lit(10))
-    tail = F.when(rest == 0, F.lit("")).otherwise(rest.cast("string"))
-    return F.when(avg.isNotNull(), F.concat(whole, unit, tail))
+    tenths = (f"(CASE WHEN {avg} < 10000 THEN {idiv_sql(f'{avg} + 50', '100')} "
+              f"ELSE {idiv_sql(f'{avg} + 500', '1000')} END)")
+    unit = f"CASE WHEN {avg} < 10000 THEN '{THOUSAND_UNIT}' ELSE '{TEN_THOUSAND_UNIT}' END"
+    tail = f"CASE WHEN pmod({tenths}, 10) = 0 THEN '' ELSE CAST(pmod({tenths}, 10) AS STRING) END"
+    return f"CASE WHEN {avg} IS NOT NULL THEN concat(CAST({idiv_sql(tenths, '10')} AS STRING), {unit}, {tail}) END"
+
+
+def salary_label(avg: str) -> Column:
+    return F.expr(salary_label_sql(avg))

@@ -99,15 +99,14 @@ def cleaning_quality_report(postings: DataFrame) -> DataFrame:
 # DuckDB statements over the stored tables that state what the cleaning
 # operators return; the tests compare the operators with them.
 
-CLEANED_POSTINGS_SQL = r"""
-SELECT posting_id, title_raw, industry_raw, location_raw, headcount_raw, salary_raw,
-       company_type, education, experience, crawled_at,
+_CLEANED_TEMPLATE = r"""
+SELECT {keep},
        CAST(CASE WHEN headcount_raw IS NULL THEN NULL
                  WHEN NOT contains(headcount_raw, '招') THEN 1
-                 WHEN regexp_matches(hc, '\A[0-9]{1,9}\z') THEN CAST(hc AS INTEGER) END AS INTEGER) AS headcount,
+                 WHEN regexp_matches(hc, '\A[0-9]{{1,9}}\z') THEN CAST(hc AS INTEGER) END AS INTEGER) AS headcount,
        CASE WHEN headcount_raw IS NULL THEN 'malformed'
             WHEN NOT contains(headcount_raw, '招') THEN 'default'
-            WHEN regexp_matches(hc, '\A[0-9]{1,9}\z') THEN 'ok' ELSE 'malformed' END AS headcount_status,
+            WHEN regexp_matches(hc, '\A[0-9]{{1,9}}\z') THEN 'ok' ELSE 'malformed' END AS headcount_status,
        annual_min, annual_max,
        CAST(CAST((annual_min * 200 + 12) // 24 AS DECIMAL(18,0)) / 100 AS DECIMAL(14,2)) AS salary_min,
        CAST(CAST((annual_max * 200 + 12) // 24 AS DECIMAL(18,0)) / 100 AS DECIMAL(14,2)) AS salary_max,
@@ -134,13 +133,24 @@ FROM (
     FROM (
       SELECT *,
              trim(replace(replace(replace(headcount_raw, '招', ''), '人', ''), '若干', '2')) AS hc,
-             '\A *([0-9]{1,6}(?:\.[0-9]{1,3})?) *- *([0-9]{1,6}(?:\.[0-9]{1,3})?) *(万/月|千/月|万/年) *\z' AS sal_pat
-      FROM job_postings
+             '\A *([0-9]{{1,6}}(?:\.[0-9]{{1,3}})?) *- *([0-9]{{1,6}}(?:\.[0-9]{{1,3}})?) *(万/月|千/月|万/年) *\z' AS sal_pat
+      FROM {source}
     )
   )
 )
 """
 
+RAW_POSTING_COLUMNS = ("posting_id, title_raw, industry_raw, location_raw, headcount_raw, salary_raw, "
+                       "company_type, education, experience, crawled_at")
+
+
+def cleaned_sql(source: str = "job_postings", keep: str = RAW_POSTING_COLUMNS) -> str:
+    """DuckDB statement of ``source`` with the columns ``keep`` and all derived columns."""
+    return _CLEANED_TEMPLATE.format(source=source, keep=keep)
+
+
+CLEANED_POSTINGS_SQL = cleaned_sql()
+
 PARSE_HEADCOUNT_SQL = f"SELECT posting_id, headcount, headcount_status FROM ({CLEANED_POSTINGS_SQL})"
 
 PARSE_SALARY_SQL = (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.salary import avg_midpoint, percent_half_up
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, materialize
 from ..functions.text import fold
 from . import measures as M
 from . import metrics as X
@@ -114,7 +114,7 @@ def city_share(postings: DataFrame, p: str = P, cities=X.MAJOR_CITIES) -> DataFr
                       F.col(f"n_{ci}").alias("n"), F.col(f"d_{ci}").alias("d"))
              for ci, name in enumerate(cities)]
     rows = one.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
-    pct = percent_half_up(F.col("n"), F.col("d"))
+    pct = percent_half_up("n", "d")
     return rows.select(F.col("city_no").cast("int").alias("city_no"), "city",
                        pct.alias("pct"), (F.lit(100) - pct).cast("long").alias("rest_pct"))
 
@@ -135,7 +135,8 @@ def profession_report_from_summary(summary: DataFrame, professions: DataFrame) -
     """All eleven metrics for every distinct profession, from the postings summary."""
     profs = distinct_professions(professions)
     pairs = profession_pairs(summary, profs)
-    facts = M.profession_facts(summary, pairs)
+    # Every metric reads the facts: compute them once.
+    facts = materialize(M.profession_facts(summary, pairs))
     return X.report(facts, profs, X.city_totals(summary))
 
 
@@ -204,7 +205,7 @@ def profession_salary_summary(postings: DataFrame, professions: DataFrame) -> Da
         F.sum("salary_rows").cast("long").alias("salary_rows"),
         F.sum(s).alias("_s"))
     return per.select("profession", "postings", "openings", "max_annual", "salary_rows",
-                      avg_midpoint(F.col("_s"), F.col("salary_rows")).alias("avg_salary"))
+                      avg_midpoint("_s", "salary_rows").alias("avg_salary"))
 
 
 def geocode_cities(avg_by_city: DataFrame, coordinates: DataFrame) -> DataFrame:
@@ -320,3 +321,122 @@ SELECT CAST(city_no AS INTEGER) AS city_no, city, avg_salary,
        || CASE WHEN tenths % 10 = 0 THEN '' ELSE CAST(tenths % 10 AS VARCHAR) END AS label
 FROM t
 """
+
+
+def _report_sql(professions_sql: str) -> str:
+    """DuckDB statement of the eleven metrics for every profession of ``professions_sql``."""
+    def top(metric: str, column: str, k: int) -> str:
+        return f"""
+SELECT profession, '{metric}' AS metric, rank, name, openings AS value FROM (
+  SELECT profession, name, openings,
+         row_number() OVER (PARTITION BY profession ORDER BY openings DESC, name ASC NULLS LAST) AS rank
+  FROM (SELECT profession, min({column}) AS name, coalesce(sum(headcount), 0) AS openings
+        FROM m GROUP BY profession, lower(rtrim({column})))) WHERE rank <= {k}"""
+
+    def share(metric: str, filtered: str, name: str, key: str, k: int, shown: str) -> str:
+        return f"""
+SELECT profession, '{metric}' AS metric, rank, {shown} AS name,
+       CASE WHEN sum(openings) OVER (PARTITION BY profession) > 0
+            THEN (100 * openings) // sum(openings) OVER (PARTITION BY profession) ELSE 0 END AS value
+FROM (SELECT * FROM (
+        SELECT profession, name, openings,
+               row_number() OVER (PARTITION BY profession ORDER BY openings DESC, name ASC) AS rank
+        FROM (SELECT profession, {name} AS name, coalesce(sum(headcount), 0) AS openings
+              FROM m WHERE {filtered} GROUP BY profession, {key}))
+      WHERE rank <= {k})"""
+
+    return f"""
+WITH postings AS ({CLEANED_POSTINGS_SQL}),
+p AS (SELECT DISTINCT profession FROM ({professions_sql}) WHERE profession IS NOT NULL),
+m AS (SELECT p.profession, c.* FROM p JOIN postings c ON contains(lower(c.industry_raw), lower(p.profession))),
+cities AS (SELECT * FROM (VALUES (1, '北京'), (2, '上海'), (3, '广州'), (4, '深圳'), (5, '成都')) t(city_no, city)),
+grid AS (SELECT * FROM (VALUES ('北京', 0), ('上海', 1)) c(city, ci)
+         CROSS JOIN (VALUES (1, '0.8-1万', 8000, 10000), (2, '1.5-2万', 15000, 20000),
+                            (3, '1-1.5万', 10000, 15000), (4, '2-2.5万', 20000, 25000),
+                            (5, '0.8-1.2万', 8000, 12000)) b(band_no, band, lo, hi)),
+d AS (SELECT lower(rtrim(city)) AS city, sum(headcount) AS d FROM postings GROUP BY 1),
+n AS (SELECT profession, lower(rtrim(city)) AS city, sum(headcount) AS n,
+             CAST(sum(annual_min + annual_max) AS HUGEINT) AS s, count(annual_min + annual_max) AS rows
+      FROM m GROUP BY 1, 2),
+parts AS (
+  SELECT p.profession, 'total_openings' AS metric, 1 AS rank, '' AS name,
+         coalesce((SELECT sum(headcount) FROM m WHERE m.profession = p.profession), 0) AS value FROM p
+  UNION ALL
+  SELECT p.profession, 'max_annual_salary', 1, '',
+         coalesce((SELECT max(annual_max) FROM m WHERE m.profession = p.profession), 0) FROM p
+  UNION ALL {top('top_titles', 'title', 5)}
+  UNION ALL {top('top_cities', 'city', 7)}
+  UNION ALL {top('top_industries', 'industry', 7)}
+  UNION ALL {top('top_experience', 'experience', 5)}
+  UNION ALL {share('company_type_share', "rtrim(company_type) <> ''", 'min(company_type)',
+                   'lower(rtrim(company_type))', 5, 'name')}
+  UNION ALL {share('education_share',
+                   "rtrim(education) IN ('大专', '本科', '中专', '高中', '中技', '初中及以下', '硕士', '博士')",
+                   'rtrim(education)', 'rtrim(education)', 6,
+                   "CASE WHEN name = '初中及以下' THEN '初中' ELSE name END")}
+  UNION ALL
+  SELECT p.profession, 'salary_bands_by_city', g.ci * 5 + g.band_no, g.city || ':' || g.band,
+         coalesce((SELECT sum(headcount) FROM m WHERE m.profession = p.profession
+                   AND lower(rtrim(m.city)) = g.city AND m.annual_min + m.annual_max >= 24 * g.lo
+                   AND m.annual_min + m.annual_max < 24 * g.hi), 0)
+  FROM p CROSS JOIN grid g
+  UNION ALL
+  SELECT p.profession, 'city_share', c.city_no, c.city,
+         CASE WHEN d.d > 0 THEN (200 * coalesce(n.n, 0) + d.d) // (2 * d.d) ELSE 0 END
+  FROM p CROSS JOIN cities c LEFT JOIN n ON n.profession = p.profession AND n.city = c.city
+  LEFT JOIN d ON d.city = c.city
+  UNION ALL
+  SELECT n.profession, 'avg_salary_by_city', c.city_no, c.city, (n.s + 12 * n.rows) // (24 * n.rows)
+  FROM n JOIN cities c ON c.city = n.city WHERE n.rows > 0
+)
+SELECT profession, metric, CAST(rank AS INTEGER) AS rank, name, CAST(value AS BIGINT) AS value FROM parts
+"""
+
+
+PROFESSION_REPORT_SQL = _report_sql("SELECT profession FROM professions")
+
+VOCABULARY_TERMS_SQL = r"""
+SELECT DISTINCT term FROM (
+  SELECT unnest(regexp_split_to_array(industry_raw, '[/,，、（）()'']')) AS term
+  FROM (SELECT DISTINCT industry_raw FROM job_postings WHERE industry_raw IS NOT NULL))
+WHERE term <> ''
+"""
+
+PROFESSION_REPORT_ALL_TERMS_SQL = _report_sql(f"SELECT term AS profession FROM ({VOCABULARY_TERMS_SQL})")
+
+PROFILE_REPORTS_SQL = f"""
+WITH chosen AS (SELECT DISTINCT account, profession FROM accounts WHERE profession IS NOT NULL AND profession <> ''),
+report AS ({_report_sql("SELECT profession FROM accounts WHERE profession IS NOT NULL AND profession <> ''")})
+SELECT c.account, c.profession, r.metric, r.rank, r.name, r.value FROM chosen c JOIN report r USING (profession)
+"""
+
+GEOCODE_CITIES_SQL = f"""
+SELECT a.city, a.avg_salary, a.label, g.lon, g.lat
+FROM ({AVG_SALARY_BY_CITY_SQL}) a JOIN city_coordinates g ON g.city = a.city
+"""
+
+_MULTI = f"""
+postings AS ({CLEANED_POSTINGS_SQL}),
+p AS (SELECT DISTINCT profession FROM professions WHERE profession IS NOT NULL),
+m AS (SELECT p.profession, c.* FROM p JOIN postings c ON contains(lower(c.industry_raw), lower(p.profession)))
+"""
+
+PROFESSION_MATCHES_SQL = f"WITH {_MULTI} SELECT profession, posting_id FROM m"
+
+CITY_PROFESSION_OPENINGS_SQL = f"""
+WITH {_MULTI}
+SELECT profession, min(city) AS city, CAST(count(*) AS BIGINT) AS postings,
+       CAST(coalesce(sum(headcount), 0) AS BIGINT) AS openings
+FROM m GROUP BY profession, lower(rtrim(city))
+"""
+
+PROFESSION_SALARY_SUMMARY_SQL = f"""
+WITH {_MULTI}
+SELECT profession, CAST(count(*) AS BIGINT) AS postings, CAST(coalesce(sum(headcount), 0) AS BIGINT) AS openings,
+       CAST(coalesce(max(annual_max), 0) AS BIGINT) AS max_annual,
+       CAST(count(annual_min + annual_max) AS BIGINT) AS salary_rows,
+       CAST(CASE WHEN count(annual_min + annual_max) > 0
+                 THEN (CAST(sum(annual_min + annual_max) AS HUGEINT) + 12 * count(annual_min + annual_max))
+                      // (24 * count(annual_min + annual_max)) END AS BIGINT) AS avg_salary
+FROM m GROUP BY profession
+"""

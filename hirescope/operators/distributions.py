@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.text import fold
 from .measures import midpoint_sum
+from .cleaning import CLEANED_POSTINGS_SQL
 
 # Relative standard error of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -115,3 +116,30 @@ def duplicate_listings(postings_raw: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("posting_id")).alias("posting_ids"))
     return duplicate_groups(postings_raw).join(ids, "first_posting_id").select(
         "first_posting_id", "copies", "posting_ids", "first_crawled_at")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables for the exact queries.
+
+
+HEAVY_HITTER_TITLES_SQL = f"""
+WITH g AS (SELECT min(title) AS title, coalesce(sum(headcount), 0) AS openings
+           FROM ({CLEANED_POSTINGS_SQL}) GROUP BY lower(rtrim(title))),
+r AS (SELECT row_number() OVER (ORDER BY openings DESC, title ASC NULLS LAST) AS rank, title, openings FROM g)
+SELECT CAST(rank AS INTEGER) AS rank, title, CAST(openings AS BIGINT) AS openings FROM r WHERE rank <= 20
+"""
+
+SALARY_HISTOGRAM_BY_CITY_SQL = f"""
+SELECT min(city) AS city, CAST((annual_min + annual_max) // 24000 AS BIGINT) AS bucket,
+       CAST(count(*) AS BIGINT) AS postings, CAST(coalesce(sum(headcount), 0) AS BIGINT) AS openings
+FROM ({CLEANED_POSTINGS_SQL}) WHERE salary_status = 'ok' AND city IS NOT NULL
+GROUP BY lower(rtrim(city)), 2
+"""
+
+DUPLICATE_LISTINGS_SQL = """
+SELECT min(posting_id) AS first_posting_id, CAST(count(*) AS BIGINT) AS copies,
+       list_sort(list(posting_id)) AS posting_ids, min(crawled_at) AS first_crawled_at
+FROM job_postings
+GROUP BY title_raw, industry_raw, location_raw, headcount_raw, salary_raw, company_type, education, experience
+HAVING count(*) >= 2
+"""

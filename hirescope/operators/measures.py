@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from .cleaning import CLEANED_POSTINGS_SQL
 
 DIMENSIONS = ("title", "city", "industry", "experience", "company_type", "education")
 
@@ -95,3 +96,22 @@ def profession_facts(summary: DataFrame, pairs: DataFrame) -> DataFrame:
 def single_profession_facts(matching: DataFrame, p: str, dimensions: Sequence[str]) -> DataFrame:
     """Measures of one profession's matching postings, keyed by ``profession``."""
     return measure_groups(matching.withColumn("profession", F.lit(p)), ["profession"], dimensions)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statement of the postings summary over the stored tables.
+
+
+
+def _summary_part(dimension: str) -> str:
+    midpoint = "annual_min + annual_max" if dimension == MIDPOINT_DIMENSION else "CAST(NULL AS BIGINT)"
+    return f"""
+SELECT industry_raw, '{dimension}' AS dimension, lower(rtrim({dimension})) AS key, {midpoint} AS midpoint,
+       min({dimension}) AS name, CAST(count(*) AS BIGINT) AS postings,
+       CAST(coalesce(sum(headcount), 0) AS BIGINT) AS openings, max(annual_max) AS annual_max,
+       CAST(count(annual_min + annual_max) AS BIGINT) AS salary_rows
+FROM postings GROUP BY industry_raw, lower(rtrim({dimension})), {midpoint}"""
+
+
+POSTINGS_SUMMARY_SQL = (f"WITH postings AS ({CLEANED_POSTINGS_SQL})"
+                        + " UNION ALL ".join(_summary_part(d) for d in DIMENSIONS))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.cleaning import sql_string
 from ..functions.salary import avg_midpoint, percent_floor, percent_half_up, salary_label
 
 DEFAULT_PROFESSION = "计算机"
@@ -82,8 +83,7 @@ def ranked(facts: DataFrame, dimension: str, k: int, keep=None, name_is_key: boo
 
 def with_share(top: DataFrame) -> DataFrame:
     """Add pct: floor of each row's share of its profession's kept openings."""
-    total = F.sum("openings").over(Window.partitionBy("profession"))
-    return top.withColumn("pct", percent_floor(F.col("openings"), total))
+    return top.withColumn("pct", percent_floor("openings", "sum(openings) OVER (PARTITION BY profession)"))
 
 
 def company_types(facts: DataFrame, k: int = 5) -> DataFrame:
@@ -115,46 +115,41 @@ def city_measures(facts: DataFrame, professions: DataFrame,
     bands, n_<c>, s_<c> and rows_<c> for the major cities (matching openings,
     sum of midpoints and salary rows). All come from one aggregation.
     """
-    f = facts.where(F.col("dimension") == "city")
-    key, mid, openings = F.col("key"), F.col("midpoint"), F.col("openings")
-    aggs = [F.sum(openings).alias("total"), F.max("annual_max").alias("max_annual")]
+    aggs = ["sum(openings) AS total", "max(annual_max) AS max_annual"]
     for ci, city in enumerate(band_cities):
         for band_no, _, lo, hi in bands:
-            inside = (key == city) & (mid >= 24 * lo) & (mid < 24 * hi)
-            aggs.append(F.sum(F.when(inside, openings)).alias(f"band_{ci}_{band_no}"))
+            inside = f"key = {sql_string(city)} AND midpoint >= {24 * lo} AND midpoint < {24 * hi}"
+            aggs.append(f"sum(CASE WHEN {inside} THEN openings END) AS band_{ci}_{band_no}")
     for ci, city in enumerate(cities):
-        here = key == city
-        aggs.append(F.sum(F.when(here, openings)).alias(f"n_{ci}"))
-        aggs.append(F.sum(F.when(here & mid.isNotNull(),
-                                 mid.cast("decimal(38,0)") * F.col("salary_rows"))).alias(f"s_{ci}"))
-        aggs.append(F.sum(F.when(here, F.col("salary_rows"))).alias(f"rows_{ci}"))
-    per = f.groupBy("profession").agg(*aggs)
+        here = f"key = {sql_string(city)}"
+        aggs.append(f"sum(CASE WHEN {here} THEN openings END) AS n_{ci}")
+        aggs.append(f"sum(CASE WHEN {here} AND midpoint IS NOT NULL "
+                    f"THEN CAST(midpoint AS DECIMAL(38,0)) * salary_rows END) AS s_{ci}")
+        aggs.append(f"sum(CASE WHEN {here} THEN salary_rows END) AS rows_{ci}")
+    per = facts.where("dimension = 'city'").groupBy("profession").agg(*[F.expr(a) for a in aggs])
     return professions.select("profession").distinct().join(per, "profession", "left")
 
 
 def scalar_rows(measures: DataFrame) -> DataFrame:
     """total_openings and max_annual_salary rows of the report."""
-    cells = F.array(
-        F.struct(F.lit("total_openings").alias("metric"),
-                 F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("value")),
-        F.struct(F.lit("max_annual_salary").alias("metric"),
-                 F.coalesce(F.col("max_annual"), F.lit(0)).cast("long").alias("value")),
-    )
-    return measures.select("profession", F.explode(cells).alias("c")).select(
-        "profession", "c.metric", F.lit(1).alias("rank"), F.lit("").alias("name"), "c.value")
+    return measures.selectExpr(
+        "profession",
+        "explode(array(named_struct('metric', 'total_openings', 'value', CAST(coalesce(total, 0) AS BIGINT)),"
+        " named_struct('metric', 'max_annual_salary', 'value', CAST(coalesce(max_annual, 0) AS BIGINT)))) AS c",
+    ).selectExpr("profession", "c.metric", "1 AS rank", "'' AS name", "c.value")
 
 
 def band_rows(measures: DataFrame, band_cities: Sequence[str] = BAND_CITIES, bands=SALARY_BANDS) -> DataFrame:
-    """(profession, city, band_no, band, openings): the full city x band grid."""
+    """(profession, slot, city, band_no, band, openings): the full city x band grid."""
     cells = []
     for ci, city in enumerate(band_cities):
         for band_no, band, _, _ in bands:
-            cells.append(F.struct(
-                F.lit(ci * len(bands) + band_no).alias("slot"),
-                F.lit(city).alias("city"), F.lit(band_no).alias("band_no"), F.lit(band).alias("band"),
-                F.coalesce(F.col(f"band_{ci}_{band_no}"), F.lit(0)).cast("long").alias("openings")))
-    return measures.select("profession", F.explode(F.array(*cells)).alias("c")).select(
-        "profession", "c.slot", "c.city", F.col("c.band_no").cast("int").alias("band_no"), "c.band", "c.openings")
+            cells.append(
+                f"named_struct('slot', {ci * len(bands) + band_no}, 'city', {sql_string(city)}, "
+                f"'band_no', {band_no}, 'band', {sql_string(band)}, "
+                f"'openings', CAST(coalesce(band_{ci}_{band_no}, 0) AS BIGINT))")
+    return measures.selectExpr("profession", f"explode(array({', '.join(cells)})) AS c").selectExpr(
+        "profession", "c.slot", "c.city", "CAST(c.band_no AS INT) AS band_no", "c.band", "c.openings")
 
 
 def share_rows(measures: DataFrame, totals: DataFrame, cities: Sequence[str] = MAJOR_CITIES) -> DataFrame:
@@ -163,26 +158,24 @@ def share_rows(measures: DataFrame, totals: DataFrame, cities: Sequence[str] = M
     ``totals`` has (city, d): all openings per major city, matching or not;
     it holds at most one row per major city, so it is broadcast.
     """
-    cells = [F.struct(F.lit(ci + 1).alias("city_no"), F.lit(city).alias("city"),
-                      F.col(f"n_{ci}").alias("n")) for ci, city in enumerate(cities)]
-    rows = measures.select("profession", F.explode(F.array(*cells)).alias("c")).select(
-        "profession", F.col("c.city_no").cast("int").alias("city_no"), "c.city", "c.n")
+    cells = [f"named_struct('city_no', {ci + 1}, 'city', {sql_string(city)}, 'n', n_{ci})"
+             for ci, city in enumerate(cities)]
+    rows = measures.selectExpr("profession", f"explode(array({', '.join(cells)})) AS c").selectExpr(
+        "profession", "CAST(c.city_no AS INT) AS city_no", "c.city", "c.n")
     joined = rows.join(F.broadcast(totals), "city", "left")
-    pct = percent_half_up(F.col("n"), F.col("d"))
+    pct = percent_half_up("n", "d")
     return joined.select("profession", "city_no", "city", pct.alias("pct"),
                          (F.lit(100) - pct).cast("long").alias("rest_pct"))
 
 
 def avg_rows(measures: DataFrame, cities: Sequence[str] = MAJOR_CITIES) -> DataFrame:
     """(profession, city_no, city, avg_salary, label) for major cities with salary rows."""
-    cells = [F.struct(F.lit(ci + 1).alias("city_no"), F.lit(city).alias("city"),
-                      F.col(f"s_{ci}").alias("s"), F.col(f"rows_{ci}").alias("rows"))
+    cells = [f"named_struct('city_no', {ci + 1}, 'city', {sql_string(city)}, 's', s_{ci}, 'rows', rows_{ci})"
              for ci, city in enumerate(cities)]
-    rows = measures.select("profession", F.explode(F.array(*cells)).alias("c")).select(
-        "profession", F.col("c.city_no").cast("int").alias("city_no"), "c.city", "c.s", "c.rows")
-    avg = avg_midpoint(F.col("s"), F.col("rows"))
-    return rows.where(F.col("rows") > 0).select(
-        "profession", "city_no", "city", avg.alias("avg_salary"), salary_label(avg).alias("label"))
+    rows = measures.selectExpr("profession", f"explode(array({', '.join(cells)})) AS c").selectExpr(
+        "profession", "CAST(c.city_no AS INT) AS city_no", "c.city", "c.s", "c.rows").where("rows > 0")
+    with_avg = rows.select("profession", "city_no", "city", avg_midpoint("s", "rows").alias("avg_salary"))
+    return with_avg.withColumn("label", salary_label("avg_salary"))
 
 
 def city_totals(summary_or_facts: DataFrame, cities: Sequence[str] = MAJOR_CITIES) -> DataFrame:

@@ -82,3 +82,54 @@ def resolve_tokens(accounts: DataFrame) -> DataFrame:
         F.max_by(F.struct("account", "profession"), F.struct("created_at", "account")).alias("w"))
     return chosen.select("token", "w.account", "w.profession").where(
         F.col("profession").isNotNull() & (F.col("profession") != ""))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables.
+
+APPEND_NEW_PROFILES_SQL = """
+WITH taken AS (SELECT DISTINCT lower(rtrim(account)) AS k FROM accounts),
+attempts AS (SELECT *, lower(rtrim(account)) AS k,
+                    row_number() OVER (PARTITION BY lower(rtrim(account)) ORDER BY signed_at, signup_id) AS nth
+             FROM signups WHERE account IS NOT NULL AND account <> '')
+SELECT account, profession FROM accounts
+UNION ALL
+SELECT a.account, '' FROM attempts a WHERE a.nth = 1 AND a.k NOT IN (SELECT k FROM taken WHERE k IS NOT NULL)
+"""
+
+UPDATE_PROFESSIONS_SQL = """
+WITH latest AS (
+  SELECT k, profession FROM (
+    SELECT lower(rtrim(account)) AS k, profession,
+           row_number() OVER (PARTITION BY lower(rtrim(account)) ORDER BY changed_at DESC, change_id DESC) AS nth
+    FROM profession_changes WHERE profession IS NOT NULL AND profession <> '') WHERE nth = 1)
+SELECT a.account, a.created_at, coalesce(l.profession, a.profession) AS profession
+FROM accounts a LEFT JOIN latest l ON l.k = lower(rtrim(a.account))
+"""
+
+MAINTAIN_PROFILES_SQL = f"""
+WITH profiles AS ({APPEND_NEW_PROFILES_SQL}),
+latest AS (
+  SELECT k, profession FROM (
+    SELECT lower(rtrim(account)) AS k, profession,
+           row_number() OVER (PARTITION BY lower(rtrim(account)) ORDER BY changed_at DESC, change_id DESC) AS nth
+    FROM profession_changes WHERE profession IS NOT NULL AND profession <> '') WHERE nth = 1)
+SELECT p.account, coalesce(l.profession, p.profession) AS profession
+FROM profiles p LEFT JOIN latest l ON l.k = lower(rtrim(p.account))
+"""
+
+POPULAR_PROFESSIONS_SQL = """
+WITH g AS (SELECT min(profession) AS name, count(*) AS accounts FROM accounts
+           WHERE rtrim(profession) <> '' GROUP BY lower(rtrim(profession)))
+SELECT CAST(row_number() OVER (ORDER BY accounts DESC, name ASC) AS INTEGER) AS rank, name,
+       CAST(accounts AS BIGINT) AS accounts
+FROM g
+"""
+
+RESOLVE_TOKENS_SQL = """
+SELECT token, account, profession FROM (
+  SELECT token, account, profession,
+         row_number() OVER (PARTITION BY token ORDER BY created_at DESC, account DESC) AS nth
+  FROM accounts WHERE token IS NOT NULL AND token <> '')
+WHERE nth = 1 AND profession IS NOT NULL AND profession <> ''
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_day, utc_week
 from ..functions.text import fold
 from .matching import match_texts
+from .cleaning import CLEANED_POSTINGS_SQL
 
 
 def daily_new_postings(postings: DataFrame) -> DataFrame:
@@ -48,3 +49,39 @@ def keyword_weekly_trend(searches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("searches"),
         F.count_distinct("account").alias("searchers"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables; days and weeks are UTC.
+
+
+
+def _utc_day_sql(ts: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(epoch_us({ts}) / 86400000000) AS INTEGER))"
+
+
+def _utc_week_sql(ts: str) -> str:
+    day = f"CAST(floor(epoch_us({ts}) / 86400000000) AS INTEGER)"
+    return f"(DATE '1970-01-01' + ({day} - (({day} + 3) % 7 + 7) % 7))"
+
+
+DAILY_NEW_POSTINGS_SQL = f"""
+SELECT {_utc_day_sql('crawled_at')} AS day, min(city) AS city, CAST(count(*) AS BIGINT) AS postings,
+       CAST(coalesce(sum(headcount), 0) AS BIGINT) AS openings
+FROM ({CLEANED_POSTINGS_SQL}) GROUP BY 1, lower(rtrim(city))
+"""
+
+WEEKLY_PROFESSION_OPENINGS_SQL = f"""
+WITH postings AS ({CLEANED_POSTINGS_SQL}),
+p AS (SELECT DISTINCT profession FROM professions WHERE profession IS NOT NULL)
+SELECT p.profession, {_utc_week_sql('c.crawled_at')} AS week, CAST(count(*) AS BIGINT) AS postings,
+       CAST(coalesce(sum(c.headcount), 0) AS BIGINT) AS openings
+FROM p JOIN postings c ON contains(lower(c.industry_raw), lower(p.profession))
+GROUP BY 1, 2
+"""
+
+KEYWORD_WEEKLY_TREND_SQL = f"""
+SELECT keyword, {_utc_week_sql('searched_at')} AS week, CAST(count(*) AS BIGINT) AS searches,
+       CAST(count(DISTINCT account) AS BIGINT) AS searchers
+FROM keyword_searches GROUP BY 1, 2
+"""

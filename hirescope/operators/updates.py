@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.cleaning import derived_columns
+from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql
 
 VERSION_COLUMNS = ["posting_id", *S.RAW_TEXT_COLUMNS, "updated_at", "update_id"]
 
@@ -111,3 +112,63 @@ def update_field_changes(postings_raw: DataFrame, updates: DataFrame) -> DataFra
              for f in AUDITED_FIELDS]
     return joined.select("update_id", "posting_id", F.explode(F.array(*cells)).alias("c")).where(
         "c.differs").select("update_id", "posting_id", "c.field", "c.old_value", "c.new_value")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables.
+
+
+_RAW = "title_raw, industry_raw, location_raw, headcount_raw, salary_raw, company_type, education, experience"
+
+
+def _versions_sql(original_filter: str = "TRUE", update_filter: str = "TRUE") -> str:
+    return f"""
+SELECT posting_id, {_RAW}, updated_at, update_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY posting_id
+                               ORDER BY updated_at DESC, origin DESC, update_id DESC NULLS LAST) AS nth
+  FROM (SELECT posting_id, {_RAW}, crawled_at AS updated_at, CAST(NULL AS BIGINT) AS update_id, 0 AS origin
+        FROM job_postings WHERE {original_filter}
+        UNION ALL
+        SELECT DISTINCT posting_id, {_RAW}, fetched_at, update_id, 1
+        FROM posting_updates WHERE {update_filter}))
+WHERE nth = 1
+"""
+
+
+UPSERT_POSTING_UPDATES_SQL = _versions_sql()
+
+POSTINGS_AS_OF_SQL = _versions_sql("crawled_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'",
+                                   "fetched_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'")
+
+_UPDATE_COLUMNS = ("update_id, posting_id, fetched_at, title_raw, industry_raw, location_raw, headcount_raw, "
+                   "salary_raw, company_type, education, experience")
+
+MERGE_CLEANED_SQL = f"""
+WITH base AS ({CLEANED_POSTINGS_SQL}),
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY fetched_at DESC, update_id DESC) AS nth
+  FROM posting_updates) WHERE nth = 1),
+fresh AS ({cleaned_sql("latest", _UPDATE_COLUMNS)})
+SELECT b.posting_id, b.title_raw, b.industry_raw, b.location_raw, b.headcount_raw, b.salary_raw,
+       b.company_type, b.education, b.experience, b.crawled_at,
+       CASE WHEN f.posting_id IS NULL THEN b.headcount ELSE f.headcount END AS headcount,\n       CASE WHEN f.posting_id IS NULL THEN b.headcount_status ELSE f.headcount_status END AS headcount_status,\n       CASE WHEN f.posting_id IS NULL THEN b.annual_min ELSE f.annual_min END AS annual_min,\n       CASE WHEN f.posting_id IS NULL THEN b.annual_max ELSE f.annual_max END AS annual_max,\n       CASE WHEN f.posting_id IS NULL THEN b.salary_min ELSE f.salary_min END AS salary_min,\n       CASE WHEN f.posting_id IS NULL THEN b.salary_max ELSE f.salary_max END AS salary_max,\n       CASE WHEN f.posting_id IS NULL THEN b.salary_status ELSE f.salary_status END AS salary_status,\n       CASE WHEN f.posting_id IS NULL THEN b.industry ELSE f.industry END AS industry,\n       CASE WHEN f.posting_id IS NULL THEN b.city ELSE f.city END AS city,\n       CASE WHEN f.posting_id IS NULL THEN b.title ELSE f.title END AS title
+FROM base b LEFT JOIN fresh f ON f.posting_id = b.posting_id
+"""
+
+UPDATE_FIELD_CHANGES_SQL = f"""
+WITH old AS ({CLEANED_POSTINGS_SQL}),
+upd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY update_id) AS nth FROM posting_updates)
+        WHERE nth = 1),
+new AS ({cleaned_sql("upd", _UPDATE_COLUMNS)}),
+pairs AS (SELECT k.update_id, k.posting_id,
+                 [{{'f': 'headcount', 'o': CAST(o.headcount AS VARCHAR), 'n': CAST(k.headcount AS VARCHAR)}},
+                  {{'f': 'annual_min', 'o': CAST(o.annual_min AS VARCHAR), 'n': CAST(k.annual_min AS VARCHAR)}},
+                  {{'f': 'annual_max', 'o': CAST(o.annual_max AS VARCHAR), 'n': CAST(k.annual_max AS VARCHAR)}},
+                  {{'f': 'industry', 'o': o.industry, 'n': k.industry}},
+                  {{'f': 'city', 'o': o.city, 'n': k.city}},
+                  {{'f': 'title', 'o': o.title, 'n': k.title}}] AS cells
+          FROM new k JOIN old o ON o.posting_id = k.posting_id)
+SELECT update_id, posting_id, c.f AS field, c.o AS old_value, c.n AS new_value
+FROM (SELECT update_id, posting_id, unnest(cells) AS c FROM pairs)
+WHERE c.o IS DISTINCT FROM c.n
+"""

@@ -108,3 +108,55 @@ def connected_terms(vocabulary: DataFrame, cooccurrence: DataFrame) -> DataFrame
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("u").alias("term"), F.col("label").alias("component"), F.col("size").cast("long"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables.
+
+DISTINCT_INDUSTRY_TEXTS_SQL = """
+SELECT industry_raw, CAST(count(*) AS BIGINT) AS postings FROM job_postings
+WHERE industry_raw IS NOT NULL GROUP BY industry_raw
+"""
+
+INDUSTRY_VOCABULARY_SQL = r"""
+WITH terms AS (
+  SELECT DISTINCT term FROM (
+    SELECT unnest(regexp_split_to_array(industry_raw, '[/,，、（）()'']')) AS term
+    FROM (SELECT DISTINCT industry_raw FROM job_postings WHERE industry_raw IS NOT NULL))
+  WHERE term <> '')
+SELECT term, CAST(row_number() OVER (ORDER BY term) AS INTEGER) AS position FROM terms
+"""
+
+SEARCH_VOCABULARY_SQL = f"""
+WITH v AS ({INDUSTRY_VOCABULARY_SQL}),
+k AS (SELECT DISTINCT keyword FROM keyword_searches WHERE keyword <> '')
+SELECT k.keyword, v.term, v.position FROM k JOIN v ON contains(lower(v.term), lower(k.keyword))
+"""
+
+KEYWORD_SEARCH_HITS_SQL = f"""
+WITH hits AS (SELECT keyword, count(*) AS terms FROM ({SEARCH_VOCABULARY_SQL}) GROUP BY keyword),
+usage AS (SELECT keyword, count(*) AS searches, count(DISTINCT account) AS searchers
+          FROM keyword_searches GROUP BY keyword)
+SELECT u.keyword, CAST(u.searches AS BIGINT) AS searches, CAST(u.searchers AS BIGINT) AS searchers,
+       CAST(coalesce(h.terms, 0) AS BIGINT) AS terms
+FROM usage u LEFT JOIN hits h ON h.keyword = u.keyword
+"""
+
+INDUSTRY_COOCCURRENCE_SQL = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, industry_raw,
+         CAST(CASE WHEN headcount_raw IS NULL THEN NULL
+                   WHEN NOT contains(headcount_raw, '招') THEN 1
+                   WHEN regexp_matches(trim(replace(replace(replace(headcount_raw, '招', ''), '人', ''), '若干', '2')),
+                                       '\A[0-9]{1,9}\z')
+                   THEN CAST(trim(replace(replace(replace(headcount_raw, '招', ''), '人', ''), '若干', '2')) AS INTEGER)
+              END AS INTEGER) AS headcount
+  FROM job_postings WHERE industry_raw IS NOT NULL),
+terms AS (SELECT DISTINCT rid, term FROM (
+            SELECT rid, unnest(regexp_split_to_array(industry_raw, '[/,，、（）()'']')) AS term FROM rows)
+          WHERE term <> '')
+SELECT a.term AS term_a, b.term AS term_b, CAST(count(*) AS BIGINT) AS postings,
+       CAST(coalesce(sum(r.headcount), 0) AS BIGINT) AS openings
+FROM terms a JOIN terms b ON a.rid = b.rid AND a.term < b.term JOIN rows r ON r.rid = a.rid
+GROUP BY a.term, b.term
+"""

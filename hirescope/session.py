@@ -56,6 +56,22 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hirescope/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are written as Parquet to a new folder of the shared storage and
+    read back: one pass over the plan, and a lost executor never forces the
+    plan to be recomputed. Without a shared folder they are cached instead.
+    """
+    spark = df.sparkSession
+    try:
+        target = fresh_folder(spark, name)
+    except RuntimeError:
+        return df.cache()
+    df.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
+from ..operators.cleaning import CLEANED_POSTINGS_SQL
 
 # Column in the files that carries the directory key of each city partition.
 # The exact city stays a data column, because Hive-style directory names
@@ -81,3 +82,26 @@ def export_update_script(postings: DataFrame, path: str, **names) -> int:
     statements.observe(observation, F.count(F.lit(1)).alias("statements")) \
         .write.mode("errorifexists").text(path)
     return int(observation.get["statements"])
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the stored tables.
+
+
+READ_POSTINGS_SQL = """
+SELECT posting_id, title_raw, industry_raw, location_raw, headcount_raw, salary_raw,
+       company_type, education, experience, crawled_at
+FROM job_postings
+"""
+
+
+def _quoted_sql(value: str) -> str:
+    return (f"CASE WHEN {value} IS NULL THEN 'NULL' ELSE '''' || "
+            f"replace(replace(CAST({value} AS VARCHAR), '\\', '\\\\'), '''', '''''') || '''' END")
+
+
+EXPORT_UPDATE_SCRIPT_SQL = (
+    "SELECT posting_id, 'UPDATE job SET ' || "
+    + " || ',' || ".join(f"'`{target}`=' || {_quoted_sql(source)}" for target, source in UPDATE_COLUMNS)
+    + f" || ' where _ID=' || {_quoted_sql('posting_id')} || ';' AS statement FROM ({CLEANED_POSTINGS_SQL})"
+)

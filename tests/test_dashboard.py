@@ -74,7 +74,7 @@ def test_literal_matching(worked):
 def test_salary_label(spark, labels):
     from hirescope.functions.salary import salary_label
     df = spark.createDataFrame([(v,) for v, _ in labels], "v long")
-    got = [r.l for r in df.select(salary_label(F.col("v")).alias("l")).collect()]
+    got = [r.l for r in df.select(salary_label("v").alias("l")).collect()]
     assert got == [label for _, label in labels]
 
 
