@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.cleaning import derived_columns
+from ..session import bounded_broadcast
 from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql
 
 VERSION_COLUMNS = ["posting_id", *S.RAW_TEXT_COLUMNS, "updated_at", "update_id"]
@@ -172,3 +173,41 @@ SELECT update_id, posting_id, c.f AS field, c.o AS old_value, c.n AS new_value
 FROM (SELECT update_id, posting_id, unnest(cells) AS c FROM pairs)
 WHERE c.o IS DISTINCT FROM c.n
 """
+
+
+def stored_versions(postings_raw: DataFrame) -> DataFrame:
+    """The cleaned postings as stored versions: stamped crawled_at, no update_id."""
+    return clean_versions(_original_versions(postings_raw).drop("_origin"))
+
+
+def apply_refetches(stored: DataFrame, updates: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Upsert re-fetches into stored cleaned versions; only winning re-fetches are re-cleaned.
+
+    ``stored`` has the columns of :func:`stored_versions`. Per posting the
+    latest re-fetch of ``updates`` competes with the stored version (later
+    stamp wins; on equal stamps a re-fetch beats an original row and a larger
+    update_id a smaller one); a re-fetch for an unknown posting is inserted.
+    Applying the same updates twice gives the same table, so a replayed batch
+    is harmless. The latest re-fetches, one row per posting of the batch, are
+    broadcast once counted below ``max_broadcast_rows``; the stored table is
+    then read without a shuffle.
+    """
+    incoming = latest_versions(_update_versions(updates)).withColumn("_in_order", F.struct(
+        "updated_at", F.lit(1), F.coalesce("update_id", F.lit(-(2 ** 63)))))
+    incoming = bounded_broadcast(incoming, max_broadcast_rows)
+    current_order = F.struct("updated_at", F.when(F.col("update_id").isNull(), 0).otherwise(1),
+                             F.coalesce("update_id", F.lit(-(2 ** 63))))
+    keyed = stored.withColumn("_order", current_order)
+    offer = incoming.select("posting_id", "_in_order")
+    joined = keyed.join(offer, "posting_id", "left")
+    beaten = F.col("_in_order").isNotNull() & (F.col("_in_order") > F.col("_order"))
+    kept = joined.where(~beaten).select(*stored.columns)
+    won_keys = joined.where(beaten).select("posting_id")
+    known = stored.select("posting_id").join(incoming.select("posting_id"), "posting_id", "left_semi")
+    new_keys = incoming.select("posting_id").join(known, "posting_id", "left_anti")
+    winners = incoming.join(won_keys.unionByName(new_keys), "posting_id", "left_semi").select(*VERSION_COLUMNS)
+    return kept.unionByName(clean_versions(winners).select(*stored.columns))
+
+INCREMENTAL_CLEAN_SQL = cleaned_sql(
+    f"(SELECT *, updated_at AS crawled_at FROM ({UPSERT_POSTING_UPDATES_SQL}))",
+    "posting_id, " + _RAW + ", updated_at, update_id")
