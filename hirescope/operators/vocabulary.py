@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.salary import avg_midpoint
 from ..functions.text import TERM_SPLIT_PATTERN, industry_terms
 from .matching import match_texts
 from .ranking import with_position
@@ -160,3 +161,27 @@ SELECT a.term AS term_a, b.term AS term_b, CAST(count(*) AS BIGINT) AS postings,
 FROM terms a JOIN terms b ON a.rid = b.rid AND a.term < b.term JOIN rows r ON r.rid = a.rid
 GROUP BY a.term, b.term
 """
+
+
+def industry_family_report(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """(family, size, postings, openings, salary_rows, avg_salary) per family of industry terms.
+
+    All terms of one posting are linked to each other, so each posting with
+    industry text belongs to exactly one family, found through its first
+    term. Postings are reduced to one row per distinct industry text before
+    the join; the components table has one row per vocabulary term.
+    """
+    s = (F.col("annual_min") + F.col("annual_max")).cast("decimal(38,0)")
+    texts = postings.where(F.col("industry_raw").isNotNull()).groupBy("industry_raw").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("headcount").alias("h"),
+        F.count(s).alias("rows"), F.sum(s).alias("s"))
+    keyed = texts.withColumn("term", F.try_element_at(
+        F.filter(F.split("industry_raw", TERM_SPLIT_PATTERN), lambda x: x != F.lit("")), F.lit(1)))
+    joined = keyed.join(components.select("term", F.col("component").alias("family"), "size"), "term")
+    per = joined.groupBy("family", "size").agg(
+        F.sum("n").cast("long").alias("postings"),
+        F.coalesce(F.sum("h"), F.lit(0)).cast("long").alias("openings"),
+        F.sum("rows").cast("long").alias("salary_rows"),
+        F.sum("s").alias("_s"))
+    return per.select("family", "size", "postings", "openings", "salary_rows",
+                      avg_midpoint("_s", "salary_rows").alias("avg_salary"))

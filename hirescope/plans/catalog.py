@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import distributions as X
+from ..operators import imputation as IM
 from ..operators import profiles as PR
 from ..operators import trends as TR
+from ..operators import titles as TI
 from ..operators import updates as U
 from ..operators import vocabulary as V
 from ..sources.tables import read_table
@@ -136,3 +138,20 @@ def run_salary_histogram_by_city(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.duplicate_listings(raw_postings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- open-ended
+
+def run_salary_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted monthly salary of every posting without a parsed salary."""
+    return IM.salary_imputation(cleaned_postings(spark, data_dir))
+
+
+def run_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TI.title_clusters(raw_postings(spark, data_dir))
+
+
+def run_industry_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    postings = cleaned_postings(spark, data_dir)
+    families = V.connected_terms(stored_vocabulary(spark, data_dir), V.industry_cooccurrence(postings))
+    return V.industry_family_report(postings, families)
