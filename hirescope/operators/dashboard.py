@@ -28,8 +28,8 @@ def _one_profession(postings: DataFrame, p: str) -> DataFrame:
     return spark.range(1).select(F.lit(p).alias("profession"))
 
 
-def _facts(postings: DataFrame, p: str, *dimensions: str) -> DataFrame:
-    return M.single_profession_facts(filter_profession(postings, p), p, dimensions)
+def _facts(postings: DataFrame, p: str, *dimensions: str, with_midpoint: bool = True) -> DataFrame:
+    return M.single_profession_facts(filter_profession(postings, p), p, dimensions, with_midpoint)
 
 
 def total_openings(postings: DataFrame, p: str = P) -> DataFrame:
@@ -47,7 +47,8 @@ def max_annual_salary(postings: DataFrame, p: str = P) -> DataFrame:
 def _top(postings: DataFrame, p: str, metric: str, k: int | None) -> DataFrame:
     k = X.TOP_K[metric] if k is None else k
     dimension = X.RANKED_DIMENSIONS[metric]
-    return X.ranked(_facts(postings, p, dimension), dimension, k).select("rank", "name", "openings")
+    facts = _facts(postings, p, dimension, with_midpoint=False)
+    return X.ranked(facts, dimension, k).select("rank", "name", "openings")
 
 
 def top_titles(postings: DataFrame, p: str = P, k: int | None = None) -> DataFrame:

@@ -40,17 +40,20 @@ def midpoint_sum():
     return F.expr(MIDPOINT_SQL)
 
 
-def measure_groups(postings: DataFrame, by: Sequence[str], dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+def measure_groups(postings: DataFrame, by: Sequence[str], dimensions: Sequence[str] = DIMENSIONS,
+                   with_midpoint: bool = True) -> DataFrame:
     """Measures of cleaned postings grouped by ``by``, dimension, folded label and midpoint.
 
     Columns: *by, dimension, key, midpoint, name, postings, openings,
     annual_max, salary_rows. ``openings`` is 0 when every headcount is NULL;
-    ``salary_rows`` counts postings with both annual bounds.
+    ``salary_rows`` counts postings with both annual bounds. Without
+    ``with_midpoint`` the city dimension is not split by salary midpoint.
     """
     by = list(by)
 
     def cell(d: str) -> str:
-        midpoint = MIDPOINT_SQL if d == MIDPOINT_DIMENSION else "CAST(NULL AS BIGINT)"
+        split = with_midpoint and d == MIDPOINT_DIMENSION
+        midpoint = MIDPOINT_SQL if split else "CAST(NULL AS BIGINT)"
         return f"named_struct('dimension', '{d}', 'value', `{d}`, 'midpoint', {midpoint})"
 
     cells = [cell(d) for d in dimensions]
@@ -93,9 +96,11 @@ def profession_facts(summary: DataFrame, pairs: DataFrame) -> DataFrame:
     return fold_measures(joined, ["profession", "dimension", "key", "midpoint"])
 
 
-def single_profession_facts(matching: DataFrame, p: str, dimensions: Sequence[str]) -> DataFrame:
+def single_profession_facts(matching: DataFrame, p: str, dimensions: Sequence[str],
+                            with_midpoint: bool = True) -> DataFrame:
     """Measures of one profession's matching postings, keyed by ``profession``."""
-    return measure_groups(matching.withColumn("profession", F.lit(p)), ["profession"], dimensions)
+    return measure_groups(matching.withColumn("profession", F.lit(p)), ["profession"], dimensions,
+                          with_midpoint)
 
 
 # ------------------------------------------------------------------ reference SQL

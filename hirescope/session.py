@@ -56,6 +56,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hirescope/{name}/{uuid.uuid4().hex}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer partitions than cores one partition per core.
+
+    A table stored as a single Parquet row group is read by one task, which
+    would then parse every row alone. Large tables have many splits already
+    and are returned unchanged, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
