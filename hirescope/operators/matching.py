@@ -48,15 +48,18 @@ def match_texts(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_co
         .withColumn("_needle", F.lower("_pattern"))
         .withColumn("_m", F.length("_needle"))
     )
-    lengths = pats.select("_m").distinct()
+    # The distinct pattern lengths are a handful of small integers (at most
+    # the length of the longest pattern), gathered as a parameter of the plan.
+    lengths = sorted(r["_m"] for r in pats.select("_m").distinct().collect())
     hay = (
         texts.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull())
         .distinct()
         .withColumn("_hay", F.lower("_text"))
         .withColumn("_n", F.length("_hay"))
     )
-    # Distinct pattern lengths are at most the longest pattern, a small set.
-    spans = hay.join(bounded_broadcast(lengths, 10_000), F.col("_m") <= F.col("_n"))
+    usable = F.filter(F.array(*[F.lit(m) for m in lengths]), lambda m: m <= F.col("_n")) \
+        if lengths else F.array().cast("array<int>")
+    spans = hay.select("_text", "_hay", "_n", F.explode(usable).alias("_m"))
     starts = F.explode(F.sequence(F.lit(1), F.col("_n") - F.col("_m") + 1)).alias("_pos")
     pieces = spans.select("_text", "_hay", "_m", starts).select(
         "_text", F.expr("substring(_hay, _pos, _m)").alias("_needle"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.salary import avg_midpoint
 from ..functions.text import TERM_SPLIT_PATTERN, industry_terms
+from ..session import materialize
 from .matching import match_texts
 from .ranking import with_position
 
@@ -89,19 +90,19 @@ def connected_terms(vocabulary: DataFrame, cooccurrence: DataFrame) -> DataFrame
     term takes the smallest label among itself and its neighbours, then the
     label of its label (pointer jumping), until no label changes. The result
     is the smallest term of each component, whatever the number of rounds.
-    Each round is checkpointed to keep the plan short.
+    Each round's labels are written to the shared storage, which keeps the
+    plan short and survives lost executors.
     """
-    spark = vocabulary.sparkSession
     edges = cooccurrence.select(F.col("term_a").alias("u"), F.col("term_b").alias("v"))
     edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    edges = edges.checkpoint() if spark.sparkContext.getCheckpointDir() else edges.cache()
+    edges = materialize(edges, "term_edges")
     labels = vocabulary.select(F.col("term").alias("u"), F.col("term").alias("label"))
     while True:
         offered = edges.join(labels, "u").select(F.col("v").alias("u"), "label")
         relaxed = labels.unionByName(offered).groupBy("u").agg(F.min("label").alias("label"))
         jumped = relaxed.alias("x").join(relaxed.alias("y"), F.col("x.label") == F.col("y.u"), "left").select(
             F.col("x.u").alias("u"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
-        jumped = jumped.checkpoint() if spark.sparkContext.getCheckpointDir() else jumped.cache()
+        jumped = materialize(jumped, "term_labels")
         changed = jumped.join(labels, ["u", "label"], "left_anti").limit(1).count()
         labels = jumped
         if changed == 0:
