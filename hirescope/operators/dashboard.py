@@ -132,10 +132,25 @@ def profession_pairs(summary: DataFrame, professions: DataFrame) -> DataFrame:
     return match_texts(texts, "industry_raw", professions, "profession")
 
 
+def report_measures(summary: DataFrame) -> DataFrame:
+    """The summary with salary midpoints kept only where a metric reads them.
+
+    Salary bands and averages concern the major cities only, so the city
+    rows of other cities are merged over their midpoints, which shrinks what
+    the profession join has to carry.
+    """
+    keep = (F.col("dimension") != M.MIDPOINT_DIMENSION) | F.col("key").isin(list(X.MAJOR_CITIES))
+    kept = summary.where(keep)
+    merged = M.fold_measures(summary.where(~keep).withColumn("midpoint", F.lit(None).cast("long")),
+                             ["industry_raw", "dimension", "key", "midpoint"])
+    return kept.unionByName(merged.select(*kept.columns))
+
+
 def profession_report_from_summary(summary: DataFrame, professions: DataFrame) -> DataFrame:
     """All eleven metrics for every distinct profession, from the postings summary."""
     profs = distinct_professions(professions)
     pairs = profession_pairs(summary, profs)
+    summary = report_measures(summary)
     # Every metric reads the facts: compute them once.
     facts = materialize(M.profession_facts(summary, pairs))
     return X.report(facts, profs, X.city_totals(summary))

@@ -105,3 +105,10 @@ EXPORT_UPDATE_SCRIPT_SQL = (
     + " || ',' || ".join(f"'`{target}`=' || {_quoted_sql(source)}" for target, source in UPDATE_COLUMNS)
     + f" || ' where _ID=' || {_quoted_sql('posting_id')} || ';' AS statement FROM ({CLEANED_POSTINGS_SQL})"
 )
+
+
+def write_postings_jdbc(postings: DataFrame, url: str, table: str, properties: dict | None = None,
+                        mode: str = "append", batch_size: int = 10_000) -> None:
+    """Store cleaned postings in a database table, each task inserting its rows in batches."""
+    (postings.write.mode(mode).option("batchsize", batch_size)
+     .jdbc(url, table, properties=dict(properties or {})))

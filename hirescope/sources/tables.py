@@ -9,6 +9,7 @@ cast or a column of NULLs. Extra columns in the files are left unread.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
@@ -52,3 +53,45 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_postings(spark: SparkSession, source: str) -> DataFrame:
     """Raw postings, every stored row unchanged, with the declared schema."""
     return read_declared(spark, source, S.JOB_POSTINGS)
+
+
+# Column names of the postings table as the original dashboard database
+# stores them: key, title, industry, location, headcount, salary, company
+# type, education and experience.
+DATABASE_POSTING_COLUMNS = {
+    "posting_id": "_ID",
+    "title_raw": "职位名称",
+    "industry_raw": "所属行业",
+    "location_raw": "工作地点",
+    "headcount_raw": "招聘人数",
+    "salary_raw": "工资",
+    "company_type": "公司性质",
+    "education": "学历",
+    "experience": "工作经验",
+}
+
+
+def read_postings_jdbc(spark: SparkSession, url: str, table: str = "job", properties: dict | None = None,
+                       num_partitions: int = 64, columns: dict[str, str] | None = None) -> DataFrame:
+    """Raw postings from a database table, read in parallel ranges of the key.
+
+    The key's bounds come from one small aggregate query; Spark then issues
+    ``num_partitions`` range queries on the key, one per task. Columns are
+    renamed to the declared names. Rows have no crawl time in the database,
+    so ``crawled_at`` is NULL.
+    """
+    columns = columns or DATABASE_POSTING_COLUMNS
+    props = dict(properties or {})
+    key = columns["posting_id"]
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) AS b",
+                             properties=props).first()
+    select = ", ".join(f"`{source}`" for source in columns.values())
+    source = f"(SELECT {select} FROM {table}) AS postings"
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, source, properties=props)
+    else:
+        df = spark.read.jdbc(url, source, column=key, lowerBound=int(bounds["lo"]),
+                             upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions, properties=props)
+    renamed = df.select(*[df[src].alias(name) for name, src in columns.items()])
+    out = renamed.withColumn("posting_id", renamed["posting_id"].cast("long"))
+    return out.withColumn("crawled_at", F.lit(None).cast("timestamp")).select(*S.JOB_POSTINGS.fieldNames())
