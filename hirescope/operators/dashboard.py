@@ -139,7 +139,8 @@ def report_measures(summary: DataFrame) -> DataFrame:
     rows of other cities are merged over their midpoints, which shrinks what
     the profession join has to carry.
     """
-    keep = (F.col("dimension") != M.MIDPOINT_DIMENSION) | F.col("key").isin(list(X.MAJOR_CITIES))
+    major = F.coalesce(F.col("key").isin(list(X.MAJOR_CITIES)), F.lit(False))
+    keep = (F.col("dimension") != M.MIDPOINT_DIMENSION) | major
     kept = summary.where(keep)
     merged = M.fold_measures(summary.where(~keep).withColumn("midpoint", F.lit(None).cast("long")),
                              ["industry_raw", "dimension", "key", "midpoint"])
