@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Characters at which the industry vocabulary splits raw industry text:
 # / , ， 、 （ ） ( ) and the apostrophe.
-TERM_SEPARATORS = "/,，、（）()'"
 TERM_SPLIT_PATTERN = "[/,，、（）()']"
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.cleaning import city_of
 from ..operators import cleaning as C
 from ..session import fresh_folder
 from ..sources import sinks
-from ..sources.tables import read_postings, table_path
+from ..sources.tables import read_postings, read_table, table_path
 from .common import cleaned_postings, raw_postings
 
 
@@ -67,7 +68,9 @@ def run_cleaning_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
 def run_write_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cleaned postings partitioned by city and read them back."""
     target = fresh_folder(spark, "postings_by_city")
-    sinks.write_postings(cleaned_postings(spark, data_dir), target)
+    raw = read_table(spark, data_dir, "job_postings")
+    arranged = sinks.arrange_by_city(raw, city_of("location_raw"))
+    sinks.write_postings(C.clean_postings(arranged), target, arranged=True)
     return sinks.read_stored_postings(spark, target)
 
 

@@ -15,16 +15,28 @@ from ..operators.cleaning import CLEANED_POSTINGS_SQL
 CITY_PARTITION = "city_key"
 
 
-def write_postings(postings: DataFrame, target: str, mode: str = "overwrite") -> None:
+def arrange_by_city(df: DataFrame, city) -> DataFrame:
+    """Range-partition rows on (city, posting_id).
+
+    Each task then holds few cities, so a city-partitioned write produces few
+    files, and a city with a large share of the rows is spread over many
+    tasks instead of one. Raw postings can be arranged before cleaning, with
+    the city expression of cleaning, so that the partitioner's sampling pass
+    does not parse the rows.
+    """
+    return df.repartitionByRange(city, F.col("posting_id"))
+
+
+def write_postings(postings: DataFrame, target: str, mode: str = "overwrite", arranged: bool = False) -> None:
     """Store cleaned postings as Parquet partitioned by city.
 
-    Rows are range-partitioned on (city, posting_id) first: each task then
-    holds few cities, so few files are written, and a city with a large share
-    of the rows is spread over many tasks instead of one.
+    Unless ``arranged`` says the rows are already range-partitioned on
+    (city, posting_id), they are arranged first (see :func:`arrange_by_city`).
     """
+    if not arranged:
+        postings = arrange_by_city(postings, F.col("city"))
     (
         postings.withColumn(CITY_PARTITION, F.col("city"))
-        .repartitionByRange(CITY_PARTITION, "posting_id")
         .write.mode(mode)
         .partitionBy(CITY_PARTITION)
         .parquet(target)

@@ -24,10 +24,8 @@ from ..functions.dates import utc_day
 from ..functions.text import fold
 from ..operators import dashboard as D
 from ..operators import measures as M
-from ..operators import profiles as PR
 from ..operators import updates as U
 from ..operators.cleaning import CLEANED_POSTINGS_SQL, clean_postings
-from ..operators.matching import match_texts
 from ..operators.vocabulary import INDUSTRY_VOCABULARY_SQL
 from ..sources.snapshots import SnapshotStore
 
@@ -215,11 +213,6 @@ def apply_updates_stream(updates: DataFrame, store: SnapshotStore, checkpoint: s
     return _start(updates.writeStream.foreachBatch(handle), checkpoint, once)
 
 
-def keyword_vocabulary_pairs(vocabulary: DataFrame, keywords: DataFrame) -> DataFrame:
-    """(keyword, term) for a static table of keywords, as the stream produces per search."""
-    return match_texts(vocabulary, "term", keywords.where(F.col("keyword") != ""), "keyword")
-
-
 SCHEMAS = {
     "job_postings": S.JOB_POSTINGS,
     "posting_updates": S.POSTING_UPDATES,
