@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold
+from ..session import materialize
 
 # Labels of the chain, from the broadest to the most specific.
 CHAIN = ("city", "industry", "title", "experience", "education")
@@ -40,6 +41,8 @@ def fit_salary_model(known: DataFrame) -> dict:
     """Per level of the chain, (keys, count, sum) of the monthly midpoint of parsed salaries."""
     rows = _features(known).where(F.col("salary_status") == "ok").withColumn(
         "_y", (F.col("annual_min") + F.col("annual_max")).cast("double") / F.lit(24.0))
+    # Every level reads the training rows: parse the postings once.
+    rows = materialize(rows.select(*_keys(len(CHAIN)), "_y"), "salary_training")
     levels = []
     for level in range(1, len(CHAIN) + 1):
         keys = _keys(level)

@@ -27,18 +27,35 @@ from ..operators import measures as M
 from ..operators import updates as U
 from ..operators.cleaning import CLEANED_POSTINGS_SQL, clean_postings
 from ..operators.vocabulary import INDUSTRY_VOCABULARY_SQL
+from ..session import materialize
 from ..sources.snapshots import SnapshotStore
 
 
+def _file_count(spark: SparkSession, folder: str, file_glob: str | None) -> int:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob or '*'}")
+    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return len(statuses or [])
+
+
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``, read with ``schema``."""
+    """A stream of the Parquet files arriving in ``folder``, read with ``schema``.
+
+    A folder holding fewer files than the session has cores would be parsed
+    by a few tasks, so such a stream is spread over all cores; a busy
+    landing folder already gives one task per file split.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    parallelism = spark.sparkContext.defaultParallelism
+    if _file_count(spark, folder, file_glob) < parallelism:
+        stream = stream.repartition(parallelism)
+    return stream
 
 
 def _start(stream_writer, checkpoint: str, once: bool) -> StreamingQuery:
@@ -82,6 +99,7 @@ def keyword_matches_stream(searches: DataFrame, vocabulary: DataFrame, target: s
 # ---------------------------------------------------------------- aggregating
 
 def _snapshot_each_batch(store: SnapshotStore, shape: Callable[[DataFrame], DataFrame]):
+    """A batch handler writing ``shape(batch)`` as the snapshot of that batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.commit(shape(batch), batch_id)
     return handle
@@ -146,7 +164,8 @@ def profession_report_stream(postings: DataFrame, professions: DataFrame, store:
         merged = batch.select("industry_raw", "dimension", "key", "midpoint", "name", "postings",
                               F.coalesce("_h", F.lit(0)).cast("long").alias("openings"), "annual_max",
                               "salary_rows")
-        return D.profession_report_from_summary(merged, professions)
+        # The report reads the summary several times: store it once per batch.
+        return D.profession_report_from_summary(materialize(merged, "stream_summary"), professions)
 
     return _start(summary.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(store, shape)),
                   checkpoint, once)
@@ -206,9 +225,11 @@ def apply_updates_stream(updates: DataFrame, store: SnapshotStore, checkpoint: s
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        current_version = store.latest_version() or 0
-        store.commit(U.apply_refetches(store.read(), batch), max(current_version, batch_id) + 1)
-        batch.unpersist()
+        try:
+            current_version = store.latest_version() or 0
+            store.commit(U.apply_refetches(store.read(), batch), max(current_version, batch_id) + 1)
+        finally:
+            batch.unpersist()
 
     return _start(updates.writeStream.foreachBatch(handle), checkpoint, once)
 
