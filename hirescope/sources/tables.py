@@ -55,9 +55,9 @@ def read_postings(spark: SparkSession, source: str) -> DataFrame:
     return read_declared(spark, source, S.JOB_POSTINGS)
 
 
-# Column names of the postings table as the original dashboard database
-# stores them: key, title, industry, location, headcount, salary, company
-# type, education and experience.
+# Column names of a dashboard database's postings table `job`: key, title,
+# industry, location, headcount, salary, company type, education and
+# experience.
 DATABASE_POSTING_COLUMNS = {
     "posting_id": "_ID",
     "title_raw": "职位名称",
