@@ -8,6 +8,7 @@ jobs never fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +39,19 @@ def build_session(app_name: str = "hirescope", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none, because writing elsewhere would put
-    tables on one machine's local disk.
+    When the session names none, one is set: in local mode a new temporary
+    folder (all tasks run on this machine), on a cluster a folder under the
+    session's warehouse directory, which the cluster shares.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that store tables need a "
-            "shared folder visible to all executors")
+        if sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="hirescope-checkpoints-")
+        else:
+            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hirescope_checkpoints"
+        sc.setCheckpointDir(folder)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -74,13 +78,10 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
 
     The rows are written as Parquet to a new folder of the shared storage and
     read back: one pass over the plan, and a lost executor never forces the
-    plan to be recomputed. Without a shared folder they are cached instead.
+    plan to be recomputed.
     """
     spark = df.sparkSession
-    try:
-        target = fresh_folder(spark, name)
-    except RuntimeError:
-        return df.cache()
+    target = fresh_folder(spark, name)
     df.write.parquet(target)
     return spark.read.parquet(target)
 
