@@ -1,25 +1,26 @@
 """Versioned snapshots of a stored table, for jobs that replace rows by key.
 
 Parquet files cannot be updated in place, so a job that upserts writes the
-whole new table as the next version:
+whole new table as the next version, then records it in a manifest:
 
-    <root>/v=<version>/<attempt>/part-*.parquet
+    <root>/data/v=<version>/<attempt>/part-*.parquet
+    <root>/manifest/attempt=<attempt>/part-*.parquet   (version, path)
 
-A version counts once Spark's committer has written its ``_SUCCESS`` marker,
-so a job stopped mid-write leaves an attempt without the marker, which
-readers ignore, and a restarted job writes a fresh attempt. Nothing is
-deleted. Listing goes through Hadoop's FileSystem API, so the root may be on
-any file system the cluster can reach.
+A version counts once its manifest entry is committed, and the entry is
+written only after the version's data is committed. A job stopped mid-write
+therefore leaves an attempt without an entry, which readers never see, and
+a restarted job writes a fresh attempt. Nothing is deleted. The manifest is
+an ordinary Parquet table, so the root may be on any file system Spark
+reads.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-_VERSION = re.compile(r"/v=(\d+)/([^/]+)/_SUCCESS$")
+from pyspark.sql import functions as F
 
 
 class SnapshotStore:
@@ -27,32 +28,33 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _committed(self) -> list[tuple[int, str]]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/*/_SUCCESS")
-        statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-        found = []
-        for status in statuses:
-            path = status.getPath().toString()
-            match = _VERSION.search(path)
-            if match:
-                found.append((int(match.group(1)), path[: -len("/_SUCCESS")]))
-        return sorted(found)
+    def _latest(self) -> tuple[int, str] | None:
+        try:
+            manifest = self.spark.read.parquet(f"{self.root}/manifest")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        # The manifest holds one small row per committed version.
+        row = manifest.orderBy(F.desc("version")).limit(1).first()
+        return None if row is None else (row["version"], row["path"])
 
     def latest_version(self) -> int | None:
-        committed = self._committed()
-        return committed[-1][0] if committed else None
+        latest = self._latest()
+        return None if latest is None else latest[0]
 
     def read(self) -> DataFrame:
         """The latest committed version."""
-        committed = self._committed()
-        if not committed:
+        latest = self._latest()
+        if latest is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(committed[-1][1])
+        return self.spark.read.parquet(latest[1])
 
     def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` and return it read back."""
-        target = f"{self.root}/v={version:012d}/{uuid.uuid4().hex}"
+        """Write ``df`` as ``version``, record it, and return it read back."""
+        attempt = uuid.uuid4().hex
+        target = f"{self.root}/data/v={version:012d}/{attempt}"
         df.write.parquet(target)
+        entry = self.spark.createDataFrame([(version, target)], "version long, path string")
+        entry.coalesce(1).write.parquet(f"{self.root}/manifest/attempt={attempt}")
         return self.spark.read.parquet(target)

@@ -32,10 +32,11 @@ from ..sources.snapshots import SnapshotStore
 
 
 def _file_count(spark: SparkSession, folder: str, file_glob: str | None) -> int:
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob or '*'}")
-    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return len(statuses or [])
+    """Files in ``folder`` matching ``file_glob``, listed without reading their content."""
+    listing = spark.read.format("binaryFile")
+    if file_glob:
+        listing = listing.option("pathGlobFilter", file_glob)
+    return listing.load(folder).select("path").count()
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
