@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.salary import avg_midpoint, percent_half_up
-from ..session import bounded_broadcast, materialize
 from ..functions.text import fold
+from ..session import bounded_broadcast, materialize
 from . import measures as M
 from . import metrics as X
 from .cleaning import CLEANED_POSTINGS_SQL
@@ -195,15 +195,15 @@ def profession_matches(postings: DataFrame, professions: DataFrame) -> DataFrame
         "profession", "posting_id")
 
 
-def _multi_facts(postings: DataFrame, professions: DataFrame) -> DataFrame:
-    summary = M.measure_groups(postings, ["industry_raw"], ["city"])
+def _multi_facts(postings: DataFrame, professions: DataFrame, with_midpoint: bool = True) -> DataFrame:
+    summary = M.measure_groups(postings, ["industry_raw"], ["city"], with_midpoint)
     pairs = profession_pairs(summary, distinct_professions(professions))
     return M.profession_facts(summary, pairs)
 
 
 def city_profession_openings(postings: DataFrame, professions: DataFrame) -> DataFrame:
     """(profession, city, postings, openings) for every profession and folded city, uncut."""
-    facts = _multi_facts(postings, professions)
+    facts = _multi_facts(postings, professions, with_midpoint=False)
     return facts.groupBy("profession", "key").agg(
         F.min("name").alias("city"),
         F.sum("postings").cast("long").alias("postings"),

@@ -67,10 +67,3 @@ def match_texts(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_co
     return pairs.select(
         F.col("_pattern").alias(pattern_col), F.col("_text").alias(text_col)
     ).distinct()
-
-
-def profession_matches(postings: DataFrame, professions: DataFrame) -> DataFrame:
-    """(profession, posting_id) for every distinct profession and posting it matches."""
-    pairs = match_texts(postings, "industry_raw", professions, "profession")
-    return postings.select("posting_id", "industry_raw").join(pairs, "industry_raw").select(
-        "profession", "posting_id")

@@ -49,6 +49,7 @@ RANKED_DIMENSIONS = {"top_titles": "title", "top_cities": "city", "top_industrie
                      "top_experience": "experience", "company_type_share": "company_type",
                      "education_share": "education"}
 
+
 def _by_label(facts: DataFrame, dimension: str) -> DataFrame:
     """(profession, key, name, openings) of one dimension, merged over midpoints."""
     f = facts.where(F.col("dimension") == dimension)

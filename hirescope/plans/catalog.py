@@ -114,6 +114,10 @@ def run_weekly_profession_openings(spark: SparkSession, data_dir: str) -> DataFr
     return TR.weekly_profession_openings(cleaned_postings(spark, data_dir), read_table(spark, data_dir, "professions"))
 
 
+def run_weekly_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.weekly_salary_trend(cleaned_postings(spark, data_dir), read_table(spark, data_dir, "professions"))
+
+
 def run_keyword_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.keyword_weekly_trend(read_table(spark, data_dir, "keyword_searches"))
 

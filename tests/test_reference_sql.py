@@ -51,6 +51,7 @@ CASES = [
     (catalog.run_daily_new_postings, TR.DAILY_NEW_POSTINGS_SQL),
     (catalog.run_weekly_profession_openings, TR.WEEKLY_PROFESSION_OPENINGS_SQL),
     (catalog.run_keyword_weekly_trend, TR.KEYWORD_WEEKLY_TREND_SQL),
+    (catalog.run_weekly_salary_trend, TR.WEEKLY_SALARY_TREND_SQL),
     (catalog.run_heavy_hitter_titles, X.HEAVY_HITTER_TITLES_SQL),
     (catalog.run_salary_histogram_by_city, X.SALARY_HISTOGRAM_BY_CITY_SQL),
     (catalog.run_duplicate_listings, X.DUPLICATE_LISTINGS_SQL),
