@@ -91,9 +91,10 @@ def test_cleaning_runs_in_the_scan_stage_without_python(spark, sf_small):
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
-def test_city_share_scans_postings_once(spark, sf_small):
-    plan = plan_of(D.city_share(cleaned_postings(spark, sf_small)))
-    assert plan.count("FileScan parquet") == 1
+def test_city_share_and_bands_scan_postings_once(spark, sf_small):
+    for op in (D.city_share, D.salary_bands_by_city):
+        plan = plan_of(op(cleaned_postings(spark, sf_small)))
+        assert plan.count("FileScan parquet") == 1, op.__name__
 
 
 def test_unlimited_top_lists_sum_to_total(spark, sf_small):
