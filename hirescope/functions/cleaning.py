@@ -7,7 +7,8 @@ failing the job.
 
 The expressions are written as Spark SQL text: one expression is one call
 into the JVM when a plan is built, and the parsed expression is the same as
-the equivalent chain of column functions.
+the equivalent chain of column functions. Whole tables are parsed through
+:func:`derived_stages`, which evaluates each regular expression once per row.
 """
 
 from __future__ import annotations
@@ -44,52 +45,11 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def headcount_sql(raw: str = "headcount_raw") -> tuple[str, str]:
-    """SQL of (headcount INT, headcount_status) from headcount text."""
-    digits = (f"trim(replace(replace(replace({raw}, {sql_string(HIRING_MARK)}, ''), "
-              f"{sql_string(PERSON_WORD)}, ''), {sql_string(SEVERAL_WORD)}, {sql_string(SEVERAL_VALUE)}))")
-    is_number = f"({digits} RLIKE {sql_string(HEADCOUNT_DIGITS)})"
-    no_mark = f"NOT contains({raw}, {sql_string(HIRING_MARK)})"
-    value = (f"CAST(CASE WHEN {raw} IS NULL THEN NULL WHEN {no_mark} THEN 1 "
-             f"WHEN {is_number} THEN CAST({digits} AS INT) END AS INT)")
-    status = (f"CASE WHEN {raw} IS NULL THEN '{MALFORMED}' WHEN {no_mark} THEN '{DEFAULT}' "
-              f"WHEN {is_number} THEN '{OK}' ELSE '{MALFORMED}' END")
-    return value, status
-
-
 def monthly_sql(annual: str) -> str:
     """Yuan per month from yuan per year, rounded half up to cents."""
     return f"CAST(round(CAST({annual} AS DECIMAL(20,0)) / 12, 2) AS DECIMAL(14,2))"
 
 
-def salary_sql(raw: str = "salary_raw") -> dict[str, str]:
-    """SQL of annual_min, annual_max, salary_min, salary_max and salary_status.
-
-    Annual bounds are exact yuan per year; monthly bounds are annual / 12,
-    rounded half up to cents. Bounds are kept in the order written.
-    """
-    pattern = sql_string(SALARY_PATTERN)
-    has_unit = "(" + " OR ".join(f"contains({raw}, {sql_string(u)})" for u in SALARY_UNITS) + ")"
-    matched = f"({raw} RLIKE {pattern})"
-    factor = ("CASE regexp_extract(" + raw + ", " + pattern + ", 3) "
-              + " ".join(f"WHEN {sql_string(u)} THEN {f}" for u, f in SALARY_UNITS.items()) + " END")
-
-    def annual(group: int) -> str:
-        amount = f"CAST(regexp_extract({raw}, {pattern}, {group}) AS DECIMAL(9,3))"
-        return (f"CAST(CASE WHEN {raw} IS NULL THEN NULL WHEN NOT {has_unit} THEN 0 "
-                f"WHEN {matched} THEN CAST({amount} * {factor} AS BIGINT) END AS BIGINT)")
-
-    status = (f"CASE WHEN {raw} IS NULL THEN '{MALFORMED}' WHEN NOT {has_unit} THEN '{DEFAULT}' "
-              f"WHEN {matched} THEN '{OK}' ELSE '{MALFORMED}' END")
-    return {
-        "annual_min": annual(1),
-        "annual_max": annual(2),
-        "salary_min": monthly_sql(annual(1)),
-        "salary_max": monthly_sql(annual(2)),
-        "salary_status": status,
-    }
-
-
 def primary_industry_sql(raw: str = "industry_raw") -> str:
     return f"regexp_extract({raw}, {sql_string(PRIMARY_INDUSTRY_PATTERN)}, 0)"
 
@@ -102,32 +62,60 @@ def bare_title_sql(raw: str = "title_raw") -> str:
     return f"regexp_extract({raw}, {sql_string(BARE_TITLE_PATTERN)}, 0)"
 
 
-def derived_sql(prefix: str = "") -> dict[str, str]:
-    """SQL of every derived column of cleaning, from the raw text columns."""
-    headcount, headcount_status = headcount_sql(prefix + "headcount_raw")
-    salary = salary_sql(prefix + "salary_raw")
-    return {
-        "headcount": headcount,
-        "headcount_status": headcount_status,
-        **salary,
+def derived_stages(prefix: str = "") -> list[dict[str, str]]:
+    """The derived columns as three projections, each reading the previous one.
+
+    The salary pattern and the headcount digits are evaluated once per row in
+    the first projection; the second derives values and statuses from those
+    pieces, the third the monthly bounds from the yearly ones. Spark keeps
+    projections apart when merging them would evaluate an expensive
+    expression twice, so each regular expression runs once per row. Names
+    starting with ``_parse_`` are intermediate.
+    """
+    hc, sal = prefix + "headcount_raw", prefix + "salary_raw"
+    pattern = sql_string(SALARY_PATTERN)
+    digits = (f"trim(replace(replace(replace({hc}, {sql_string(HIRING_MARK)}, ''), "
+              f"{sql_string(PERSON_WORD)}, ''), {sql_string(SEVERAL_WORD)}, {sql_string(SEVERAL_VALUE)}))")
+    first = {
+        "_parse_hc_null": f"{hc} IS NULL",
+        "_parse_hc_mark": f"contains({hc}, {sql_string(HIRING_MARK)})",
+        "_parse_hc_digits": digits,
+        "_parse_sal_null": f"{sal} IS NULL",
+        "_parse_sal_unit": "(" + " OR ".join(f"contains({sal}, {sql_string(u)})" for u in SALARY_UNITS) + ")",
+        "_parse_sal_ok": f"({sal} RLIKE {pattern})",
+        "_parse_sal_lo": f"regexp_extract({sal}, {pattern}, 1)",
+        "_parse_sal_hi": f"regexp_extract({sal}, {pattern}, 2)",
+        "_parse_sal_factor": ("CASE regexp_extract(" + sal + ", " + pattern + ", 3) "
+                              + " ".join(f"WHEN {sql_string(u)} THEN {f}" for u, f in SALARY_UNITS.items())
+                              + " END"),
         "industry": primary_industry_sql(prefix + "industry_raw"),
         "city": city_sql(prefix + "location_raw"),
         "title": bare_title_sql(prefix + "title_raw"),
     }
-
-
-def derived_columns(prefix: str = "") -> dict[str, Column]:
-    """All derived columns of cleaning as columns."""
-    return {name: F.expr(sql) for name, sql in derived_sql(prefix).items()}
-
-
-def headcount_parts(raw: str = "headcount_raw") -> tuple[Column, Column]:
-    value, status = headcount_sql(raw)
-    return F.expr(value), F.expr(status)
-
-
-def salary_parts(raw: str = "salary_raw") -> dict[str, Column]:
-    return {name: F.expr(sql) for name, sql in salary_sql(raw).items()}
+    is_number = f"(_parse_hc_digits RLIKE {sql_string(HEADCOUNT_DIGITS)})"
+    matched = "_parse_sal_ok"
+
+    def annual(piece: str) -> str:
+        return (f"CAST(CASE WHEN _parse_sal_null THEN NULL WHEN NOT _parse_sal_unit THEN 0 "
+                f"WHEN {matched} THEN CAST(CAST({piece} AS DECIMAL(9,3)) * _parse_sal_factor AS BIGINT) "
+                f"END AS BIGINT)")
+
+    second = {
+        "_parse_hc_number": is_number,
+        "annual_min": annual("_parse_sal_lo"),
+        "annual_max": annual("_parse_sal_hi"),
+        "salary_status": (f"CASE WHEN _parse_sal_null THEN '{MALFORMED}' WHEN NOT _parse_sal_unit THEN '{DEFAULT}' "
+                          f"WHEN {matched} THEN '{OK}' ELSE '{MALFORMED}' END"),
+    }
+    third = {
+        "headcount": ("CAST(CASE WHEN _parse_hc_null THEN NULL WHEN NOT _parse_hc_mark THEN 1 "
+                      "WHEN _parse_hc_number THEN CAST(_parse_hc_digits AS INT) END AS INT)"),
+        "headcount_status": (f"CASE WHEN _parse_hc_null THEN '{MALFORMED}' WHEN NOT _parse_hc_mark THEN '{DEFAULT}' "
+                             f"WHEN _parse_hc_number THEN '{OK}' ELSE '{MALFORMED}' END"),
+        "salary_min": monthly_sql("annual_min"),
+        "salary_max": monthly_sql("annual_max"),
+    }
+    return [first, second, third]
 
 
 def primary_industry_of(raw: str = "industry_raw") -> Column:

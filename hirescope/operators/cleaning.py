@@ -13,15 +13,35 @@ from .. import schema as S
 from ..functions import cleaning as C
 
 
+def with_derived_columns(df: DataFrame, prefix: str = "", strict: bool = False) -> DataFrame:
+    """``df`` with every derived column of cleaning, computed from ``prefix``-ed raw columns.
+
+    Existing derived columns are replaced. The parse runs as three stacked
+    projections so that each regular expression is evaluated once per row
+    (see :func:`hirescope.functions.cleaning.derived_stages`). With
+    ``strict`` the job fails at the first malformed headcount or salary.
+    """
+    out = df.drop(*[c for c in S.DERIVED_COLUMNS if c in df.columns])
+    for stage in C.derived_stages(prefix):
+        out = out.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in stage.items()])
+    if strict:
+        bad = f"headcount_status = '{C.MALFORMED}' OR salary_status = '{C.MALFORMED}'"
+        message = "concat('malformed headcount or salary in posting ', CAST(posting_id AS STRING))"
+        out = out.withColumn("headcount_status", F.expr(
+            f"CASE WHEN {bad} THEN raise_error({message}) ELSE headcount_status END"))
+    return out.drop(*[c for c in out.columns if c.startswith("_parse_")])
+
+
 def parse_headcount(df: DataFrame) -> DataFrame:
     """Add ``headcount`` (openings) and ``headcount_status`` from ``headcount_raw``."""
-    value, status = C.headcount_parts("headcount_raw")
-    return df.withColumns({"headcount": value, "headcount_status": status})
+    parsed = with_derived_columns(df)
+    return parsed.select(*df.columns, "headcount", "headcount_status")
 
 
 def parse_salary(df: DataFrame) -> DataFrame:
     """Add annual and monthly salary bounds and ``salary_status`` from ``salary_raw``."""
-    return df.withColumns(C.salary_parts("salary_raw"))
+    parsed = with_derived_columns(df)
+    return parsed.select(*df.columns, "annual_min", "annual_max", "salary_min", "salary_max", "salary_status")
 
 
 def primary_industry(df: DataFrame) -> DataFrame:
@@ -45,15 +65,8 @@ def clean_postings(postings_raw: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` the job fails at the first malformed headcount or salary
     instead of keeping the row with NULL values.
     """
-    derived = C.derived_sql()
-    if strict:
-        bad = (f"({derived['headcount_status']}) = '{C.MALFORMED}' "
-               f"OR ({derived['salary_status']}) = '{C.MALFORMED}'")
-        message = "concat('malformed headcount or salary in posting ', CAST(posting_id AS STRING))"
-        derived["headcount_status"] = (
-            f"CASE WHEN {bad} THEN raise_error({message}) ELSE {derived['headcount_status']} END")
-    keep = [f"`{c}`" for c in postings_raw.columns if c not in S.DERIVED_COLUMNS]
-    return postings_raw.selectExpr(*keep, *[f"{sql} AS {name}" for name, sql in derived.items()])
+    keep = [c for c in postings_raw.columns if c not in S.DERIVED_COLUMNS]
+    return with_derived_columns(postings_raw, strict=strict).select(*keep, *S.DERIVED_COLUMNS)
 
 
 def validate_postings(postings_raw: DataFrame) -> DataFrame:
@@ -64,8 +77,8 @@ def validate_postings(postings_raw: DataFrame) -> DataFrame:
     rows; a posting without problems gives none. The rows come from one pass
     over the postings: each posting emits an array of its problems, exploded.
     """
-    _, headcount_status = C.headcount_parts("headcount_raw")
-    salary_status = C.salary_parts("salary_raw")["salary_status"]
+    parsed = with_derived_columns(postings_raw)
+    headcount_status, salary_status = F.col("headcount_status"), F.col("salary_status")
 
     def problem(field: str, raw_col: str, status: F.Column | None) -> F.Column:
         raw = F.col(raw_col)
@@ -82,7 +95,7 @@ def validate_postings(postings_raw: DataFrame) -> DataFrame:
     )
     found = F.filter(problems, lambda p: p["problem"].isNotNull())
     return (
-        postings_raw.select("posting_id", F.explode(found).alias("p"))
+        parsed.select("posting_id", F.explode(found).alias("p"))
         .select("posting_id", "p.field", "p.problem", "p.raw")
     )
 

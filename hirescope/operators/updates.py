@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..functions.cleaning import derived_columns
 from ..session import bounded_broadcast
-from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql
+from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql, with_derived_columns
 
 VERSION_COLUMNS = ["posting_id", *S.RAW_TEXT_COLUMNS, "updated_at", "update_id"]
 
@@ -56,7 +55,7 @@ def postings_as_of(postings_raw: DataFrame, updates: DataFrame, t) -> DataFrame:
 
 def clean_versions(versions: DataFrame) -> DataFrame:
     """Versions with the derived columns of cleaning computed from their raw text."""
-    return versions.withColumns(derived_columns()).select(*VERSION_COLUMNS, *S.DERIVED_COLUMNS)
+    return with_derived_columns(versions).select(*VERSION_COLUMNS, *S.DERIVED_COLUMNS)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def merge_cleaned(postings: DataFrame, updates: DataFrame) -> DataFrame:
     Raw columns and crawled_at stay; NULL derived values replace too; re-fetches
     of postings not in ``postings`` insert nothing.
     """
-    fresh = latest_updates(updates).withColumns(derived_columns())
+    fresh = with_derived_columns(latest_updates(updates))
     fresh = fresh.select("posting_id", F.lit(True).alias("_hit"),
                          *[F.col(c).alias(f"_new_{c}") for c in S.DERIVED_COLUMNS])
     joined = postings.join(fresh, "posting_id", "left")
@@ -102,9 +101,9 @@ def update_field_changes(postings_raw: DataFrame, updates: DataFrame) -> DataFra
     Only re-fetches of stored postings; NULL differs from a value, NULL equals NULL.
     """
     distinct_updates = updates.dropDuplicates(["update_id"])
-    new = distinct_updates.withColumns(derived_columns()).select(
+    new = with_derived_columns(distinct_updates).select(
         "update_id", "posting_id", *[F.col(f).alias(f"_new_{f}") for f in AUDITED_FIELDS])
-    old = postings_raw.withColumns(derived_columns()).select(
+    old = with_derived_columns(postings_raw).select(
         "posting_id", *[F.col(f).alias(f"_old_{f}") for f in AUDITED_FIELDS])
     joined = new.join(old, "posting_id")
     cells = [F.struct(F.lit(f).alias("field"), F.col(f"_old_{f}").cast("string").alias("old_value"),
