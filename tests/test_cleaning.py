@@ -25,6 +25,7 @@ def raw_frame(spark, rows):
     return spark.createDataFrame(full, RAW_COLUMNS)
 
 
+# Made-up headcount texts, odd ones included, with the expected parse.
 HEADCOUNT_CASES = [
     ("招3人", 3, "ok"),
     ("招若干人", 2, "ok"),
@@ -49,6 +50,7 @@ def test_parse_headcount_cases(spark):
     assert got == [(h, s) for _, h, s in HEADCOUNT_CASES]
 
 
+# Made-up salary texts, odd ones included, with the expected parse.
 SALARY_CASES = [
     ("1.2-1.6万/月", 144000, 192000, "12000.00", "16000.00", "ok"),
     ("7-9千/月", 84000, 108000, "7000.00", "9000.00", "ok"),
@@ -129,6 +131,7 @@ def test_strict_mode_fails(spark):
 
 
 def test_validate_postings_cases(spark):
+    # Made-up postings with missing and unparsable fields.
     df = raw_frame(spark, [
         {"headcount_raw": "招3人", "salary_raw": "1-2万/月", "industry_raw": "x", "location_raw": "y"},
         {"headcount_raw": None, "salary_raw": "1.5万/月", "industry_raw": None, "location_raw": ""},

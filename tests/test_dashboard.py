@@ -12,6 +12,7 @@ from hirescope.plans import dashboard as jobs
 
 from .support import assert_same_rows, duck, spark_rows
 
+# Seven made-up postings whose metrics are worked out by hand below.
 WORKED_ROWS = [
     (1, "Java开发(中级)", "计算机软件,互联网/电子商务", "北京-海淀区", "招3人", "0.8-1万/月", "民营公司", "本科", "3-4年经验"),
     (2, "JAVA开发 双休", "计算机软件", "上海-金山区", "招若干人", "1.2-1.6万/月", "合资", "本科", "2年经验"),

@@ -38,6 +38,7 @@ def test_imputation_covers_every_unparsed_posting(spark, sf_small):
 
 
 def test_imputation_shrinks_towards_parent(spark):
+    # Made-up postings: ten in one group, one rare variant, and two to predict.
     cols = "posting_id long, salary_status string, annual_min long, annual_max long, " \
            "city string, industry string, title string, experience string, education string"
     rows = [(i, "ok", 120000, 120000, "上海", "IT", "A", "1年", "本科") for i in range(10)] + \

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.operators import cleaning as C
 from hirescope.operators import dashboard as D
@@ -68,8 +70,16 @@ def test_upsert_stream_ignores_arrival_order_and_replays(spark, sf_small):
     raw = read_table(spark, sf_small, "job_postings")
     updates = read_table(spark, sf_small, "posting_updates")
     landing = os.path.join(scratch, "landing")
-    # Newest deliveries first: late and repeated rows arrive after newer ones.
-    split_into_files(updates.orderBy("update_id"), landing, 4, "update_id")
+    # Newest deliveries first: files are written newest range first, and the
+    # stream takes files in the order they appear, so older deliveries arrive
+    # after newer ones.
+    bounds = updates.agg(F.min("update_id"), F.max("update_id")).first()
+    step = (bounds[1] - bounds[0]) // 4 + 1
+    for i in reversed(range(4)):
+        lo = bounds[0] + i * step
+        chunk = updates.where((F.col("update_id") >= lo) & (F.col("update_id") < lo + step))
+        chunk.coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1)
     store = SnapshotStore(spark, os.path.join(scratch, "store"))
     store.commit(U.stored_versions(raw), 0)
     checkpoint = os.path.join(scratch, "cp")
@@ -84,6 +94,7 @@ def test_upsert_stream_ignores_arrival_order_and_replays(spark, sf_small):
 
 def test_refetch_rules(spark):
     import datetime as dt
+    # Made-up postings and re-fetches covering stale, tied, repeated and new deliveries.
     t = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
     later = t + dt.timedelta(days=1)
     earlier = t - dt.timedelta(days=1)
