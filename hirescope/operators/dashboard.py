@@ -83,18 +83,25 @@ def education_share(postings: DataFrame, p: str = P, k: int = 6) -> DataFrame:
     return X.education_levels(facts, k).select("rank", "name", "openings", "pct")
 
 
-def _city_measures(postings: DataFrame, p: str) -> DataFrame:
-    return X.city_measures(_facts(postings, p, "city"), _one_profession(postings, p))
+def _city_measures(postings: DataFrame, p: str, cities=X.MAJOR_CITIES, band_cities=X.BAND_CITIES,
+                   bands=X.SALARY_BANDS) -> DataFrame:
+    return X.city_measures(_facts(postings, p, "city"), _one_profession(postings, p), cities, band_cities, bands)
 
 
-def salary_bands_by_city(postings: DataFrame, p: str = P) -> DataFrame:
-    """(city, band_no, band, openings) on the full grid of band cities and bands."""
-    return X.band_rows(_city_measures(postings, p)).select("city", "band_no", "band", "openings")
+def salary_bands_by_city(postings: DataFrame, p: str = P, cities=X.BAND_CITIES, bands=X.SALARY_BANDS) -> DataFrame:
+    """(city, band_no, band, openings) on the full grid of ``cities`` x ``bands``.
+
+    ``bands`` holds (band_no, label, lower bound included, upper bound
+    excluded) of the monthly midpoint in yuan; bands may overlap.
+    """
+    measures = _city_measures(postings, p, band_cities=cities, bands=bands)
+    return X.band_rows(measures, cities, bands).select("city", "band_no", "band", "openings")
 
 
-def avg_salary_by_city(postings: DataFrame, p: str = P) -> DataFrame:
-    """(city_no, city, avg_salary, label) for major cities with salary rows."""
-    return X.avg_rows(_city_measures(postings, p)).select("city_no", "city", "avg_salary", "label")
+def avg_salary_by_city(postings: DataFrame, p: str = P, cities=X.MAJOR_CITIES) -> DataFrame:
+    """(city_no, city, avg_salary, label) for ``cities`` with salary rows, numbered in list order."""
+    measures = _city_measures(postings, p, cities=cities)
+    return X.avg_rows(measures, cities).select("city_no", "city", "avg_salary", "label")
 
 
 def city_share(postings: DataFrame, p: str = P, cities=X.MAJOR_CITIES) -> DataFrame:
