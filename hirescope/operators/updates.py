@@ -40,17 +40,50 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return winners.select("posting_id", "w.*")
 
 
+def _version_order(prefix: str = "") -> F.Column:
+    """Order of versions: stamp, then re-fetch over original row, then update_id."""
+    update_id = F.col(prefix + "update_id")
+    return F.struct(F.col(prefix + "updated_at"), F.when(update_id.isNull(), 0).otherwise(1),
+                    F.coalesce(update_id, F.lit(-(2 ** 63))))
+
+
+def merge_latest(stored: DataFrame, updates: DataFrame, clean: bool = False,
+                 max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Stored versions with each posting's latest re-fetch applied where it wins.
+
+    ``stored`` has one row per posting_id with the columns of
+    :data:`VERSION_COLUMNS` (and the derived columns when ``clean``). Each
+    posting's latest re-fetch is computed from ``updates`` alone; when a row
+    count proves that set small it is broadcast, so the stored table is read
+    once without a shuffle, row by row keeping its version or taking the
+    re-fetch. Re-fetches of unknown postings are inserted. With ``clean``
+    only the re-fetches are parsed; stored rows keep their derived values.
+    Applying the same updates twice gives the same table.
+    """
+    incoming = latest_versions(_update_versions(updates))
+    if clean:
+        incoming = clean_versions(incoming)
+    incoming = bounded_broadcast(incoming.select(*stored.columns), max_broadcast_rows)
+    offered = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in stored.columns])
+    joined = stored.join(offered, F.col("posting_id") == F.col("_in_posting_id"), "left")
+    wins = F.col("_in_posting_id").isNotNull() & (_version_order("_in_") > _version_order())
+    merged = joined.select(*[F.when(wins, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c)
+                             for c in stored.columns])
+    known = stored.select("posting_id").join(incoming.select("posting_id"), "posting_id", "left_semi")
+    inserted = incoming.join(known, "posting_id", "left_anti")
+    return merged.unionByName(inserted)
+
+
 def upsert_posting_updates(postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Raw postings with re-fetches applied: newest version per posting, new postings inserted."""
-    return latest_versions(_original_versions(postings_raw).unionByName(_update_versions(updates)))
+    return merge_latest(_original_versions(postings_raw).drop("_origin"), updates)
 
 
 def postings_as_of(postings_raw: DataFrame, updates: DataFrame, t) -> DataFrame:
     """The raw postings as they stood at instant ``t``: only versions stamped at or before it."""
     at = F.lit(t).cast("timestamp")
-    original = _original_versions(postings_raw.where(F.col("crawled_at") <= at))
-    refetched = _update_versions(updates.where(F.col("fetched_at") <= at))
-    return latest_versions(original.unionByName(refetched))
+    original = _original_versions(postings_raw.where(F.col("crawled_at") <= at)).drop("_origin")
+    return merge_latest(original, updates.where(F.col("fetched_at") <= at))
 
 
 def clean_versions(versions: DataFrame) -> DataFrame:
@@ -114,6 +147,20 @@ def update_field_changes(postings_raw: DataFrame, updates: DataFrame) -> DataFra
         "c.differs").select("update_id", "posting_id", "c.field", "c.old_value", "c.new_value")
 
 
+def stored_versions(postings_raw: DataFrame) -> DataFrame:
+    """The cleaned postings as stored versions: stamped crawled_at, no update_id."""
+    return clean_versions(_original_versions(postings_raw).drop("_origin"))
+
+
+def apply_refetches(stored: DataFrame, updates: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Upsert re-fetches into stored cleaned versions; only re-fetches are re-cleaned.
+
+    ``stored`` has the columns of :func:`stored_versions`; see
+    :func:`merge_latest` for the rules. A replayed batch is harmless.
+    """
+    return merge_latest(stored, updates, clean=True, max_broadcast_rows=max_broadcast_rows)
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the stored tables.
 
@@ -173,40 +220,6 @@ FROM (SELECT update_id, posting_id, unnest(cells) AS c FROM pairs)
 WHERE c.o IS DISTINCT FROM c.n
 """
 
-
-def stored_versions(postings_raw: DataFrame) -> DataFrame:
-    """The cleaned postings as stored versions: stamped crawled_at, no update_id."""
-    return clean_versions(_original_versions(postings_raw).drop("_origin"))
-
-
-def apply_refetches(stored: DataFrame, updates: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Upsert re-fetches into stored cleaned versions; only winning re-fetches are re-cleaned.
-
-    ``stored`` has the columns of :func:`stored_versions`. Per posting the
-    latest re-fetch of ``updates`` competes with the stored version (later
-    stamp wins; on equal stamps a re-fetch beats an original row and a larger
-    update_id a smaller one); a re-fetch for an unknown posting is inserted.
-    Applying the same updates twice gives the same table, so a replayed batch
-    is harmless. The latest re-fetches, one row per posting of the batch, are
-    broadcast once counted below ``max_broadcast_rows``; the stored table is
-    then read without a shuffle.
-    """
-    incoming = latest_versions(_update_versions(updates)).withColumn("_in_order", F.struct(
-        "updated_at", F.lit(1), F.coalesce("update_id", F.lit(-(2 ** 63)))))
-    incoming = bounded_broadcast(incoming, max_broadcast_rows)
-    current_order = F.struct("updated_at", F.when(F.col("update_id").isNull(), 0).otherwise(1),
-                             F.coalesce("update_id", F.lit(-(2 ** 63))))
-    keyed = stored.withColumn("_order", current_order)
-    offer = incoming.select("posting_id", "_in_order")
-    joined = keyed.join(offer, "posting_id", "left")
-    beaten = F.col("_in_order").isNotNull() & (F.col("_in_order") > F.col("_order"))
-    kept = joined.where(~beaten).select(*stored.columns)
-    won_keys = joined.where(beaten).select("posting_id")
-    known = stored.select("posting_id").join(incoming.select("posting_id"), "posting_id", "left_semi")
-    new_keys = incoming.select("posting_id").join(known, "posting_id", "left_anti")
-    winners = incoming.join(won_keys.unionByName(new_keys), "posting_id", "left_semi").select(*VERSION_COLUMNS)
-    return kept.unionByName(clean_versions(winners).select(*stored.columns))
-
 INCREMENTAL_CLEAN_SQL = cleaned_sql(
     f"(SELECT *, updated_at AS crawled_at FROM ({UPSERT_POSTING_UPDATES_SQL}))",
     "posting_id, " + _RAW + ", updated_at, update_id")
