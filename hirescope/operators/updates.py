@@ -98,16 +98,18 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return chosen.select("posting_id", "w.*")
 
 
-def merge_cleaned(postings: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_cleaned(postings: DataFrame, updates: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Cleaned postings whose derived columns are replaced by their latest re-fetch's.
 
     Raw columns and crawled_at stay; NULL derived values replace too; re-fetches
-    of postings not in ``postings`` insert nothing.
+    of postings not in ``postings`` insert nothing. The latest re-fetches are
+    cleaned on their own and broadcast once counted small, so the postings
+    are read without a shuffle.
     """
     fresh = with_derived_columns(latest_updates(updates))
     fresh = fresh.select("posting_id", F.lit(True).alias("_hit"),
                          *[F.col(c).alias(f"_new_{c}") for c in S.DERIVED_COLUMNS])
-    joined = postings.join(fresh, "posting_id", "left")
+    joined = postings.join(bounded_broadcast(fresh, max_broadcast_rows), "posting_id", "left")
     replaced = {c: F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)) for c in S.DERIVED_COLUMNS}
     return joined.withColumns(replaced).select(*postings.columns)
 
@@ -128,17 +130,20 @@ def pending_postings(postings: DataFrame) -> DataFrame:
 AUDITED_FIELDS = ("headcount", "annual_min", "annual_max", "industry", "city", "title")
 
 
-def update_field_changes(postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
+def update_field_changes(postings_raw: DataFrame, updates: DataFrame,
+                         max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """(update_id, posting_id, field, old_value, new_value) for each cleaned field a re-fetch changes.
 
     Only re-fetches of stored postings; NULL differs from a value, NULL equals NULL.
+    The cleaned re-fetches are broadcast once counted small, so the stored
+    postings are read without a shuffle.
     """
     distinct_updates = updates.dropDuplicates(["update_id"])
     new = with_derived_columns(distinct_updates).select(
         "update_id", "posting_id", *[F.col(f).alias(f"_new_{f}") for f in AUDITED_FIELDS])
     old = with_derived_columns(postings_raw).select(
         "posting_id", *[F.col(f).alias(f"_old_{f}") for f in AUDITED_FIELDS])
-    joined = new.join(old, "posting_id")
+    joined = bounded_broadcast(new, max_broadcast_rows).join(old, "posting_id")
     cells = [F.struct(F.lit(f).alias("field"), F.col(f"_old_{f}").cast("string").alias("old_value"),
                       F.col(f"_new_{f}").cast("string").alias("new_value"),
                       (~F.col(f"_old_{f}").eqNullSafe(F.col(f"_new_{f}"))).alias("differs"))
