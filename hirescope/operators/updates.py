@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, materialize
 from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql, with_derived_columns
 
 VERSION_COLUMNS = ["posting_id", *S.RAW_TEXT_COLUMNS, "updated_at", "update_id"]
@@ -63,7 +63,9 @@ def merge_latest(stored: DataFrame, updates: DataFrame, clean: bool = False,
     incoming = latest_versions(_update_versions(updates))
     if clean:
         incoming = clean_versions(incoming)
-    incoming = bounded_broadcast(incoming.select(*stored.columns), max_broadcast_rows)
+    # Counted, joined and anti-joined below: computed once and stored.
+    incoming = materialize(incoming.select(*stored.columns), "latest_refetches")
+    incoming = bounded_broadcast(incoming, max_broadcast_rows)
     offered = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in stored.columns])
     joined = stored.join(offered, F.col("posting_id") == F.col("_in_posting_id"), "left")
     wins = F.col("_in_posting_id").isNotNull() & (_version_order("_in_") > _version_order())
