@@ -102,3 +102,14 @@ def test_unlimited_top_lists_sum_to_total(spark, sf_small):
     total = D.total_openings(postings).first().openings
     for op in (D.top_titles, D.top_cities, D.top_industries, D.top_experience):
         assert op(postings, k=10 ** 6).groupBy().sum("openings").first()[0] == total
+
+
+def test_top_k_per_profession_is_cut_before_the_shuffle(spark, sf_small):
+    from hirescope.operators import measures as M
+    from hirescope.operators import metrics as X
+    from hirescope.sources.tables import read_table
+    summary = M.postings_summary(cleaned_postings(spark, sf_small))
+    professions = D.distinct_professions(read_table(spark, sf_small, "professions"))
+    facts = M.profession_facts(summary, D.profession_pairs(summary, professions))
+    plan = plan_of(X.ranked(facts, "title", 5))
+    assert plan.count("WindowGroupLimit") == 2
