@@ -24,6 +24,7 @@ AS_OF_DEFAULT = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 # ---------------------------------------------------------------- vocabulary
 
 def run_distinct_industry_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw industry text with its row count."""
     return V.distinct_industry_texts(raw_postings(spark, data_dir))
 
 
@@ -37,18 +38,22 @@ def run_industry_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_search_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary terms found by each typed search keyword."""
     return V.search_vocabulary(stored_vocabulary(spark, data_dir), read_table(spark, data_dir, "keyword_searches"))
 
 
 def run_keyword_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword: searches, distinct searchers and vocabulary terms found."""
     return V.keyword_search_hits(read_table(spark, data_dir, "keyword_searches"), stored_vocabulary(spark, data_dir))
 
 
 def run_industry_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two industry terms are listed together."""
     return V.industry_cooccurrence(cleaned_postings(spark, data_dir))
 
 
 def run_industry_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected families of industry terms."""
     postings = cleaned_postings(spark, data_dir)
     return V.connected_terms(stored_vocabulary(spark, data_dir), V.industry_cooccurrence(postings))
 
@@ -56,10 +61,12 @@ def run_industry_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- accounts
 
 def run_append_new_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles with accepted sign-ups added."""
     return PR.append_new_profiles(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "signups"))
 
 
 def run_update_professions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles with each account's latest valid login applied."""
     updated = PR.update_professions(read_table(spark, data_dir, "accounts"),
                                     read_table(spark, data_dir, "profession_changes"))
     return updated.select("account", "created_at", "profession")
@@ -73,10 +80,12 @@ def run_maintain_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_popular_professions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Professions ranked by how many accounts chose them."""
     return PR.popular_professions(read_table(spark, data_dir, "accounts"))
 
 
 def run_resolve_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profession each login token's dashboard shows."""
     return PR.resolve_tokens(read_table(spark, data_dir, "accounts"))
 
 
@@ -93,54 +102,66 @@ def run_upsert_posting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_postings_as_of(spark: SparkSession, data_dir: str, t: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """The raw postings as they stood at instant ``t``."""
     return U.postings_as_of(raw_postings(spark, data_dir), _updates(spark, data_dir), t)
 
 
 def run_merge_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned postings with derived columns from their latest re-fetch."""
     return U.merge_cleaned(cleaned_postings(spark, data_dir), _updates(spark, data_dir))
 
 
 def run_update_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cleaned fields each re-fetch would change."""
     return U.update_field_changes(raw_postings(spark, data_dir), _updates(spark, data_dir))
 
 
 # ---------------------------------------------------------------- time
 
 def run_daily_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and openings per UTC crawl day and city."""
     return TR.daily_new_postings(cleaned_postings(spark, data_dir))
 
 
 def run_weekly_profession_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and openings per requested profession and crawl week."""
     return TR.weekly_profession_openings(cleaned_postings(spark, data_dir), read_table(spark, data_dir, "professions"))
 
 
 def run_weekly_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average monthly salary per requested profession and crawl week."""
     return TR.weekly_salary_trend(cleaned_postings(spark, data_dir), read_table(spark, data_dir, "professions"))
 
 
 def run_keyword_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and searchers per keyword and week."""
     return TR.keyword_weekly_trend(read_table(spark, data_dir, "keyword_searches"))
 
 
 # ---------------------------------------------------------------- distributions
 
 def run_salary_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the monthly salary midpoint per city."""
     return X.salary_quantiles_by_city(cleaned_postings(spark, data_dir))
 
 
 def run_distinct_titles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct bare titles per first industry."""
     return X.distinct_titles_by_industry(cleaned_postings(spark, data_dir))
 
 
 def run_heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty bare titles with the most openings."""
     return X.heavy_hitter_titles(cleaned_postings(spark, data_dir))
 
 
 def run_salary_histogram_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed salaries per city in thousand-yuan buckets."""
     return X.salary_histogram_by_city(cleaned_postings(spark, data_dir))
 
 
 def run_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings posted more than once under different keys."""
     return X.duplicate_listings(raw_postings(spark, data_dir))
 
 
@@ -152,10 +173,12 @@ def run_salary_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw titles grouped into clusters of spelling variants."""
     return TI.title_clusters(raw_postings(spark, data_dir))
 
 
 def run_industry_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openings, postings and average salary per family of industry terms."""
     postings = cleaned_postings(spark, data_dir)
     families = V.connected_terms(stored_vocabulary(spark, data_dir), V.industry_cooccurrence(postings))
     return V.industry_family_report(postings, families)

@@ -18,24 +18,29 @@ def run_read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_parse_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openings and parse status per posting."""
     return C.parse_headcount(raw_postings(spark, data_dir)).select(
         "posting_id", "headcount", "headcount_status")
 
 
 def run_parse_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly and monthly salary bounds and parse status per posting."""
     return C.parse_salary(raw_postings(spark, data_dir)).select(
         "posting_id", "annual_min", "annual_max", "salary_min", "salary_max", "salary_status")
 
 
 def run_primary_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First industry per posting."""
     return C.primary_industry(raw_postings(spark, data_dir)).select("posting_id", "industry")
 
 
 def run_extract_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City per posting."""
     return C.extract_city(raw_postings(spark, data_dir)).select("posting_id", "city")
 
 
 def run_normalize_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bare title per posting."""
     return C.normalize_title(raw_postings(spark, data_dir)).select("posting_id", "title")
 
 
@@ -62,6 +67,7 @@ def run_validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cleaning_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and openings per headcount and salary parse status."""
     return C.cleaning_quality_report(cleaned_postings(spark, data_dir))
 
 

@@ -55,6 +55,7 @@ def run_profession_report_all_terms(spark: SparkSession, data_dir: str) -> DataF
 
 
 def run_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report reshaped into chart-ready JSON series."""
     return D.report_series(run_profession_report(spark, data_dir))
 
 
@@ -66,37 +67,46 @@ def run_profile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_geocode_cities(spark: SparkSession, data_dir: str, p: str = P) -> DataFrame:
+    """Average salary by major city for ``p`` with map coordinates."""
     avg = D.avg_salary_by_city(cleaned_postings(spark, data_dir), p)
     return D.geocode_cities(avg, read_table(spark, data_dir, "city_coordinates"))
 
 
 def run_profession_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested profession paired with every posting it matches."""
     return D.profession_matches(raw_postings(spark, data_dir), read_table(spark, data_dir, "professions"))
 
 
 def run_city_profession_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and openings for every requested profession in every city."""
     return D.city_profession_openings(cleaned_postings(spark, data_dir), read_table(spark, data_dir, "professions"))
 
 
 def run_profession_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openings and salary figures for every requested profession."""
     return D.profession_salary_summary(cleaned_postings(spark, data_dir), read_table(spark, data_dir, "professions"))
 
 
 def run_city_salary_ranking(spark: SparkSession, data_dir: str, p: str = P) -> DataFrame:
+    """Every city ranked by profession ``p``'s average monthly salary."""
     return city_salary_ranking(cleaned_postings(spark, data_dir), p)
 
 
 def run_city_share_all_cities(spark: SparkSession, data_dir: str, p: str = P) -> DataFrame:
+    """Profession ``p``'s share of every city's openings."""
     return city_share_all_cities(cleaned_postings(spark, data_dir), p)
 
 
 def run_top_titles_per_city(spark: SparkSession, data_dir: str, p: str = P, k: int = 5) -> DataFrame:
+    """Each city's ``k`` bare titles with the most openings for profession ``p``."""
     return top_titles_per_city(cleaned_postings(spark, data_dir), p, k)
 
 
 def run_salary_by_experience(spark: SparkSession, data_dir: str, p: str = P) -> DataFrame:
+    """Average monthly salary of profession ``p`` per experience label."""
     return salary_by_experience(cleaned_postings(spark, data_dir), p)
 
 
 def run_openings_cube(spark: SparkSession, data_dir: str, p: str = P) -> DataFrame:
+    """Openings of profession ``p`` by city and experience with all subtotals."""
     return openings_cube(cleaned_postings(spark, data_dir), p)
