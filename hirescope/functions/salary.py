@@ -16,8 +16,8 @@ TEN_THOUSAND_UNIT = "万"
 
 
 def idiv_sql(a: str, b: str) -> str:
-    """floor(a / b), exactly, as BIGINT."""
-    return f"CAST(floor(CAST({a} AS DECIMAL(38,0)) / CAST({b} AS DECIMAL(38,0))) AS BIGINT)"
+    """floor(a / b) for a >= 0 and b > 0 as BIGINT, exact at any size: ``/`` would round to six places first."""
+    return f"(CAST({a} AS DECIMAL(38,0)) div CAST({b} AS DECIMAL(38,0)))"
 
 
 def div_half_up_sql(a: str, b: str) -> str:

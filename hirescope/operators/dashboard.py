@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.salary import avg_midpoint, percent_half_up
 from ..functions.text import fold
-from ..session import bounded_broadcast, materialize
+from ..session import materialize
 from . import measures as M
 from . import metrics as X
 from .cleaning import CLEANED_POSTINGS_SQL
@@ -234,7 +234,7 @@ def profession_salary_summary(postings: DataFrame, professions: DataFrame) -> Da
 
 def geocode_cities(avg_by_city: DataFrame, coordinates: DataFrame) -> DataFrame:
     """(city, avg_salary, label, lon, lat): cities with map coordinates; others dropped."""
-    coords = bounded_broadcast(coordinates.select("city", "lon", "lat"), 100_000)
+    coords = coordinates.select("city", "lon", "lat")
     return avg_by_city.join(coords, "city").select("city", "avg_salary", "label", "lon", "lat")
 
 

@@ -19,20 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import contains_ci
-from ..session import bounded_broadcast
-
-# Pattern sets up to this many rows are broadcast to every task.
-PATTERN_BROADCAST_ROWS = 200_000
 
 
 def filter_profession(postings: DataFrame, p: str, pattern: bool = False) -> DataFrame:
     """Postings whose raw industry text contains ``p``, case ignored.
 
-    With ``pattern=True``, ``p`` is a SQL LIKE pattern (``%`` and ``_`` are
-    wildcards) matched against the whole text, case ignored.
+    With ``pattern=True``, ``%`` and ``_`` in ``p`` are wildcards, and the text
+    matches when any part of it does.
     """
     if pattern:
-        return postings.filter(F.col("industry_raw").ilike(F.lit(p)))
+        return postings.filter(F.col("industry_raw").ilike(f"%{p}%"))
     return postings.filter(contains_ci("industry_raw", F.lit(p)))
 
 
@@ -63,7 +59,7 @@ def match_texts(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_co
     starts = F.explode(F.sequence(F.lit(1), F.col("_n") - F.col("_m") + 1)).alias("_pos")
     pieces = spans.select("_text", "_hay", "_m", starts).select(
         "_text", F.expr("substring(_hay, _pos, _m)").alias("_needle"))
-    pairs = pieces.join(bounded_broadcast(pats.select("_needle", "_pattern"), PATTERN_BROADCAST_ROWS), "_needle")
+    pairs = pieces.join(pats.select("_needle", "_pattern"), "_needle")
     return pairs.select(
         F.col("_pattern").alias(pattern_col), F.col("_text").alias(text_col)
     ).distinct()

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..session import bounded_broadcast, materialize
 from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql, with_derived_columns
 
 VERSION_COLUMNS = ["posting_id", *S.RAW_TEXT_COLUMNS, "updated_at", "update_id"]
@@ -47,33 +46,25 @@ def _version_order(prefix: str = "") -> F.Column:
                     F.coalesce(update_id, F.lit(-(2 ** 63))))
 
 
-def merge_latest(stored: DataFrame, updates: DataFrame, clean: bool = False,
-                 max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def merge_latest(stored: DataFrame, updates: DataFrame, clean: bool = False) -> DataFrame:
     """Stored versions with each posting's latest re-fetch applied where it wins.
 
     ``stored`` has one row per posting_id with the columns of
     :data:`VERSION_COLUMNS` (and the derived columns when ``clean``). Each
-    posting's latest re-fetch is computed from ``updates`` alone; when a row
-    count proves that set small it is broadcast, so the stored table is read
-    once without a shuffle, row by row keeping its version or taking the
-    re-fetch. Re-fetches of unknown postings are inserted. With ``clean``
-    only the re-fetches are parsed; stored rows keep their derived values.
-    Applying the same updates twice gives the same table.
+    posting's latest re-fetch is computed from ``updates`` alone and meets the
+    stored row in one full outer join: every row keeps its version or takes
+    the re-fetch, and re-fetches of unknown postings are inserted. With
+    ``clean`` only the re-fetches are parsed; stored rows keep their derived
+    values. Applying the same updates twice gives the same table.
     """
     incoming = latest_versions(_update_versions(updates))
     if clean:
         incoming = clean_versions(incoming)
-    # Counted, joined and anti-joined below: computed once and stored.
-    incoming = materialize(incoming.select(*stored.columns), "latest_refetches")
-    incoming = bounded_broadcast(incoming, max_broadcast_rows)
     offered = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in stored.columns])
-    joined = stored.join(offered, F.col("posting_id") == F.col("_in_posting_id"), "left")
-    wins = F.col("_in_posting_id").isNotNull() & (_version_order("_in_") > _version_order())
-    merged = joined.select(*[F.when(wins, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c)
-                             for c in stored.columns])
-    known = stored.select("posting_id").join(incoming.select("posting_id"), "posting_id", "left_semi")
-    inserted = incoming.join(known, "posting_id", "left_anti")
-    return merged.unionByName(inserted)
+    joined = stored.join(offered, F.col("posting_id") == F.col("_in_posting_id"), "full")
+    wins = F.col("posting_id").isNull() | (
+        F.col("_in_posting_id").isNotNull() & (_version_order("_in_") > _version_order()))
+    return joined.select(*[F.when(wins, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) for c in stored.columns])
 
 
 def upsert_posting_updates(postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -100,18 +91,17 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return chosen.select("posting_id", "w.*")
 
 
-def merge_cleaned(postings: DataFrame, updates: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def merge_cleaned(postings: DataFrame, updates: DataFrame) -> DataFrame:
     """Cleaned postings whose derived columns are replaced by their latest re-fetch's.
 
     Raw columns and crawled_at stay; NULL derived values replace too; re-fetches
-    of postings not in ``postings`` insert nothing. The latest re-fetches are
-    cleaned on their own and broadcast once counted small, so the postings
-    are read without a shuffle.
+    of postings not in ``postings`` insert nothing. Only the latest re-fetches
+    are cleaned.
     """
     fresh = with_derived_columns(latest_updates(updates))
     fresh = fresh.select("posting_id", F.lit(True).alias("_hit"),
                          *[F.col(c).alias(f"_new_{c}") for c in S.DERIVED_COLUMNS])
-    joined = postings.join(bounded_broadcast(fresh, max_broadcast_rows), "posting_id", "left")
+    joined = postings.join(fresh, "posting_id", "left")
     replaced = {c: F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)) for c in S.DERIVED_COLUMNS}
     return joined.withColumns(replaced).select(*postings.columns)
 
@@ -132,20 +122,17 @@ def pending_postings(postings: DataFrame) -> DataFrame:
 AUDITED_FIELDS = ("headcount", "annual_min", "annual_max", "industry", "city", "title")
 
 
-def update_field_changes(postings_raw: DataFrame, updates: DataFrame,
-                         max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def update_field_changes(postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
     """(update_id, posting_id, field, old_value, new_value) for each cleaned field a re-fetch changes.
 
     Only re-fetches of stored postings; NULL differs from a value, NULL equals NULL.
-    The cleaned re-fetches are broadcast once counted small, so the stored
-    postings are read without a shuffle.
     """
     distinct_updates = updates.dropDuplicates(["update_id"])
     new = with_derived_columns(distinct_updates).select(
         "update_id", "posting_id", *[F.col(f).alias(f"_new_{f}") for f in AUDITED_FIELDS])
     old = with_derived_columns(postings_raw).select(
         "posting_id", *[F.col(f).alias(f"_old_{f}") for f in AUDITED_FIELDS])
-    joined = bounded_broadcast(new, max_broadcast_rows).join(old, "posting_id")
+    joined = new.join(old, "posting_id")
     cells = [F.struct(F.lit(f).alias("field"), F.col(f"_old_{f}").cast("string").alias("old_value"),
                       F.col(f"_new_{f}").cast("string").alias("new_value"),
                       (~F.col(f"_old_{f}").eqNullSafe(F.col(f"_new_{f}"))).alias("differs"))
@@ -159,13 +146,13 @@ def stored_versions(postings_raw: DataFrame) -> DataFrame:
     return clean_versions(_original_versions(postings_raw).drop("_origin"))
 
 
-def apply_refetches(stored: DataFrame, updates: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def apply_refetches(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert re-fetches into stored cleaned versions; only re-fetches are re-cleaned.
 
     ``stored`` has the columns of :func:`stored_versions`; see
     :func:`merge_latest` for the rules. A replayed batch is harmless.
     """
-    return merge_latest(stored, updates, clean=True, max_broadcast_rows=max_broadcast_rows)
+    return merge_latest(stored, updates, clean=True)
 
 
 # ------------------------------------------------------------------ reference SQL

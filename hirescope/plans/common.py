@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import clean_postings
-from ..session import spread
 from ..sources.tables import read_table
 
 
 def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw postings, spread over all cores when the stored file has few splits."""
-    return spread(read_table(spark, data_dir, "job_postings"))
+    """The raw postings."""
+    return read_table(spark, data_dir, "job_postings")
 
 
 def cleaned_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,9 @@ jobs never fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings that suit these jobs at any size: adaptive execution re-plans joins
 # and partition counts from runtime statistics, and splits skewed partitions.
@@ -39,17 +37,17 @@ def build_session(app_name: str = "hirescope", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, one is set: in local mode a new temporary
-    folder (all tasks run on this machine), on a cluster a folder under the
-    session's warehouse directory, which the cluster shares.
+    When the session names none, a folder under the session's warehouse
+    directory is set. A warehouse on local disk serves only sessions whose
+    tasks all run on this machine, so on a cluster it is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if sc.master.startswith("local"):
-            folder = tempfile.mkdtemp(prefix="hirescope-checkpoints-")
-        else:
-            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hirescope_checkpoints"
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if folder.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to storage that all executors share: "
+                             f"the warehouse {folder} is on local disk")
         sc.setCheckpointDir(folder)
         root = sc.getCheckpointDir()
     return root.rstrip("/")
@@ -60,19 +58,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hirescope/{name}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer partitions than cores one partition per core.
-
-    A table stored as a single Parquet row group is read by one task, which
-    would then parse every row alone. Large tables have many splits already
-    and are returned unchanged, so no shuffle is added at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
@@ -84,15 +69,3 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     target = fresh_folder(spark, name)
     df.write.parquet(target)
     return spark.read.parquet(target)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged, so the join falls back to
-    a shuffle join that adaptive execution may still turn into a broadcast from
-    measured sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
