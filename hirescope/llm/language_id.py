@@ -99,10 +99,15 @@ def train_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
 
 
 def predict_language(text: str | None, languages: list[str], prototypes: np.ndarray) -> tuple[str, float]:
-    """The language with the largest cosine and that cosine, at least 0; ties go to the first name."""
+    """The language with the largest cosine and that cosine, at least 0; ties go to the first name.
+
+    Without any language to choose from, a text with letters gets an empty name.
+    """
     codes = gram_codes(text)
-    if not len(codes) or not languages:
+    if not codes.any():
         return UNDETERMINED, 0.0
+    if not languages:
+        return "", 0.0
     vector = bundle(*np.unique(codes, return_counts=True))
     cosines = prototypes @ vector / (np.linalg.norm(vector) or 1.0)
     best = int(np.argmax(cosines))

@@ -54,16 +54,15 @@ def drop_common_lines(pages: DataFrame, site: str, text_column: str = "text", ma
     the text, and a new column ``lines_dropped`` counts the lines taken out.
     """
     common = materialize(common_lines(pages, site, text_column, max_ratio, min_pages), "common-lines")
-    joined = pages.withColumn("_page_site", F.expr(site)).join(common, F.expr("_page_site <=> _site"), "left")
-    kept = joined.withColumn("_kept", F.expr(
-        f"CASE WHEN _common IS NULL THEN NULL ELSE filter(split({text_column}, '\n'),"
-        f" l -> NOT array_contains(_common, {_line_key('l')})) END"))
-    changed = {
-        "lines_dropped": F.expr(f"CASE WHEN _kept IS NULL THEN 0L"
-                                f" ELSE cast(size(split({text_column}, '\n')) - size(_kept) AS long) END"),
-        text_column: F.expr(f"CASE WHEN _kept IS NULL THEN {text_column} ELSE array_join(_kept, '\n') END"),
-    }
-    return kept.withColumns(changed).drop("_page_site", "_site", "_common", "_kept")
+    # The page travels as one value, so none of its columns can clash with those of the join.
+    rows = pages.select(F.struct("*").alias("page"), F.expr(site).alias("page_site"), F.col(text_column).alias("text"))
+    kept = rows.join(common, F.expr("page_site <=> _site"), "left").withColumn("kept", F.expr(
+        f"filter(split(text, '\n'), l -> NOT array_contains(_common, {_line_key('l')}))"))
+    changed = F.expr("_common IS NOT NULL AND text IS NOT NULL")
+    text = F.when(changed, F.array_join("kept", "\n")).otherwise(F.col("text")).alias(text_column)
+    dropped = F.when(changed, F.size(F.split("text", "\n")) - F.size("kept")).otherwise(0).cast("long")
+    return kept.select(*(text if c == text_column else F.col("page").getField(c).alias(c)
+                         for c in pages.columns if c != "lines_dropped"), dropped.alias("lines_dropped"))
 
 
 def page_lines(html: str) -> str:

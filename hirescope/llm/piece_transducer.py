@@ -170,10 +170,14 @@ def piece_model(model_path: str | None = None) -> str:
     return model_path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 
 
-def encode_document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives the text back."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_pieces(docs, piece_model(model_path))
-    return decode_pieces(encoded, piece_model(model_path)).select(
+def encode_with_check(docs: DataFrame, model_path: str) -> DataFrame:
+    """(doc_id, n_pieces, pieces, round_trip): piece ids, and whether decoding them gives the text back."""
+    encoded = encode_pieces(docs.select("doc_id", "text"), model_path)
+    return decode_pieces(encoded, model_path).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def encode_document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document under the 32k vocabulary, each checked by decoding."""
+    return encode_with_check(spark.read.parquet(f"{data_dir}/documents.parquet"), piece_model(model_path))

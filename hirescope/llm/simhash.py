@@ -47,7 +47,6 @@ BLOCK_BITS = (11, 11, 11, 11, 10, 10)
 GLOBAL_PIVOTS = 16
 # Fingerprints of one key that meet in one comparison: chunks of about this many.
 CHUNK = 1024
-ONE = np.uint64(1)
 
 
 def simhash(text: str | None, shingle: int) -> int:
