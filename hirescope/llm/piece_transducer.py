@@ -26,8 +26,10 @@ import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +50,12 @@ class PieceTransducer:
         size = library.vocab_size()
         self.pieces = [library.id_to_piece(i) for i in range(size)]
         self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
-        self.bytes = {i: byte for byte, i in self.byte_ids.items()}
-        self.silent = {i for i in range(size) if library.is_control(i)}
         self.ids = {self.pieces[i]: i for i in range(size)
-                    if i not in self.bytes and i not in self.silent and not library.is_unknown(i)}
+                    if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
+        # What each id writes when read back; control ids write nothing.
+        self.written = [b"" if library.is_control(i) else piece.encode() for i, piece in enumerate(self.pieces)]
+        for byte, i in self.byte_ids.items():
+            self.written[i] = bytes([byte])
         self.costs = {piece: -library.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids), default=1)
         joined = {pair[1] for piece in self.ids for pair in re.findall(f"(?=([{LETTERS}][^{LETTERS}]))", piece)}
@@ -64,7 +68,7 @@ class PieceTransducer:
 
     def _checked(self, text: str) -> list[str]:
         self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
         self.remembered = 0
         return [self.pieces[i] for i in self.encode(text)]
 
@@ -87,7 +91,7 @@ class PieceTransducer:
             known = self.apart[left, right] = self._merge([*left, *right]) == [x for x in (left, right) if x]
         return known
 
-    def shortest_path(self, word: str) -> tuple[int, ...]:
+    def shortest_path(self, word: str) -> list[int]:
         """Ids on the path of finite weight through the word's lattice.
 
         Every prefix of a word has exactly one such path, so one back pointer
@@ -106,34 +110,24 @@ class PieceTransducer:
             path.append((self.ids[piece],) if piece in self.ids else
                         tuple(self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")))
             end -= len(piece)
-        return tuple(i for ids in reversed(path) for i in ids)
+        return [i for ids in reversed(path) for i in ids]
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a text; null and empty texts have none."""
-        if not text:
-            return []
-        out: list[int] = []
-        for word in self.part.findall(SPACE + text.replace(" ", SPACE)):
-            ids = self.words.get(word)
-            if ids is None:
-                if self.remembered > REMEMBERED_CHARACTERS:
-                    self.words.clear()
-                    self.apart.clear()
-                    self.remembered = 0
-                self.remembered += len(word)
-                ids = self.words[word] = self.shortest_path(word)
-            out += ids
-        return out
+        found = self.part.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        new = list(filterfalse(self.words.__contains__, set(found)))
+        if self.remembered > REMEMBERED_CHARACTERS:
+            self.words.clear()
+            self.apart.clear()
+            self.remembered, new = 0, list(set(found))
+        for word in new:
+            self.words[word] = np.array(self.shortest_path(word), np.int32).tobytes()
+            self.remembered += len(word)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, found)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids: the same transducers read from output to input."""
-        parts = bytearray()
-        for i in ids:
-            if i in self.bytes:
-                parts.append(self.bytes[i])
-            elif i not in self.silent:
-                parts += self.pieces[i].encode()
-        return parts.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -149,7 +143,9 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", o
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = load_transducer(model.value)
         for texts in batches:
-            yield pa.array([transducer.encode(text.as_py()) for text in texts], pa.list_(pa.int32()))
+            ids = [transducer.encode(text.as_py()) for text in texts]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
     return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(text_column))
 

@@ -95,13 +95,19 @@ def find_secrets(docs: DataFrame, text_column: str = "text", output: str = "secr
     return docs.withColumn(output, F.arrow_udf(_scan, "array<struct<kind:string,start:int,end:int>>")(text_column))
 
 
-def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and digests of the secrets in every document; ``spans`` lists all of them as kind:start:end."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    found = find_secrets(docs).drop("text")
+def scan_digest(found: DataFrame) -> DataFrame:
+    """Per document the number of secrets of each fixed kind, the SHA-256 of their list, and the list of all spans.
+
+    A list holds kind:start:end entries, joined by commas.
+    """
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return found.selectExpr(
         "doc_id",
         *(f"cast(size(filter(secrets, s -> s.kind = '{kind}')) as long) AS n_{kind}" for kind in KINDS[:3]),
         f"sha2({listed.format("filter(secrets, s -> s.kind != 'literal')")}, 256) AS base_sha256",
         f"{listed.format('secrets')} AS spans")
+
+
+def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digests and spans of the secrets in every document."""
+    return scan_digest(find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")))
