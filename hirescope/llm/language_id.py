@@ -26,6 +26,8 @@ DIMENSIONS = 1024
 GRAM = 3
 # Letters map to 97 symbols by code point; symbol 0 is any run of other characters.
 SYMBOLS = 98
+# N-grams gathered before they are bundled, which bounds memory.
+HELD_GRAMS = 1 << 20
 SEED = 20_240_229
 UNDETERMINED = "und"
 
@@ -75,12 +77,23 @@ def bundle(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _bundle_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
+    held: dict[str, list[np.ndarray]] = {}
+    size = 0
+
+    def add_up() -> None:
+        for lang, codes in held.items():
+            sums[lang] = sums.get(lang, 0) + bundle(*np.unique(np.concatenate(codes), return_counts=True))
+        held.clear()
+
     for batch in batches:
-        grams: dict[str, list[np.ndarray]] = {}
         for text, lang in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
-            grams.setdefault(lang, []).append(gram_codes(text.as_py()))
-        for lang, codes in grams.items():
-            sums[lang] = sums.get(lang, 0) + bundle(*np.unique(np.concatenate(codes), return_counts=True))
+            codes = gram_codes(text.as_py())
+            held.setdefault(lang, []).append(codes)
+            size += len(codes)
+            if size >= HELD_GRAMS:
+                add_up()
+                size = 0
+    add_up()
     if sums:
         yield pa.RecordBatch.from_pydict({
             "lang": pa.array(list(sums), pa.string()),
