@@ -39,8 +39,8 @@ IN_WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(2
 WEIGHTS = np.random.default_rng(13).integers(0, 2 ** 64, 64, np.uint64)
 WINDOW = 13
 SHINGLE = 3
-# Slots of the bitmap: 16 million fit in 16 MB, however large the benchmark is.
-SLOTS = 1 << 24
+# Slots of the bitmap, which has a fixed size however large the benchmark is.
+SLOT_BITS = 22
 
 
 class Words:
@@ -70,7 +70,7 @@ class Words:
         mixed = self.codes[:count].copy()
         for i in range(1, k):
             mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + self.codes[i:count + i]
-        return (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)
+        return (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOT_BITS)
 
 
 def windows_of(items: DataFrame, window: int) -> DataFrame:
@@ -87,37 +87,49 @@ def windows_of(items: DataFrame, window: int) -> DataFrame:
         .withColumn("k", F.least(F.size("w"), F.lit(SHINGLE)))
 
 
-def stretches(words: Words, bitmaps: dict[tuple[int, int], np.ndarray]) -> list[tuple[int, int]]:
-    """Word spans that may hold a window: runs of marked shingles, long enough for the window's length."""
-    found = []
-    for (length, k), bitmap in bitmaps.items():
-        if len(words) < length:
-            continue
-        marked = np.concatenate([[False], bitmap[words.slots(k)], [False]])
-        edges = np.flatnonzero(marked[1:] != marked[:-1])
-        found += [(int(a), int(b) + k - 1) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a > length - k]
-    return found
+class ShingleMap:
+    """Which shingles stand in windows of which length: one bit per window length in each slot."""
+
+    def __init__(self, lengths: list[int]):
+        self.lengths = lengths
+        self.slots = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(lengths)) - 1))
+
+    def add(self, length: int, slot: int) -> None:
+        self.slots[slot] |= self.slots.dtype.type(1 << self.lengths.index(length))
 
+    def stretches(self, words: Words) -> list[tuple[int, int]]:
+        """Word spans that may hold a window: runs of marked shingles, long enough for the window's length."""
+        found, marks = [], {}
+        for bit, length in enumerate(self.lengths):
+            k = min(length, SHINGLE)
+            if len(words) < length:
+                continue
+            if k not in marks:
+                marks[k] = self.slots[words.slots(k)]
+            marked = np.concatenate([[False], (marks[k] >> bit) & 1 > 0, [False]])
+            edges = np.flatnonzero(marked[1:] != marked[:-1])
+            found += [(int(a), int(b) + k - 1) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a > length - k]
+        return found
 
-def _bitmaps(windows: DataFrame) -> dict[tuple[int, int], np.ndarray]:
-    """For each window length in use, a bitmap of its shingles' slots."""
+
+def map_shingles(windows: DataFrame) -> ShingleMap:
+    """The map of all windows. Only numbers of slots reach the driver, no more than the map has."""
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(w), min(len(w), SHINGLE), int(s)) for w in batch["w"].to_pylist()
-                    for s in Words(" ".join(w)).slots(min(len(w), SHINGLE))]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int32()) for i in range(3)], ["n", "k", "slot"])
+            rows = [(len(w), int(s)) for w in batch["w"].to_pylist() for s in Words(" ".join(w)).slots(min(len(w), SHINGLE))]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int32()) for i in range(2)], ["n", "slot"])
 
-    bitmaps: dict[tuple[int, int], np.ndarray] = {}
-    for n, k, slot in windows.select("w").mapInArrow(slots, "n int, k int, slot int").distinct().toLocalIterator():
-        bitmaps.setdefault((n, k), np.zeros(SLOTS, bool))[slot] = True
-    return bitmaps
+    found = ShingleMap(sorted(r.n for r in windows.select(F.size("w").alias("n")).distinct().collect()))
+    for length, slot in windows.select("w").mapInArrow(slots, "n int, slot int").distinct().toLocalIterator():
+        found.add(length, slot)
+    return found
 
 
 def find_benchmark_words(docs: DataFrame, items: DataFrame, text_column: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` without its text, with n_words, n_hit (words inside any window) and items (ids found, sorted)."""
     windows = materialize(windows_of(items, window), "benchmark-windows")
-    bitmaps = _bitmaps(windows)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
+    shingle_map = map_shingles(windows)
+    shared = docs.sparkSession.sparkContext.broadcast(shingle_map)
     found_type = pa.list_(pa.struct([("at", pa.int32()), ("words", pa.list_(pa.string()))]))
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -126,7 +138,7 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, text_column: str = "
             for text in texts:
                 words = Words(text.as_py())
                 counts.append(len(words))
-                spans.append([{"at": a, "words": words[a:b]} for a, b in stretches(words, shared.value)])
+                spans.append([{"at": a, "words": words[a:b]} for a, b in shared.value.stretches(words)])
             yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(spans, found_type)], ["n_words", "found"])
 
     searched = F.arrow_udf(search, "struct<n_words:bigint,found:array<struct<at:int,words:array<string>>>>")
@@ -144,17 +156,17 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, text_column: str = "
         return (f"transform(sequence(0, size({words}) - k), i -> struct(i AS i,"
                 f" array_join(slice({words}, i + 1, k), ' ') AS shingle))")
 
-    lengths = F.array(*(F.lit(k) for k in sorted({k for _, k in bitmaps}))).cast("array<int>")
+    lengths = F.array(*(F.lit(k) for k in sorted({min(n, SHINGLE) for n in shingle_map.lengths}))).cast("array<int>")
     held = distinct.select("*", F.explode(lengths).alias("k")).where("size(words) >= k") \
-        .select("stretch", "words", "k", F.expr(f"inline({shingles('words')})"))
+        .select("stretch", F.size("words").alias("n_words"), "k", F.expr(f"inline({shingles('words')})"))
     rarity = held.groupBy("k", "shingle").agg(F.count("*").alias("n"))
     texts = windows.select("w", "k").distinct()
     prefixes = texts.select("w", "k", F.expr(f"inline({shingles('w')})")).join(rarity, ["k", "shingle"]) \
         .groupBy("w", "k").agg(F.min_by(F.struct("shingle", "i"), F.struct("n", "shingle", "i")).alias("p")) \
         .select("w", "k", "p.shingle", F.col("p.i").alias("offset"))
     matches = held.join(prefixes, ["k", "shingle"]).withColumn("begin", F.expr("i - offset")) \
-        .where("begin >= 0 AND begin + size(w) <= size(words)").where("slice(words, begin + 1, size(w)) = w") \
-        .select("stretch", "begin", "w").distinct()
+        .where("begin >= 0 AND begin + size(w) <= n_words").select("stretch", "begin", "w") \
+        .join(distinct, "stretch").where("slice(words, begin + 1, size(w)) = w").select("stretch", "begin", "w").distinct()
     named = matches.join(windows.select("w", "item_id"), "w")
     results = materialize(named.groupBy("stretch").agg(
         F.array_sort(F.collect_set(F.struct("begin", F.expr("begin + size(w)").alias("end")))).alias("spans"),
