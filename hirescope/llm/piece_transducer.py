@@ -26,7 +26,7 @@ import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -37,7 +37,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 LETTERS = "A-Za-z\u00c0-\u024f"
 # Characters of distinct words remembered by a worker process; beyond it the memory starts anew.
-REMEMBERED_CHARACTERS = 10_000_000
+REMEMBERED_CHARACTERS = 3_000_000
+REMEMBERED_PAIRS = 200_000
 
 
 class PieceTransducer:
@@ -74,11 +75,17 @@ class PieceTransducer:
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Merge neighbours by rank, the leftmost first among equals, until none fits."""
-        while len(symbols) > 1:
-            cost, at = min((self.costs.get(symbols[i] + symbols[i + 1], float("inf")), i) for i in range(len(symbols) - 1))
-            if cost == float("inf"):
-                break
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+        cost_of, none = self.costs.get, float("inf")
+        costs = [cost_of(a + b, none) for a, b in pairwise(symbols)]
+        while costs and (least := min(costs)) < none:
+            at = costs.index(least)
+            joined = symbols[at] + symbols[at + 1]
+            symbols[at:at + 2] = [joined]
+            del costs[at]
+            if at:
+                costs[at - 1] = cost_of(symbols[at - 1] + joined, none)
+            if at < len(costs):
+                costs[at] = cost_of(joined + symbols[at + 1], none)
         return symbols
 
     def may_follow(self, left: str, right: str) -> bool:
@@ -88,6 +95,8 @@ class PieceTransducer:
         """
         known = self.apart.get((left, right))
         if known is None:
+            if len(self.apart) >= REMEMBERED_PAIRS:
+                self.apart.clear()
             known = self.apart[left, right] = self._merge([*left, *right]) == [x for x in (left, right) if x]
         return known
 
@@ -118,7 +127,6 @@ class PieceTransducer:
         new = list(filterfalse(self.words.__contains__, set(found)))
         if self.remembered > REMEMBERED_CHARACTERS:
             self.words.clear()
-            self.apart.clear()
             self.remembered, new = 0, list(set(found))
         for word in new:
             self.words[word] = np.array(self.shortest_path(word), np.int32).tobytes()
@@ -136,6 +144,11 @@ def load_transducer(model: bytes) -> PieceTransducer:
     return PieceTransducer(model)
 
 
+def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
 def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", output: str = "pieces") -> DataFrame:
     """``docs`` with an array column of piece ids."""
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
@@ -143,9 +156,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", o
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = load_transducer(model.value)
         for texts in batches:
-            ids = [transducer.encode(text.as_py()) for text in texts]
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+            yield id_lists([transducer.encode(text.as_py()) for text in texts])
 
     return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(text_column))
 
@@ -168,10 +179,20 @@ def piece_model(model_path: str | None = None) -> str:
 
 def encode_with_check(docs: DataFrame, model_path: str) -> DataFrame:
     """(doc_id, n_pieces, pieces, round_trip): piece ids, and whether decoding them gives the text back."""
-    encoded = encode_pieces(docs.select("doc_id", "text"), model_path)
-    return decode_pieces(encoded, model_path).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = load_transducer(model.value)
+        for texts in batches:
+            ids, same = [], []
+            for text in texts:
+                ids.append(transducer.encode(text.as_py()))
+                same.append(transducer.decode(ids[-1].tolist()) == (text.as_py() or ""))
+            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(same, pa.bool_())], ["pieces", "round_trip"])
+
+    checked = F.arrow_udf(check, "struct<pieces:array<int>,round_trip:boolean>")
+    return docs.select("doc_id", checked("text").alias("c")) \
+        .select("doc_id", F.size("c.pieces").cast("long").alias("n_pieces"), "c.pieces", "c.round_trip")
 
 
 def encode_document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
