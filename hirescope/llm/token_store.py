@@ -32,8 +32,8 @@ from .word_memory import word_encoder
 
 PRECISION = 18  # frequencies of a table add up to 2 ** PRECISION
 LOWEST = 1 << 31  # states stay in [LOWEST, LOWEST << 32)
-LANES = 1024
-BLOCK_TOKENS = 1 << 18
+LANES = 4096
+BLOCK_TOKENS = 1 << 20
 SEGMENT_TOKENS = 1 << 21
 
 BLOCKS = pa.list_(pa.struct([("n_tokens", pa.int32()), ("crc32", pa.int64()), ("states", pa.binary()), ("words", pa.binary())]))

@@ -21,7 +21,7 @@ import numpy as np
 
 # Unicode's white space, as the tokenizers' patterns understand it.
 BLANKS = "\t-\r \x85\xa0  -     　"
-WORD = re.compile(rf"[{BLANKS}]*[^\W_]++(?=[!-&(-/:-@\[-`{{-~])|[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+WORD = rf"[^\W_]++(?=[!-&(-/:-@\[-`{{-~])|[^{BLANKS}]+"
 # Characters of distinct words remembered by a worker process; beyond it the memory starts anew.
 REMEMBERED_CHARACTERS = 10_000_000
 
@@ -38,13 +38,17 @@ class WordEncoder:
         if parts[-1].get("type") != "ByteLevel" or parts[-1].get("add_prefix_space"):
             raise ValueError("Only tokenizers with a byte-level splitter without prefix space encode word by word")
         self.tokenizer = Tokenizer.from_str(definition)
+        first, *second = self.tokenizer.encode("a a", add_special_tokens=False).ids
+        # Where white space leaves no trace in the ids, words are the same with and without it.
+        lead = "" if second == [first] else f"[{BLANKS}]*"
+        self.word = re.compile(f"{lead}(?:{WORD})" + (f"|[{BLANKS}]+" if lead else ""))
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
         self.remembered = 0
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text, without begin or end tokens; null is empty."""
-        found = WORD.findall(text or "")
+        found = self.word.findall(text or "")
         new = list(filterfalse(self.words.__contains__, set(found)))
         if new:
             if self.remembered > REMEMBERED_CHARACTERS:
