@@ -7,7 +7,7 @@ and punctuation. A title's cluster key removes exactly those differences:
 1. full-width ASCII forms (U+FF01..U+FF5E) become their ASCII characters and
    the ideographic space a space (the mapping is generated from that rule);
 2. letters are lower-cased;
-3. bracketed segments are dropped;
+3. bracketed segments are dropped, unless nothing else remains;
 4. spaces and separator punctuation are dropped, keeping ``+`` and ``#``
    (``C++`` and ``C#`` are different jobs).
 
@@ -35,8 +35,9 @@ SEPARATORS = r"[\s\-_/\\|.,;:!?~*'\"`、，。：；！？·…]+"
 def title_key(title: Column | str) -> Column:
     """The cluster key of a raw title."""
     t = F.lower(F.translate(col_of(title), FULL_WIDTH, HALF_WIDTH))
-    t = F.regexp_replace(t, BRACKETED, "")
-    return F.regexp_replace(t, SEPARATORS, "")
+    bare = F.regexp_replace(F.regexp_replace(t, BRACKETED, ""), SEPARATORS, "")
+    whole = F.regexp_replace(F.regexp_replace(t, r"[【】\[\]()]", ""), SEPARATORS, "")
+    return F.when(bare == "", whole).otherwise(bare)
 
 
 def title_clusters(postings: DataFrame) -> DataFrame:

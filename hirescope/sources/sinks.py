@@ -9,10 +9,15 @@ from pyspark.sql import types as T
 from .. import schema as S
 from ..operators.cleaning import CLEANED_POSTINGS_SQL
 
-# Column in the files that carries the directory key of each city partition.
-# The exact city stays a data column, because Hive-style directory names
-# cannot tell a NULL city from an empty one.
-CITY_PARTITION = "city_key"
+# Folder column: a hash of the city. Any text makes a short, valid folder name,
+# and the exact city stays a data column, which also tells NULL from empty.
+CITY_PARTITION = "city_hash"
+CITY_FOLDERS = 1024
+
+
+def city_hash(city) -> F.Column:
+    """Number of the folder that holds a city's postings."""
+    return F.pmod(F.xxhash64(city), F.lit(CITY_FOLDERS)).cast("int")
 
 
 def arrange_by_city(df: DataFrame, city) -> DataFrame:
@@ -28,7 +33,7 @@ def arrange_by_city(df: DataFrame, city) -> DataFrame:
 
 
 def write_postings(postings: DataFrame, target: str, mode: str = "overwrite", arranged: bool = False) -> None:
-    """Store cleaned postings as Parquet partitioned by city.
+    """Store cleaned postings as Parquet in folders by a hash of the city.
 
     Unless ``arranged`` says the rows are already range-partitioned on
     (city, posting_id), they are arranged first (see :func:`arrange_by_city`).
@@ -36,17 +41,26 @@ def write_postings(postings: DataFrame, target: str, mode: str = "overwrite", ar
     if not arranged:
         postings = arrange_by_city(postings, F.col("city"))
     (
-        postings.withColumn(CITY_PARTITION, F.col("city"))
+        postings.withColumn(CITY_PARTITION, city_hash(F.col("city")))
         .write.mode(mode)
         .partitionBy(CITY_PARTITION)
         .parquet(target)
     )
 
 
-def read_stored_postings(spark: SparkSession, source: str) -> DataFrame:
-    """Cleaned postings stored by :func:`write_postings`, with their declared types."""
-    stored = T.StructType(list(S.CLEAN_POSTINGS.fields) + [T.StructField(CITY_PARTITION, T.StringType())])
-    return spark.read.schema(stored).parquet(source).select(*S.CLEAN_POSTINGS.fieldNames())
+def read_stored_postings(spark: SparkSession, source: str, cities: list[str] | None = None) -> DataFrame:
+    """Cleaned postings stored by :func:`write_postings`, with their declared types.
+
+    With ``cities`` only their postings are returned, and only the folders
+    that can hold them are read.
+    """
+    schema = T.StructType(list(S.CLEAN_POSTINGS.fields) + [T.StructField(CITY_PARTITION, T.IntegerType())])
+    stored = spark.read.schema(schema).parquet(source)
+    if cities is not None:
+        wanted = spark.range(1).select(F.explode(F.array(*map(F.lit, cities)).cast("array<string>")).alias("city"))
+        folders = [r[0] for r in wanted.select(city_hash(F.col("city"))).distinct().collect()]
+        stored = stored.where(F.col(CITY_PARTITION).isin(folders) & F.col("city").isin(cities))
+    return stored.select(*S.CLEAN_POSTINGS.fieldNames())
 
 
 # Target table and columns of the update script: the postings table `job`,
