@@ -35,6 +35,20 @@ def append_new_profiles(profiles: DataFrame, signups: DataFrame) -> DataFrame:
     return profiles.select("account", "profession").unionByName(added)
 
 
+def first_attempts(signups: DataFrame) -> DataFrame:
+    """The earliest valid sign-up per folded name; all that registration needs of ``signups``."""
+    valid = signups.where(F.col("account").isNotNull() & (F.col("account") != ""))
+    earliest = F.min_by(F.struct(*signups.columns), F.struct("signed_at", "signup_id"))
+    return valid.groupBy(fold("account")).agg(earliest.alias("s")).select("s.*")
+
+
+def last_logins(changes: DataFrame) -> DataFrame:
+    """The latest valid login per folded account; all that profiles need of ``changes``."""
+    valid = changes.where(F.col("profession").isNotNull() & (F.col("profession") != ""))
+    latest = F.max_by(F.struct(*changes.columns), F.struct("changed_at", "change_id"))
+    return valid.groupBy(fold("account")).agg(latest.alias("c")).select("c.*")
+
+
 def latest_professions(changes: DataFrame) -> DataFrame:
     """(_key, new_profession): each folded account's latest valid login.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schema as S
 from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql, with_derived_columns
@@ -46,20 +47,16 @@ def _version_order(prefix: str = "") -> F.Column:
                     F.coalesce(update_id, F.lit(-(2 ** 63))))
 
 
-def merge_latest(stored: DataFrame, updates: DataFrame, clean: bool = False) -> DataFrame:
+def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Stored versions with each posting's latest re-fetch applied where it wins.
 
     ``stored`` has one row per posting_id with the columns of
-    :data:`VERSION_COLUMNS` (and the derived columns when ``clean``). Each
-    posting's latest re-fetch is computed from ``updates`` alone and meets the
-    stored row in one full outer join: every row keeps its version or takes
-    the re-fetch, and re-fetches of unknown postings are inserted. With
-    ``clean`` only the re-fetches are parsed; stored rows keep their derived
-    values. Applying the same updates twice gives the same table.
+    :data:`VERSION_COLUMNS`. Each posting's latest re-fetch is computed from
+    ``updates`` alone and meets the stored row in one full outer join: every
+    row keeps its version or takes the re-fetch, and re-fetches of unknown
+    postings are inserted. Applying the same updates twice gives the same table.
     """
     incoming = latest_versions(_update_versions(updates))
-    if clean:
-        incoming = clean_versions(incoming)
     offered = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in stored.columns])
     joined = stored.join(offered, F.col("posting_id") == F.col("_in_posting_id"), "full")
     wins = F.col("posting_id").isNull() | (
@@ -84,6 +81,35 @@ def clean_versions(versions: DataFrame) -> DataFrame:
     return with_derived_columns(versions).select(*VERSION_COLUMNS, *S.DERIVED_COLUMNS)
 
 
+STORED_SCHEMA = T.StructType(
+    [f for f in S.JOB_POSTINGS.fields if f.name != "crawled_at"]
+    + [T.StructField("updated_at", T.TimestampType()), T.StructField("update_id", T.LongType()), *S.DERIVED_FIELDS])
+
+
+def current_versions(stored: DataFrame) -> DataFrame:
+    """The winning version per posting of an appended table of cleaned versions."""
+    payload = F.struct(*[c for c in stored.columns if c != "posting_id"])
+    return stored.groupBy("posting_id").agg(F.max_by(payload, _version_order()).alias("w")).select("posting_id", "w.*")
+
+
+def versions_to_store(stored: DataFrame, postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Cleaned versions that ``stored`` lacks: new postings, and versions that beat the stored ones.
+
+    The stored rows' own stamps tell what was applied before, so late rows
+    count and nothing that lost or is stored already is parsed again.
+    """
+    offered = latest_versions(_original_versions(postings_raw).unionByName(_update_versions(updates)))
+    known = stored.select(*[F.col(c).alias(f"_known_{c}") for c in ("posting_id", "updated_at", "update_id")])
+    fresh = offered.join(known, F.col("posting_id").eqNullSafe(F.col("_known_posting_id"))
+                         & (_version_order("_known_") >= _version_order()), "left_anti")
+    return clean_versions(fresh)
+
+
+def cleaned_refetches(updates: DataFrame) -> DataFrame:
+    """Each posting's latest re-fetch as a cleaned version."""
+    return clean_versions(latest_versions(_update_versions(updates)))
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each posting's latest re-fetch: greatest fetched_at, then greatest update_id."""
     payload = F.struct(*[c for c in S.POSTING_UPDATES.fieldNames() if c != "posting_id"])
@@ -141,20 +167,6 @@ def update_field_changes(postings_raw: DataFrame, updates: DataFrame) -> DataFra
         "c.differs").select("update_id", "posting_id", "c.field", "c.old_value", "c.new_value")
 
 
-def stored_versions(postings_raw: DataFrame) -> DataFrame:
-    """The cleaned postings as stored versions: stamped crawled_at, no update_id."""
-    return clean_versions(_original_versions(postings_raw).drop("_origin"))
-
-
-def apply_refetches(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert re-fetches into stored cleaned versions; only re-fetches are re-cleaned.
-
-    ``stored`` has the columns of :func:`stored_versions`; see
-    :func:`merge_latest` for the rules. A replayed batch is harmless.
-    """
-    return merge_latest(stored, updates, clean=True)
-
-
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the stored tables.
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schema as S
 from ..functions.cleaning import city_of
 from ..operators import cleaning as C
 from ..session import fresh_folder
 from ..sources import sinks
+from ..sources.snapshots import read_if_stored
 from ..sources.tables import read_postings, read_table, table_path
 from .common import cleaned_postings, raw_postings
 
+log = logging.getLogger(__name__)
+
 
 def run_read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw postings with their declared schema, every row unchanged."""
@@ -48,9 +54,12 @@ def clean_and_store(spark: SparkSession, data_dir: str, target: str, strict: boo
     """Clean the raw postings, write them as Parquet to ``target`` and read them back.
 
     In strict mode the first malformed headcount or salary fails the write
-    job, and the output is not committed.
+    job, and the output is not committed. The folder that such a run leaves
+    holds no rows and may be used again; a target with rows is an error.
     """
-    C.clean_postings(raw_postings(spark, data_dir), strict=strict).write.mode("errorifexists").parquet(target)
+    if not read_if_stored(spark, target, S.CLEAN_POSTINGS).isEmpty():
+        raise FileExistsError(f"{target} already holds postings")
+    C.clean_postings(raw_postings(spark, data_dir), strict=strict).write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -83,5 +92,6 @@ def run_write_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_export_update_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the update script and return its statements with their keys."""
     postings = cleaned_postings(spark, data_dir)
-    sinks.export_update_script(postings, fresh_folder(spark, "update_script"))
+    target = fresh_folder(spark, "update_script")
+    log.info("%d statements written to %s", sinks.export_update_script(postings, target), target)
     return sinks.update_statements(postings)

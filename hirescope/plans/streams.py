@@ -2,99 +2,114 @@
 
 Each job reads its table's file in ``data_dir`` as a stream (the same code
 reads a landing folder that keeps receiving files), runs until everything
-available is processed, and returns the stored result. Sinks, checkpoints
-and snapshot stores live in new folders of the shared storage.
+available is processed, and returns the stored result. ``folder`` holds what
+the job stores, its progress included: a job given the same folder again goes
+on where it stopped. By default each call takes a new folder of the shared
+storage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schema as S
+from ..operators import profiles as PR
 from ..operators import updates as U
 from ..operators.vocabulary import industry_vocabulary
 from ..session import fresh_folder, materialize
-from ..sources.snapshots import SnapshotStore
+from ..sources.snapshots import AppendedTable, SnapshotStore
 from ..sources.tables import read_table
 from ..streaming import jobs as J
 from .common import raw_postings
 
 
-def incremental_clean(store: SnapshotStore, postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply a load of re-fetches to the stored cleaned table and commit the next version.
+def incremental_clean(stored: AppendedTable, postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Bring the stored cleaned table up to date with a load of postings and re-fetches.
 
-    The first run stores the cleaned postings as version 0. Only postings
-    whose re-fetch wins are re-cleaned. A run stopped before its commit
-    leaves the previous version current; re-running it produces the same
-    next version, since applying re-fetches is idempotent.
+    Only postings that are new, or whose new version wins, are cleaned and
+    appended. A run stopped at any point is run again: it finds what is missing.
     """
-    if store.latest_version() is None:
-        store.commit(U.stored_versions(postings_raw), 0)
-    return store.commit(U.apply_refetches(store.read(), updates), store.latest_version() + 1)
+    stored.append(U.versions_to_store(stored.read(), postings_raw, updates))
+    return U.current_versions(stored.read())
 
 
-def run_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = SnapshotStore(spark, fresh_folder(spark, "cleaned_versions"))
-    return incremental_clean(store, raw_postings(spark, data_dir), read_table(spark, data_dir, "posting_updates"))
+def compact_versions(stored: AppendedTable, root: str) -> AppendedTable:
+    """A copy of the table under ``root`` without superseded versions, to read faster."""
+    compacted = AppendedTable(stored.spark, root, stored.schema)
+    compacted.append(U.current_versions(stored.read()))
+    return compacted
+
+
+def run_incremental_clean(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    stored = AppendedTable(spark, f"{folder or fresh_folder(spark, 'cleaned_versions')}/table", U.STORED_SCHEMA)
+    return incremental_clean(stored, raw_postings(spark, data_dir), read_table(spark, data_dir, "posting_updates"))
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return J.read_stream(spark, data_dir, J.SCHEMAS[table], file_glob=f"{table}.parquet")
 
 
-def run_stream_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    target, checkpoint = fresh_folder(spark, "stream_clean"), fresh_folder(spark, "stream_clean_cp")
-    J.clean_postings_stream(_stream(spark, data_dir, "job_postings"), target, checkpoint).awaitTermination()
-    return spark.read.parquet(target)
+def run_stream_clean_postings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream_clean")
+    J.clean_postings_stream(_stream(spark, data_dir, "job_postings"), f"{folder}/table",
+                            f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/table")
 
 
-def run_stream_city_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = SnapshotStore(spark, fresh_folder(spark, "stream_city_openings"))
-    J.city_openings_stream(_stream(spark, data_dir, "job_postings"), store,
-                           fresh_folder(spark, "stream_city_openings_cp")).awaitTermination()
+def run_stream_city_openings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream_city_openings")
+    store = SnapshotStore(spark, f"{folder}/table")
+    J.city_openings_stream(_stream(spark, data_dir, "job_postings"), store, f"{folder}/checkpoint").awaitTermination()
     return store.read()
 
 
-def run_stream_daily_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = SnapshotStore(spark, fresh_folder(spark, "stream_daily"))
+def run_stream_daily_new_postings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream_daily")
+    store = SnapshotStore(spark, f"{folder}/table")
     J.daily_new_postings_stream(_stream(spark, data_dir, "job_postings"), store,
-                                fresh_folder(spark, "stream_daily_cp")).awaitTermination()
+                                f"{folder}/checkpoint").awaitTermination()
     return store.read()
 
 
-def run_stream_profession_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = SnapshotStore(spark, fresh_folder(spark, "stream_report"))
+def run_stream_profession_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream_report")
+    store = SnapshotStore(spark, f"{folder}/table")
     professions = materialize(read_table(spark, data_dir, "professions"), "professions")
     J.profession_report_stream(_stream(spark, data_dir, "job_postings"), professions, store,
-                               fresh_folder(spark, "stream_report_cp")).awaitTermination()
+                               f"{folder}/checkpoint").awaitTermination()
     return store.read()
 
 
-def run_stream_profession_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = SnapshotStore(spark, fresh_folder(spark, "stream_logins"))
-    J.profession_changes_stream(read_table(spark, data_dir, "accounts"),
-                                _stream(spark, data_dir, "profession_changes"), store,
-                                fresh_folder(spark, "stream_logins_cp")).awaitTermination()
-    return store.read()
+def run_stream_profession_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream_logins")
+    logins = AppendedTable(spark, f"{folder}/table", S.PROFESSION_CHANGES)
+    J.profession_changes_stream(_stream(spark, data_dir, "profession_changes"), logins,
+                                f"{folder}/checkpoint").awaitTermination()
+    accounts = read_table(spark, data_dir, "accounts").select("account", "created_at", "profession")
+    return PR.update_professions(accounts, logins.read())
 
 
-def run_stream_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = SnapshotStore(spark, fresh_folder(spark, "stream_signups"))
-    J.signups_stream(read_table(spark, data_dir, "accounts"), _stream(spark, data_dir, "signups"), store,
-                     fresh_folder(spark, "stream_signups_cp")).awaitTermination()
-    return store.read()
+def run_stream_signups(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream_signups")
+    attempts = AppendedTable(spark, f"{folder}/table", S.SIGNUPS)
+    J.signups_stream(_stream(spark, data_dir, "signups"), attempts, f"{folder}/checkpoint").awaitTermination()
+    return PR.append_new_profiles(read_table(spark, data_dir, "accounts"), attempts.read())
 
 
-def run_stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = SnapshotStore(spark, fresh_folder(spark, "stream_upserts"))
-    store.commit(U.stored_versions(raw_postings(spark, data_dir)), 0)
-    J.apply_updates_stream(_stream(spark, data_dir, "posting_updates"), store,
-                           fresh_folder(spark, "stream_upserts_cp")).awaitTermination()
-    return store.read()
+def run_stream_apply_updates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stored postings first, as far as they are missing, then the stream of re-fetches."""
+    folder = folder or fresh_folder(spark, "stream_upserts")
+    versions = AppendedTable(spark, f"{folder}/table", U.STORED_SCHEMA)
+    no_updates = spark.createDataFrame([], S.POSTING_UPDATES)
+    versions.append(U.versions_to_store(versions.read(), raw_postings(spark, data_dir), no_updates))
+    J.apply_updates_stream(_stream(spark, data_dir, "posting_updates"), versions,
+                           f"{folder}/checkpoint").awaitTermination()
+    return U.current_versions(versions.read())
 
 
-def run_stream_keyword_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    target, checkpoint = fresh_folder(spark, "stream_keywords"), fresh_folder(spark, "stream_keywords_cp")
+def run_stream_keyword_matches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream_keywords")
     vocabulary = materialize(industry_vocabulary(raw_postings(spark, data_dir)), "vocabulary")
-    J.keyword_matches_stream(_stream(spark, data_dir, "keyword_searches"), vocabulary, target,
-                             checkpoint).awaitTermination()
-    return spark.read.parquet(target)
+    J.keyword_matches_stream(_stream(spark, data_dir, "keyword_searches"), vocabulary, f"{folder}/table",
+                             f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/table")

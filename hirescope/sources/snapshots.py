@@ -1,7 +1,12 @@
-"""Versioned snapshots of a stored table, for jobs that replace rows by key.
+"""Stored tables whose contents change.
 
-Parquet files cannot be updated in place, so a job that upserts writes the
-whole new table as the next version, then records it in a manifest:
+:class:`AppendedTable` serves jobs that replace rows by key: each load appends
+its rows, and readers choose the winner per key. Writing costs as much as the
+load, not as the table. A load that was stopped half-way is simply run again,
+since a row that is stored twice wins once.
+
+:class:`SnapshotStore` serves small results that change as a whole. Each new
+result is written as the next version, then recorded in a manifest:
 
     <root>/data/v=<version>/<attempt>/part-*.parquet
     <root>/manifest/attempt=<attempt>/part-*.parquet   (version, path)
@@ -21,6 +26,33 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MANIFEST = "version long, path string"
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows under ``path``; none when nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+class AppendedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        """Every stored row, superseded and repeated ones included."""
+        return read_if_stored(self.spark, self.root, self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.root)
 
 
 class SnapshotStore:
@@ -29,12 +61,8 @@ class SnapshotStore:
         self.root = root.rstrip("/")
 
     def _latest(self) -> tuple[int, str] | None:
-        try:
-            manifest = self.spark.read.parquet(f"{self.root}/manifest")
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        # An entry whose write was cut off leaves a folder without files, hence the declared schema.
+        manifest = read_if_stored(self.spark, f"{self.root}/manifest", MANIFEST)
         # The manifest holds one small row per committed version.
         row = manifest.orderBy(F.desc("version")).limit(1).first()
         return None if row is None else (row["version"], row["path"])
@@ -55,6 +83,6 @@ class SnapshotStore:
         attempt = uuid.uuid4().hex
         target = f"{self.root}/data/v={version:012d}/{attempt}"
         df.write.parquet(target)
-        entry = self.spark.createDataFrame([(version, target)], "version long, path string")
+        entry = self.spark.createDataFrame([(version, target)], MANIFEST)
         entry.coalesce(1).write.parquet(f"{self.root}/manifest/attempt={attempt}")
         return self.spark.read.parquet(target)

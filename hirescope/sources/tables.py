@@ -8,6 +8,8 @@ cast or a column of NULLs. Extra columns in the files are left unread.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,9 @@ from pyspark.sql import types as T
 from .. import schema as S
 
 
+FOOTER_READERS = 32  # files whose schema is read at once
+
+
 class SchemaMismatch(ValueError):
     """The stored table does not carry the declared columns and types."""
 
@@ -51,8 +56,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_postings(spark: SparkSession, source: str) -> DataFrame:
-    """Raw postings, every stored row unchanged, with the declared schema."""
-    return read_declared(spark, source, S.JOB_POSTINGS)
+    """Raw postings, every stored row unchanged, with the declared schema.
+
+    Deliveries may hold files of several origins, so the footer of each file is
+    checked: Spark itself would read a column that one file lacks as NULLs.
+    """
+    postings = read_declared(spark, source, S.JOB_POSTINGS)
+    files = postings.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTER_READERS) as readers:
+            for file, found in zip(files, readers.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
+                check_schema(found, S.JOB_POSTINGS, file)
+    return postings
 
 
 # Column names of a dashboard database's postings table `job`: key, title,

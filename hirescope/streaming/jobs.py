@@ -7,8 +7,8 @@ where it left off: file sinks commit each batch exactly once, and batch
 handlers write results that a replayed batch reproduces unchanged.
 
 Aggregating jobs keep running totals in Spark's state store and write the
-whole result table of each batch as a new snapshot version; upserting jobs
-merge each batch into the stored table as a new snapshot version.
+whole result table of each batch as a new snapshot version. Upserting jobs
+append what each batch brings; readers choose the winner per key.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from ..functions.dates import utc_day
 from ..functions.text import fold
 from ..operators import dashboard as D
 from ..operators import measures as M
+from ..operators import profiles as PR
 from ..operators import updates as U
 from ..operators.cleaning import CLEANED_POSTINGS_SQL, clean_postings
 from ..operators.vocabulary import INDUSTRY_VOCABULARY_SQL
 from ..session import materialize
-from ..sources.snapshots import SnapshotStore
+from ..sources.snapshots import AppendedTable, SnapshotStore
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -155,67 +156,42 @@ def profession_report_stream(postings: DataFrame, professions: DataFrame, store:
                   checkpoint, once)
 
 
-def profession_changes_stream(accounts: DataFrame, changes: DataFrame, store: SnapshotStore,
-                              checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Profiles with each account's latest valid login applied, whatever the arrival order.
-
-    The state keeps, per folded account, the latest valid login by
-    (changed_at, change_id), so a late login never overrides a newer one.
-    """
-    valid = changes.where(F.col("profession").isNotNull() & (F.col("profession") != ""))
-    latest = valid.groupBy(fold("account").alias("_key")).agg(
-        F.max_by("profession", F.struct("changed_at", "change_id")).alias("new_profession"))
-
-    def shape(batch: DataFrame) -> DataFrame:
-        joined = accounts.withColumn("_key", fold("account")).join(batch, "_key", "left")
-        return joined.select("account", "created_at",
-                             F.coalesce("new_profession", "profession").alias("profession"))
+# ---------------------------------------------------------------- upserting
 
-    return _start(latest.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(store, shape)),
-                  checkpoint, once)
+def _append_each_batch(table: AppendedTable, reduce: Callable[[DataFrame], DataFrame]):
+    """A batch handler appending ``reduce(batch)``; rows of a replayed batch are stored twice and win once."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.append(reduce(batch))
+    return handle
 
 
-def signups_stream(accounts: DataFrame, signups: DataFrame, store: SnapshotStore, checkpoint: str,
-                   once: bool = True) -> StreamingQuery:
-    """Profiles plus accepted sign-ups, decided by (signed_at, signup_id), not arrival.
+def profession_changes_stream(changes: DataFrame, logins: AppendedTable, checkpoint: str,
+                              once: bool = True) -> StreamingQuery:
+    """Store each batch's latest valid login per account.
 
-    Names taken by accounts are dropped by a stream-static anti-join; the
-    state keeps the earliest attempt per new folded name.
+    ``update_professions(accounts, logins.read())`` gives the current profiles,
+    whatever the order in which logins arrived.
     """
-    taken = accounts.select(fold("account").alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    attempts = signups.where(F.col("account").isNotNull() & (F.col("account") != "")) \
-        .withColumn("_key", fold("account")).join(taken, "_key", "left_anti")
-    earliest = attempts.groupBy("_key").agg(
-        F.min_by("account", F.struct("signed_at", "signup_id")).alias("account"))
+    return _start(changes.writeStream.foreachBatch(_append_each_batch(logins, PR.last_logins)), checkpoint, once)
 
-    def shape(batch: DataFrame) -> DataFrame:
-        added = batch.select("account", F.lit("").alias("profession"))
-        return accounts.select("account", "profession").unionByName(added)
 
-    return _start(earliest.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(store, shape)),
-                  checkpoint, once)
+def signups_stream(signups: DataFrame, attempts: AppendedTable, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Store each batch's earliest sign-up per name.
 
+    ``append_new_profiles(accounts, attempts.read())`` gives the profiles with
+    accepted sign-ups, decided by (signed_at, signup_id), not by arrival.
+    """
+    return _start(signups.writeStream.foreachBatch(_append_each_batch(attempts, PR.first_attempts)), checkpoint, once)
 
-# ---------------------------------------------------------------- upserting
 
-def apply_updates_stream(updates: DataFrame, store: SnapshotStore, checkpoint: str,
+def apply_updates_stream(updates: DataFrame, versions: AppendedTable, checkpoint: str,
                          once: bool = True) -> StreamingQuery:
-    """Upsert each batch of re-fetches into the stored cleaned table.
+    """Store each batch's re-fetches as cleaned versions; only they are parsed.
 
-    The store must hold a first version (the cleaned postings as versions).
-    Each batch is merged into the latest version and written as the next;
-    merging is idempotent, so a replayed batch changes nothing further, and
-    a late or repeated delivery loses to the stored newer version.
+    ``current_versions(versions.read())`` gives the table with re-fetches
+    applied: a late or repeated delivery loses to a newer stored version.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            current_version = store.latest_version() or 0
-            store.commit(U.apply_refetches(store.read(), batch), max(current_version, batch_id) + 1)
-        finally:
-            batch.unpersist()
-
-    return _start(updates.writeStream.foreachBatch(handle), checkpoint, once)
+    return _start(updates.writeStream.foreachBatch(_append_each_batch(versions, U.cleaned_refetches)), checkpoint, once)
 
 
 SCHEMAS = {

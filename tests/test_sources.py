@@ -31,6 +31,16 @@ def test_read_rejects_missing_and_mistyped_columns(spark, tmp_path):
     assert "posting_id is string" in str(err.value) and "missing column crawled_at" in str(err.value)
 
 
+@pytest.mark.parametrize("place", ["a", "z"])
+def test_read_postings_checks_every_file(spark, sf_small, tmp_path, place):
+    postings = spark.read.parquet(os.path.join(sf_small, "job_postings.parquet"))
+    target = str(tmp_path / "delivery")
+    postings.limit(20).write.parquet(f"{target}/part=m")
+    postings.limit(20).drop("salary_raw").write.parquet(f"{target}/part={place}")
+    with pytest.raises(SchemaMismatch, match="missing column salary_raw"):
+        read_postings(spark, target)
+
+
 def test_update_script_escapes_and_counts(spark, tmp_path):
     # Made-up postings with quotes, backslashes and NULLs in derived values.
     rows = [(1, "O'Neil顾问", "a\\b", "上海", "招3人", "1-2万/月", "", "", "", None),
@@ -57,3 +67,8 @@ def test_strict_cleaning_commits_nothing(spark, sf_small, tmp_path):
         jobs.clean_and_store(spark, sf_small, target, strict=True)
     assert not os.path.exists(os.path.join(target, "_SUCCESS"))
     assert not glob.glob(os.path.join(target, "part-*"))
+    # The folder that the failed run left does not stand in the way of the next run.
+    assert jobs.clean_and_store(spark, sf_small, target).count() == read_postings(
+        spark, os.path.join(sf_small, "job_postings.parquet")).count()
+    with pytest.raises(FileExistsError):
+        jobs.clean_and_store(spark, sf_small, target)

@@ -16,7 +16,7 @@ from hirescope.operators import trends as TR
 from hirescope.operators import updates as U
 from hirescope.operators.cleaning import clean_postings
 from hirescope.plans import streams
-from hirescope.sources.snapshots import SnapshotStore
+from hirescope.sources.snapshots import AppendedTable
 from hirescope.sources.tables import read_table
 from hirescope.streaming import jobs as J
 
@@ -65,11 +65,9 @@ def test_clean_stream_survives_restart(spark, sf_small):
     assert spark_rows(got) == spark_rows(clean_postings(raw))
 
 
-def test_upsert_stream_ignores_arrival_order_and_replays(spark, sf_small):
-    scratch = tempfile.mkdtemp(prefix="hirescope-upserts-")
-    raw = read_table(spark, sf_small, "job_postings")
+def test_upsert_stream_ignores_arrival_order_and_replays(spark, sf_small, tmp_path):
     updates = read_table(spark, sf_small, "posting_updates")
-    landing = os.path.join(scratch, "landing")
+    landing = str(tmp_path / "landing")
     # Newest deliveries first: files are written newest range first, and the
     # stream takes files in the order they appear, so older deliveries arrive
     # after newer ones.
@@ -80,19 +78,55 @@ def test_upsert_stream_ignores_arrival_order_and_replays(spark, sf_small):
         chunk = updates.where((F.col("update_id") >= lo) & (F.col("update_id") < lo + step))
         chunk.coalesce(1).write.mode("append").parquet(landing)
         time.sleep(1)
-    store = SnapshotStore(spark, os.path.join(scratch, "store"))
-    store.commit(U.stored_versions(raw), 0)
-    checkpoint = os.path.join(scratch, "cp")
-    stream = J.read_stream(spark, landing, J.SCHEMAS["posting_updates"], max_files_per_trigger=1)
-    J.apply_updates_stream(stream, store, checkpoint).awaitTermination()
-    expected = U.apply_refetches(U.stored_versions(raw), updates)
-    assert spark_rows(store.read()) == spark_rows(expected)
-    # Applying the same re-fetches again changes nothing.
-    again = U.apply_refetches(store.read(), updates)
-    assert spark_rows(again) == spark_rows(expected)
-
-
-def test_refetch_rules(spark):
+    versions = AppendedTable(spark, str(tmp_path / "versions"), U.STORED_SCHEMA)
+    streams.incremental_clean(versions, read_table(spark, sf_small, "job_postings"), updates.limit(0))
+    # The second run has lost its progress, as after a stop between a batch's write and its record.
+    for checkpoint in ("first", "second"):
+        stream = J.read_stream(spark, landing, J.SCHEMAS["posting_updates"], max_files_per_trigger=1)
+        J.apply_updates_stream(stream, versions, str(tmp_path / checkpoint)).awaitTermination()
+        assert_same_rows(U.current_versions(versions.read()), duck(sf_small), U.INCREMENTAL_CLEAN_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [(streams.run_stream_profession_changes, PR.UPDATE_PROFESSIONS_SQL),
+                                     (streams.run_stream_signups, PR.APPEND_NEW_PROFILES_SQL),
+                                     (streams.run_stream_city_openings, J.STREAM_CITY_OPENINGS_SQL),
+                                     (streams.run_stream_keyword_matches, J.STREAM_KEYWORD_MATCHES_SQL)])
+def test_job_resumes_when_a_batch_was_written_but_not_recorded(spark, sf_small, tmp_path, job, sql):
+    folder = str(tmp_path)
+    job(spark, sf_small, folder)
+    commits = tmp_path / "checkpoint" / "commits"
+    for name in ("0", ".0.crc"):
+        (commits / name).unlink(missing_ok=True)
+    assert_same_rows(job(spark, sf_small, folder), duck(sf_small), sql)
+
+
+def test_loads_add_new_and_newer_postings_only(spark, sf_small, tmp_path):
+    postings = read_table(spark, sf_small, "job_postings")
+    updates = read_table(spark, sf_small, "posting_updates")
+    stored = AppendedTable(spark, str(tmp_path / "table"), U.STORED_SCHEMA)
+    # The first load lacks a third of the postings and half of the re-fetches, late ones among both.
+    streams.incremental_clean(stored, postings.where("posting_id % 3 != 0"), updates.where("update_id % 2 = 0"))
+    first = stored.read().count()
+    whole = streams.incremental_clean(stored, postings, updates)
+    assert_same_rows(whole, duck(sf_small), U.INCREMENTAL_CLEAN_SQL)
+    second = stored.read().count()
+    assert first < second < first + whole.count()
+    streams.incremental_clean(stored, postings, updates)
+    assert stored.read().count() == second  # nothing changed, nothing stored
+    compacted = streams.compact_versions(stored, str(tmp_path / "compacted"))
+    assert_same_rows(compacted.read(), duck(sf_small), U.INCREMENTAL_CLEAN_SQL)
+
+
+def test_load_completes_a_table_whose_write_was_cut_off(spark, sf_small, tmp_path):
+    postings = read_table(spark, sf_small, "job_postings")
+    updates = read_table(spark, sf_small, "posting_updates")
+    stored = AppendedTable(spark, str(tmp_path / "table"), U.STORED_SCHEMA)
+    (tmp_path / "table" / "_temporary").mkdir(parents=True)  # stopped before the first file was in place
+    stored.append(U.versions_to_store(stored.read(), postings, updates).where("posting_id % 5 = 1"))  # stopped in between
+    assert_same_rows(streams.incremental_clean(stored, postings, updates), duck(sf_small), U.INCREMENTAL_CLEAN_SQL)
+
+
+def test_refetch_rules(spark, tmp_path):
     import datetime as dt
     # Made-up postings and re-fetches covering stale, tied, repeated and new deliveries.
     t = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -110,8 +144,9 @@ def test_refetch_rules(spark):
         (12, 2, t, "tie2", "x", "北京", "招3人", "", "", "", ""),        # repeated delivery
         (13, 3, later, "new", "x", "广州", "招4人", "", "", "", ""),     # unknown posting: inserted
     ], f"update_id long, posting_id long, fetched_at timestamp, {cols}")
+    stored = AppendedTable(spark, str(tmp_path), U.STORED_SCHEMA)
     got = {r.posting_id: (r.title_raw, r.headcount, r.update_id)
-           for r in U.apply_refetches(U.stored_versions(raw), updates).collect()}
+           for r in streams.incremental_clean(stored, raw, updates).collect()}
     assert got == {1: ("a", 1, None), 2: ("tie2", 3, 12), 3: ("new", 4, 13)}
     upserted = {r.posting_id: r.title_raw for r in U.upsert_posting_updates(raw, updates).collect()}
     assert upserted == {1: "a", 2: "tie2", 3: "new"}
