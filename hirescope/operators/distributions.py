@@ -84,40 +84,33 @@ def salary_histogram_by_city(postings: DataFrame) -> DataFrame:
     ).select("city", "bucket", "postings", "openings")
 
 
-def duplicate_groups(postings_raw) -> DataFrame:
-    """Groups of two or more rows with identical raw text: (first_posting_id, copies, first_crawled_at).
+def duplicate_listings(postings_raw: DataFrame) -> DataFrame:
+    """(first_posting_id, copies, posting_ids, first_crawled_at) per group of two or more rows with identical raw text.
 
-    NULL equals NULL; posting_id and crawled_at are ignored. Counting is
-    map-side, so a text repeated by a third of all rows is no hot spot.
+    NULL equals NULL; posting_id and crawled_at are ignored. ``posting_ids``
+    lists every key of the group in ascending order, so its size grows with
+    the group; :func:`duplicate_members` gives one row per key instead.
     """
     groups = postings_raw.groupBy(*S.RAW_TEXT_COLUMNS).agg(
         F.min("posting_id").alias("first_posting_id"),
         F.count(F.lit(1)).alias("copies"),
-        F.min("crawled_at").alias("first_crawled_at"),
-    )
-    return groups.where(F.col("copies") >= 2)
+        F.array_sort(F.collect_list("posting_id")).alias("posting_ids"),
+        F.min("crawled_at").alias("first_crawled_at"))
+    return groups.where("copies >= 2").select("first_posting_id", "copies", "posting_ids", "first_crawled_at")
 
 
 def duplicate_members(postings_raw: DataFrame) -> DataFrame:
-    """(first_posting_id, posting_id): every row of every repeated listing, one row each."""
+    """(first_posting_id, posting_id): every row of every repeated listing, one row each.
+
+    Counting is map-side, so a text repeated by a third of all rows is no hot spot.
+    """
+    groups = postings_raw.groupBy(*S.RAW_TEXT_COLUMNS).agg(
+        F.min("posting_id").alias("first_posting_id"), F.count(F.lit(1)).alias("copies")).where("copies >= 2").alias("g")
     keyed = postings_raw.select(*S.RAW_TEXT_COLUMNS, "posting_id").alias("k")
-    groups = duplicate_groups(postings_raw).select(*S.RAW_TEXT_COLUMNS, "first_posting_id").alias("g")
     same_text = [F.col(f"k.{c}").eqNullSafe(F.col(f"g.{c}")) for c in S.RAW_TEXT_COLUMNS]
     return keyed.join(groups, same_text).select("g.first_posting_id", "k.posting_id")
 
 
-def duplicate_listings(postings_raw: DataFrame) -> DataFrame:
-    """(first_posting_id, copies, posting_ids, first_crawled_at) per repeated listing.
-
-    ``posting_ids`` lists every key of the group in ascending order, so its
-    size grows with the group.
-    """
-    ids = duplicate_members(postings_raw).groupBy("first_posting_id").agg(
-        F.array_sort(F.collect_list("posting_id")).alias("posting_ids"))
-    return duplicate_groups(postings_raw).join(ids, "first_posting_id").select(
-        "first_posting_id", "copies", "posting_ids", "first_crawled_at")
-
-
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the stored tables for the exact queries.
 

@@ -83,8 +83,18 @@ def industry_cooccurrence(postings: DataFrame) -> DataFrame:
     )
 
 
-def connected_terms(vocabulary: DataFrame, cooccurrence: DataFrame) -> DataFrame:
-    """(term, component, size): terms joined by co-occurrence into connected families.
+def industry_links(postings: DataFrame) -> DataFrame:
+    """(term_a, term_b): each industry text's first term with each of its others.
+
+    Enough to connect all terms of a text, without all their pairs.
+    """
+    texts = postings.select("industry_raw").distinct().select(industry_terms("industry_raw").alias("_t"))
+    return texts.where(F.size("_t") >= 2).select(
+        F.col("_t")[0].alias("term_a"), F.explode(F.expr("slice(_t, 2, size(_t) - 1)")).alias("term_b")).distinct()
+
+
+def connected_terms(vocabulary: DataFrame, links: DataFrame) -> DataFrame:
+    """(term, component, size): terms that ``links`` joins into connected families.
 
     Label propagation: every term starts labelled with itself; each round a
     term takes the smallest label among itself and its neighbours, then the
@@ -93,7 +103,7 @@ def connected_terms(vocabulary: DataFrame, cooccurrence: DataFrame) -> DataFrame
     Each round's labels are written to the shared storage, which keeps the
     plan short and survives lost executors.
     """
-    edges = cooccurrence.select(F.col("term_a").alias("u"), F.col("term_b").alias("v"))
+    edges = links.select(F.col("term_a").alias("u"), F.col("term_b").alias("v"))
     edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     edges = materialize(edges, "term_edges")
     labels = vocabulary.select(F.col("term").alias("u"), F.col("term").alias("label"))

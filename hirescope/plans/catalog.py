@@ -55,7 +55,7 @@ def run_industry_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_industry_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected families of industry terms."""
     postings = cleaned_postings(spark, data_dir)
-    return V.connected_terms(stored_vocabulary(spark, data_dir), V.industry_cooccurrence(postings))
+    return V.connected_terms(stored_vocabulary(spark, data_dir), V.industry_links(postings))
 
 
 # ---------------------------------------------------------------- accounts
@@ -180,5 +180,5 @@ def run_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_industry_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openings, postings and average salary per family of industry terms."""
     postings = cleaned_postings(spark, data_dir)
-    families = V.connected_terms(stored_vocabulary(spark, data_dir), V.industry_cooccurrence(postings))
+    families = V.connected_terms(stored_vocabulary(spark, data_dir), V.industry_links(postings))
     return V.industry_family_report(postings, families)

@@ -76,6 +76,7 @@ def keyword_matches_stream(searches: DataFrame, vocabulary: DataFrame, target: s
         "term", "_hay", "_n", "_start",
         F.explode(F.sequence(F.lit(1), F.col("_n") - F.col("_start") + 1)).alias("_len")).select(
         "term", F.expr("substring(_hay, _start, _len)").alias("_needle")).distinct()
+    index = materialize(index, "term_index")  # built once, not in every batch
     typed = searches.where(F.col("keyword") != "").withColumn("_needle", F.lower("keyword"))
     matches = typed.join(index, "_needle").select("search_id", "account", "keyword", "term")
     return _start(matches.writeStream.format("parquet").option("path", target), checkpoint, once)

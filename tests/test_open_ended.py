@@ -4,28 +4,45 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from hirescope import schema as S
+from hirescope.operators import cleaning as C
 from hirescope.operators import imputation as IM
 from hirescope.operators import titles as TI
 from hirescope.plans import catalog
 from hirescope.plans.common import cleaned_postings
+from hirescope.sources.tables import read_postings
 
+from .conftest import data_root
 
-def test_imputation_beats_the_global_mean_on_held_out_rows(spark, sf_mid):
-    postings = cleaned_postings(spark, sf_mid).cache()
+
+@pytest.mark.parametrize("table,size,most", [
+    ("partner_postings", "sf0.01", 0.5),  # labels tell much about pay
+    ("job_postings", "sf0.1", 1.0),  # labels tell nothing, so no guess is much better than the overall mean
+])
+def test_imputation_error_on_held_out_rows(spark, table, size, most):
+    postings = C.clean_postings(read_postings(spark, f"{data_root()}/{size}/{table}.parquet"))
     held_out = F.pmod(F.xxhash64("posting_id"), F.lit(5)) == 0
-    train = postings.where(~held_out)
     test = postings.where(held_out & (F.col("salary_status") == "ok"))
-    model = IM.fit_salary_model(train)
+    model = IM.fit_salary_model(postings.where(~held_out))
+    mean = postings.where(~held_out & (F.col("salary_status") == "ok")).agg(
+        F.avg((F.col("annual_min") + F.col("annual_max")) / 24)).first()[0]
     predicted = IM.predict_salary(model, test).join(
         test.select("posting_id", ((F.col("annual_min") + F.col("annual_max")) / 24).alias("actual")), "posting_id")
     errors = predicted.agg(
         F.avg(F.abs(F.col("predicted_salary") - F.col("actual"))).alias("model"),
-        F.avg(F.abs(F.lit(model["global_mean"]) - F.col("actual"))).alias("baseline"),
+        F.avg(F.abs(F.lit(mean) - F.col("actual"))).alias("baseline"),
         F.count(F.lit(1)).alias("n")).first()
     assert errors.n == test.count()
-    assert errors.model < errors.baseline
+    assert errors.model <= most * errors.baseline
+
+
+def test_imputation_without_any_parsed_salary(spark):
+    postings = C.clean_postings(spark.createDataFrame(
+        [(1, "顾问", "IT", "上海", "招1人", "面议", "", "", "", None)], S.JOB_POSTINGS))
+    assert [tuple(r) for r in IM.salary_imputation(postings).collect()] == [(1, 0, 0, 0)]
 
 
 def test_imputation_covers_every_unparsed_posting(spark, sf_small):
@@ -37,22 +54,23 @@ def test_imputation_covers_every_unparsed_posting(spark, sf_small):
     assert got.where("predicted_salary IS NULL OR predicted_salary < 0").count() == 0
 
 
-def test_imputation_shrinks_towards_parent(spark):
+def test_imputation_pulls_rare_labels_towards_typical_pay(spark):
     # Made-up postings: ten in one group, one rare variant, and two to predict.
     cols = "posting_id long, salary_status string, annual_min long, annual_max long, " \
            "city string, industry string, title string, experience string, education string"
-    rows = [(i, "ok", 120000, 120000, "上海", "IT", "A", "1年", "本科") for i in range(10)] + \
+    rows = [(i, "ok", pay, pay, "上海", "IT", "A", "1年", "本科") for i, pay in enumerate([108000, 132000] * 5)] + \
            [(100, "ok", 240000, 240000, "上海", "IT", "B", "1年", "本科"),
             (200, "malformed", None, None, "上海", "IT", "B", "1年", "本科"),
             (201, "default", 0, 0, "北京", "IT", "C", "1年", "本科")]
     df = spark.createDataFrame(rows, cols)
     out = {r.posting_id: r for r in IM.salary_imputation(df).collect()}
     assert set(out) == {200, 201}
-    # One B posting at 20000 is pulled towards the city mean (about 10909).
-    assert 10909 < out[200].predicted_salary < 20000
+    # One B posting at 20000 is pulled towards the typical salary of all.
+    typical = (9001 ** 5 * 11001 ** 5 * 20001) ** (1 / 11) - 1
+    assert typical < out[200].predicted_salary < 20000
     assert out[200].basis == 5 and out[200].support == 1
-    # An unseen city falls back to the overall mean.
-    assert out[201].basis == 0 and out[201].predicted_salary == round((10 * 10000 + 20000) / 11)
+    # Neither city nor title were seen in training, and the other labels are the same everywhere.
+    assert out[201].basis == 3 and out[201].support == 11 and out[201].predicted_salary == round(typical)
 
 
 def test_title_clusters_join_spelling_variants(spark):
