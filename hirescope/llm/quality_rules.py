@@ -81,16 +81,18 @@ def measure_text(docs: DataFrame, text_column: str = "text") -> DataFrame:
     }).drop("_words", "_lines")
 
 
-def order_rules(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 2000) -> list[Rule]:
-    """``rules`` by rejected rows per second of evaluation, measured on ``sample_rows`` rows of ``docs``.
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 500) -> list[Rule]:
+    """``rules`` by rejected rows per second of evaluation, measured on the first ``sample_rows`` rows of ``docs``.
 
-    The sample decides the order only; the rules themselves see every row.
+    The sample decides the order only; the rules themselves see every row. Only
+    the verdicts are limited and collected, so Spark stops reading once it has
+    enough of them, however many partitions there are.
     """
-    sample = docs.limit(sample_rows)
     measured = []
     for rule in rules:
+        verdicts = measure_text(docs).select(F.expr(rule.rejects).alias("rejected")).limit(sample_rows)
         began = time.perf_counter()
-        rejected = measure_text(sample).where(rule.rejects).count()
+        rejected = sum(bool(row.rejected) for row in verdicts.collect())
         measured.append((rejected / (time.perf_counter() - began), rule))
     return [rule for _, rule in sorted(measured, key=lambda x: (-x[0], x[1].name))]
 
@@ -102,7 +104,7 @@ def cascade(rules: list[Rule] | tuple[Rule, ...]) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + RULES, text_column: str = "text",
-                  sample_rows: int = 2000) -> DataFrame:
+                  sample_rows: int = 500) -> DataFrame:
     """``docs`` with its measures and ``rejected_by``, the rule that stopped the cascade; null keeps the row.
 
     Which of several failing rules is named depends on the measured order;
