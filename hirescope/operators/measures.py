@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import with_position
 from .cleaning import CLEANED_POSTINGS_SQL
 
 DIMENSIONS = ("title", "city", "industry", "experience", "company_type", "education")
@@ -93,27 +92,14 @@ def postings_summary(postings: DataFrame) -> DataFrame:
 
 
 def profession_facts(summary: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Summary rows merged per profession, from (profession, industry_raw) pairs.
-
-    The smallest spelling of a label is a string minimum, which Spark can
-    only aggregate by sorting. The distinct spellings are therefore ranked
-    once in code-point order (a sort of the few distinct labels), the merge
-    takes the smallest rank, a number, with hash aggregation and map-side
-    partial aggregation, and the rank is mapped back to its spelling.
-    """
-    spellings = with_position(summary.select("name").where(F.col("name").isNotNull()).distinct(),
-                              [F.col("name")], "_name_rank")
-    ranked = summary.join(spellings, "name", "left").drop("name")
-    joined = ranked.join(pairs, "industry_raw")
-    merged = joined.groupBy("profession", "dimension", "key", "midpoint").agg(
-        F.min("_name_rank").alias("_name_rank"),
+    """Summary rows merged per profession, from (profession, industry_raw) pairs."""
+    return summary.join(pairs, "industry_raw").groupBy("profession", "dimension", "key", "midpoint").agg(
+        F.min("name").alias("name"),
         F.sum("postings").cast("long").alias("postings"),
         F.coalesce(F.sum("openings"), F.lit(0)).cast("long").alias("openings"),
         F.max("annual_max").alias("annual_max"),
         F.sum("salary_rows").cast("long").alias("salary_rows"),
-    )
-    return merged.join(spellings, "_name_rank", "left").select(
-        "profession", "dimension", "key", "midpoint", *MEASURE_COLUMNS)
+    ).select("profession", "dimension", "key", "midpoint", *MEASURE_COLUMNS)
 
 
 def single_profession_facts(matching: DataFrame, p: str, dimensions: Sequence[str],
