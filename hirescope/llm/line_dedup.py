@@ -5,16 +5,19 @@ else, so a line's frequency is taken relative to its site: the pages of the
 site that hold the line, divided by all pages of the site. Lines above a ratio
 are dropped from every page of that site.
 
+Pages with the same lines count once, in both numbers. Otherwise a text with
+many copies would make all its own lines common and be cut to nothing.
+
 Everything is a DataFrame expression. Pages are never shuffled whole for the
-counts: only 16-byte line keys are, after partial counts in each scan task.
+counts: only their 16-byte line keys are, once per distinct page and scan task.
 Common lines are few by arithmetic: a site whose pages have L different lines
 on average has at most L / ratio lines above the ratio. They are stored as one
 short list per site and joined to the pages.
 
 Lines compare without surrounding white space; blank lines are never dropped.
-A null site is a site of its own. Null texts stay null and count as pages
-without lines. Repeated rows count as separate pages. A site with fewer than
-``min_pages`` pages holding the line keeps it.
+A null site is a site of its own. Null texts stay null and count, like blank
+ones, as one page without lines. A site with fewer than ``min_pages`` distinct
+pages holding the line keeps it.
 """
 
 from __future__ import annotations
@@ -35,20 +38,22 @@ def _line_key(line: str) -> str:
 
 def common_lines(pages: DataFrame, site: str, text_column: str, max_ratio: float, min_pages: int) -> DataFrame:
     """(_site, _common): for each site with boilerplate, the keys of its common lines."""
-    keys = pages.select(F.expr(site).alias("_site"), F.expr(
-        f"array_distinct(transform(filter(split({text_column}, '\n'), l -> trim(BOTH ' \t\r' FROM l) != ''),"
-        f" l -> {_line_key('l')}))").alias("_keys"))
-    totals = keys.groupBy("_site").agg(F.count("*").alias("_pages"))
-    holding = keys.select("_site", F.explode("_keys").alias("_key")).groupBy("_site", "_key") \
-        .agg(F.count("*").alias("_holding")).where(F.col("_holding") >= min_pages)
-    common = holding.alias("h").join(totals.alias("t"), F.expr("h._site <=> t._site")) \
+    distinct = pages.select(F.expr(site).alias("_site"), F.expr(
+        f"coalesce(array_distinct(transform(filter(split({text_column}, '\n'), l -> trim(BOTH ' \t\r' FROM l) != ''),"
+        f" l -> {_line_key('l')})), array())").alias("_keys")).distinct()
+    # Each page also counts under a null key, which makes the site's total, so texts are split once.
+    counts = materialize(distinct.select("_site", F.explode(F.expr("array_append(_keys, CAST(NULL AS BINARY))")).alias("_key"))
+                         .groupBy("_site", "_key").agg(F.count("*").alias("_holding"))
+                         .where((F.col("_holding") >= min_pages) | F.col("_key").isNull()), "line-counts")
+    totals = counts.where("_key IS NULL").select("_site", F.col("_holding").alias("_pages"))
+    common = counts.where("_key IS NOT NULL").alias("h").join(totals.alias("t"), F.expr("h._site <=> t._site")) \
         .where(F.col("_holding") > F.lit(max_ratio) * F.col("_pages"))
     return common.groupBy("h._site").agg(F.collect_list("_key").alias("_common"))
 
 
 def drop_common_lines(pages: DataFrame, site: str, text_column: str = "text", max_ratio: float = MAX_RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
-    """``pages`` without the lines held by more than ``max_ratio`` of their site's pages.
+    """``pages`` without the lines held by more than ``max_ratio`` of their site's distinct pages.
 
     ``site`` is a SQL expression. Rows and columns stay as they are but for
     the text, and a new column ``lines_dropped`` counts the lines taken out.
