@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-MAX_RATIO = 0.2
+# Sections of a large site have menus and notices of their own, which a twentieth of its pages may hold.
+MAX_RATIO = 0.05
 MIN_PAGES = 5
 
 
