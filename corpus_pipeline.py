@@ -6,8 +6,8 @@ hold benchmark passages go, and what is left is encoded into pieces. Each stage
 is stored and read again before the next, so a lost executor costs part of one
 stage only.
 
-Stages that drop documents number the rows of their stored input, so repeated
-and null ids are told apart. An empty table passes through every stage.
+Stages that drop documents store their input with a number for each row, so
+repeated and null ids are told apart. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -19,15 +19,19 @@ from hirescope.llm import decontamination, language_id, line_dedup, piece_transd
 from hirescope.session import materialize
 
 
-def _without(docs: DataFrame, numbers: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose position in the stored table is in ``numbers`` (column row)."""
-    gone = materialize(numbers.select(F.col("row").alias("_gone")), "dropped-rows")
-    return docs.withColumn("_row", F.monotonically_increasing_id()) \
-        .join(gone, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row (column _row).
 
+    Numbers made while reading depend on how the files are split, which can
+    differ from one scan to the next; stored ones stay with their rows.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.select(F.monotonically_increasing_id().alias("row"), "text")
+
+def _without(numbered: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The documents whose number is not in ``numbers`` (column _row)."""
+    gone = materialize(numbers.select(F.col("_row").alias("_gone")), "dropped-rows")
+    return numbered.join(gone, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,14 +50,16 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group whose fingerprints are linked."""
-    linked = simhash.link_near_duplicates(_numbered(docs), id_column="row")
-    return _without(docs, linked.where("row != component_id"))
+    numbered = _numbered(docs)
+    linked = simhash.link_near_duplicates(numbered, id_column="_row")
+    return _without(numbered, linked.where("_row != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth are benchmark passages."""
-    found = decontamination.find_benchmark_words(_numbered(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, found.where(decontamination.contaminated()))
+    numbered = _numbered(docs)
+    found = decontamination.find_benchmark_words(numbered.select("_row", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return _without(numbered, found.where(decontamination.contaminated()))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
