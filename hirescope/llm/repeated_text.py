@@ -247,11 +247,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and kept, the bytes left.
 
-    ``docs`` must be stored and ids whole numbers: it is read several times,
-    and its rows are told apart by their position.
+    Ids must be whole numbers. The texts are stored with a number for each row
+    and read from there several times: numbers made while reading could differ
+    from one scan to the next.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
-                       F.col(text_column).alias("text"))
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
+                                   F.col(text_column).alias("text")), "numbered-texts")
     sources = rows.where("id IS NOT NULL")
     bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(sources.select("text")))
     distinct = sources.mapInArrow(_stretches_to_compare(bitmap, True), "anchor long, stretch long, id long, content binary") \

@@ -54,6 +54,27 @@ def test_removed_bytes_equal_brute_force(spark, tmp_path, monkeypatch, shard):
     assert got == brute_force(rows)
 
 
+def test_spans_stay_with_their_text_when_files_are_split_anew(spark, tmp_path, monkeypatch):
+    rows = made_up_documents()
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    store = repeated_text.materialize
+
+    def store_then_split_anew(df, name):
+        stored = store(df, name)
+        if name == "covered-spans":
+            spark.conf.set("spark.sql.files.minPartitionNum", 1)
+            spark.conf.set("spark.sql.files.openCostInBytes", 0)
+        return stored
+
+    monkeypatch.setattr(repeated_text, "materialize", store_then_split_anew)
+    try:
+        got = Counter(map(tuple, repeated_text.remove_repeated_passages(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert repeated_text.remove_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
