@@ -29,7 +29,8 @@ from ..session import materialize
 
 # Sections of a large site have menus and notices of their own, which a twentieth of its pages may hold.
 MAX_RATIO = 0.05
-MIN_PAGES = 5
+# On small sites one page, or a page and its edited copy, would be enough for the ratio.
+MIN_PAGES = 3
 
 
 def _line_key(line: str) -> str:
