@@ -113,15 +113,15 @@ def sketch_column(text_column: str, shingle: int):
     return F.arrow_udf(sketched, "struct<size:bigint,digest:binary,keys:array<bigint>,marks:binary>")(text_column)
 
 
-def set_column(text_column: str, shingle: int):
-    """Digest and shingles of a text's set."""
-    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = [shingle_set(text.as_py(), shingle).tobytes() for text in texts]
-            yield pa.StructArray.from_arrays([pa.array(map(xxhash.xxh3_128_digest, found), pa.binary()),
-                                              pa.array(found, pa.binary())], ["digest", "shingles"])
+def set_column(text_column: str, digest_column: str, shingle: int):
+    """Shingles of a text's set, null unless the set has the expected digest."""
+    def sets(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, digests in batches:
+            found = (shingle_set(text.as_py(), shingle).tobytes() for text in texts)
+            yield pa.array([shingles if xxhash.xxh3_128_digest(shingles) == digest.as_py() else None
+                            for shingles, digest in zip(found, digests, strict=True)], pa.binary())
 
-    return F.arrow_udf(sets, "struct<digest:binary,shingles:binary>")(text_column)
+    return F.arrow_udf(sets, "binary")(text_column, digest_column)
 
 
 def in_lots(members: DataFrame, group: str, weight: str, chunk: int, lot: int) -> DataFrame:
@@ -240,9 +240,12 @@ def link_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
         .withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     families = materialize(candidate_families(sets, percent).join(sets.select("node", "digest", "least", "size"), "node"), "families")
-    # Texts come back by id. Where ids repeat, the digest tells which text is meant.
-    texts = read.join(families, F.col("id").eqNullSafe(F.col("least"))).select("node", "digest", set_column("text", shingle).alias("s"))
-    shingles = texts.where("s.digest = digest").groupBy("node").agg(F.any_value("s.shingles").alias("shingles"))
+    # Texts come back by id. Where ids repeat, the digest tells which text is meant. The list of families grows with
+    # the corpus, so it is never broadcast.
+    wanted = families.select("node", "digest", "least").hint("merge")
+    texts = read.join(wanted, F.col("id").eqNullSafe(F.col("least")))
+    shingles = texts.select("node", set_column("text", "digest", shingle).alias("shingles")) \
+        .groupBy("node").agg(F.any_value("shingles", True).alias("shingles"))
     wholes = families.groupBy("family").agg(F.sum("size").alias("whole"))
     members = families.select("node", "family", "size").join(wholes, "family")
     dealt = in_lots(members, "family", "size", CHUNK_SHINGLES, LOT_SHINGLES).select("lot", "meeting", "node").join(shingles, "node")
