@@ -96,13 +96,17 @@ def versions_to_store(stored: DataFrame, postings_raw: DataFrame, updates: DataF
     """Cleaned versions that ``stored`` lacks: new postings, and versions that beat the stored ones.
 
     The stored rows' own stamps tell what was applied before, so late rows
-    count and nothing that lost or is stored already is parsed again.
+    count and nothing that lost or is stored already is parsed again. Keys and
+    stamps decide; the texts of the winners alone are fetched afterwards.
     """
-    offered = latest_versions(_original_versions(postings_raw).unionByName(_update_versions(updates)))
-    known = stored.select(*[F.col(c).alias(f"_known_{c}") for c in ("posting_id", "updated_at", "update_id")])
-    fresh = offered.join(known, F.col("posting_id").eqNullSafe(F.col("_known_posting_id"))
-                         & (_version_order("_known_") >= _version_order()), "left_anti")
-    return clean_versions(fresh)
+    offered = _original_versions(postings_raw).unionByName(_update_versions(updates)).drop("_origin")
+    newest = offered.groupBy("posting_id").agg(F.max(_version_order()).alias("_newest"))
+    known = stored.groupBy("posting_id").agg(F.max(_version_order()).alias("_known")).withColumnRenamed("posting_id", "_id")
+    fresh = newest.join(known, F.col("posting_id").eqNullSafe(F.col("_id")) & (F.col("_known") >= F.col("_newest")), "left_anti") \
+        .withColumnRenamed("posting_id", "_id")
+    won = offered.join(fresh, F.col("posting_id").eqNullSafe(F.col("_id")) & (_version_order() == F.col("_newest")), "left_semi")
+    # Repeated deliveries of one version win together and are the same row.
+    return clean_versions(won.dropDuplicates(["posting_id"]))
 
 
 def cleaned_refetches(updates: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema as S
+from ..operators import dashboard as D
 from ..operators import profiles as PR
 from ..operators import updates as U
 from ..operators.vocabulary import industry_vocabulary
 from ..session import fresh_folder, materialize
-from ..sources.snapshots import AppendedTable, SnapshotStore
+from ..sources.snapshots import AppendedTable, LoadedTable
 from ..sources.tables import read_table
 from ..streaming import jobs as J
 from .common import raw_postings
@@ -58,26 +59,25 @@ def run_stream_clean_postings(spark: SparkSession, data_dir: str, folder: str |
 
 def run_stream_city_openings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or fresh_folder(spark, "stream_city_openings")
-    store = SnapshotStore(spark, f"{folder}/table")
-    J.city_openings_stream(_stream(spark, data_dir, "job_postings"), store, f"{folder}/checkpoint").awaitTermination()
-    return store.read()
+    table = LoadedTable(spark, f"{folder}/table", J.CITY_TOTALS)
+    J.city_openings_stream(_stream(spark, data_dir, "job_postings"), table, f"{folder}/checkpoint").awaitTermination()
+    return J.merged_totals(table.read(), [])
 
 
 def run_stream_daily_new_postings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or fresh_folder(spark, "stream_daily")
-    store = SnapshotStore(spark, f"{folder}/table")
-    J.daily_new_postings_stream(_stream(spark, data_dir, "job_postings"), store,
-                                f"{folder}/checkpoint").awaitTermination()
-    return store.read()
+    table = LoadedTable(spark, f"{folder}/table", J.DAILY_TOTALS)
+    J.daily_new_postings_stream(_stream(spark, data_dir, "job_postings"), table, f"{folder}/checkpoint").awaitTermination()
+    return J.merged_totals(table.read(), ["day"])
 
 
 def run_stream_profession_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or fresh_folder(spark, "stream_report")
-    store = SnapshotStore(spark, f"{folder}/table")
-    professions = materialize(read_table(spark, data_dir, "professions"), "professions")
-    J.profession_report_stream(_stream(spark, data_dir, "job_postings"), professions, store,
-                               f"{folder}/checkpoint").awaitTermination()
-    return store.read()
+    table = LoadedTable(spark, f"{folder}/table", J.SUMMARY)
+    J.postings_summary_stream(_stream(spark, data_dir, "job_postings"), table, f"{folder}/checkpoint").awaitTermination()
+    # The report reads the summary several times: merge it once.
+    summary = materialize(J.merged_summary(table.read()), "stream_summary")
+    return D.profession_report_from_summary(summary, read_table(spark, data_dir, "professions"))
 
 
 def run_stream_profession_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

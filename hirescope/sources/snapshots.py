@@ -5,18 +5,10 @@ its rows, and readers choose the winner per key. Writing costs as much as the
 load, not as the table. A load that was stopped half-way is simply run again,
 since a row that is stored twice wins once.
 
-:class:`SnapshotStore` serves small results that change as a whole. Each new
-result is written as the next version, then recorded in a manifest:
-
-    <root>/data/v=<version>/<attempt>/part-*.parquet
-    <root>/manifest/attempt=<attempt>/part-*.parquet   (version, path)
-
-A version counts once its manifest entry is committed, and the entry is
-written only after the version's data is committed. A job stopped mid-write
-therefore leaves an attempt without an entry, which readers never see, and
-a restarted job writes a fresh attempt. Nothing is deleted. The manifest is
-an ordinary Parquet table, so the root may be on any file system Spark
-reads.
+:class:`LoadedTable` serves jobs that add results up, or replace them as a
+whole. Each load is a folder of its own, written by Spark, and counts once
+Spark has marked it as complete. A load that was stopped is written again under
+the same number, and of several complete copies one counts. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -25,11 +17,8 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST = "version long, path string"
-
 
 def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The rows under ``path``; none when nothing has been written there."""
@@ -55,34 +44,36 @@ class AppendedTable:
         rows.write.mode("append").parquet(self.root)
 
 
-class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str):
+class LoadedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = spark.createDataFrame([], schema).schema
+
+    def loads(self) -> dict[int, str]:
+        """Number and folder of every complete load, in order."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/load=*/copy=*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+        folders = sorted((mark.getPath().getParent() for mark in found), key=str)
+        return dict(sorted((int(f.getParent().getName().removeprefix("load=")), f.toString()) for f in folders))
 
-    def _latest(self) -> tuple[int, str] | None:
-        # An entry whose write was cut off leaves a folder without files, hence the declared schema.
-        manifest = read_if_stored(self.spark, f"{self.root}/manifest", MANIFEST)
-        # The manifest holds one small row per committed version.
-        row = manifest.orderBy(F.desc("version")).limit(1).first()
-        return None if row is None else (row["version"], row["path"])
+    def write(self, number: int, rows: DataFrame) -> None:
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/load={number}/copy=c{uuid.uuid4().hex}")
 
-    def latest_version(self) -> int | None:
-        latest = self._latest()
-        return None if latest is None else latest[0]
+    def add(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the next load."""
+        self.write(max(self.loads(), default=-1) + 1, rows)
 
     def read(self) -> DataFrame:
-        """The latest committed version."""
-        latest = self._latest()
-        if latest is None:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(latest[1])
-
-    def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version``, record it, and return it read back."""
-        attempt = uuid.uuid4().hex
-        target = f"{self.root}/data/v={version:012d}/{attempt}"
-        df.write.parquet(target)
-        entry = self.spark.createDataFrame([(version, target)], MANIFEST)
-        entry.coalesce(1).write.parquet(f"{self.root}/manifest/attempt={attempt}")
-        return self.spark.read.parquet(target)
+        """The rows of all loads, with the number of their load in the column ``load``."""
+        return self._read([*self.loads().values()])
+
+    def newest(self) -> DataFrame:
+        """The rows of the last load; none when nothing has been written."""
+        return self._read([*self.loads().values()][-1:]).drop("load")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("load", T.LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)

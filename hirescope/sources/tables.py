@@ -42,11 +42,25 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+# Files that have the columns declared for them. Parquet files never change, so each is checked once per session's process.
+_checked: set[tuple[str, str]] = set()
+
+
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``declared``, failing on missing or mistyped columns."""
-    stored = spark.read.format(fmt).load(path)  # reads the footer only, no data
+    """Read ``path`` with ``declared``, failing on missing or mistyped columns.
+
+    A folder may hold files of several origins, so the footer of each file is
+    checked: Spark itself would read a column that one file lacks as NULLs.
+    """
+    stored = spark.read.format(fmt).load(path)  # reads one footer, no data
     check_schema(stored.schema, declared, path)
+    files = stored.inputFiles()
+    new = [f for f in files if (f, declared.simpleString()) not in _checked] if len(files) > 1 else []
+    with ThreadPoolExecutor(FOOTER_READERS) as readers:
+        for file, found in zip(new, readers.map(lambda f: spark.read.format(fmt).load(f).schema, new), strict=True):
+            check_schema(found, declared, file)
+            _checked.add((file, declared.simpleString()))
     return stored.select(*declared.fieldNames())
 
 
@@ -56,18 +70,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_postings(spark: SparkSession, source: str) -> DataFrame:
-    """Raw postings, every stored row unchanged, with the declared schema.
-
-    Deliveries may hold files of several origins, so the footer of each file is
-    checked: Spark itself would read a column that one file lacks as NULLs.
-    """
-    postings = read_declared(spark, source, S.JOB_POSTINGS)
-    files = postings.inputFiles()
-    if len(files) > 1:
-        with ThreadPoolExecutor(FOOTER_READERS) as readers:
-            for file, found in zip(files, readers.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
-                check_schema(found, S.JOB_POSTINGS, file)
-    return postings
+    """Raw postings, every stored row unchanged, with the declared schema."""
+    return read_declared(spark, source, S.JOB_POSTINGS)
 
 
 # Column names of a dashboard database's postings table `job`: key, title,

@@ -6,9 +6,10 @@ Progress lives in the query's checkpoint folder, so a stopped job restarts
 where it left off: file sinks commit each batch exactly once, and batch
 handlers write results that a replayed batch reproduces unchanged.
 
-Aggregating jobs keep running totals in Spark's state store and write the
-whole result table of each batch as a new snapshot version. Upserting jobs
-append what each batch brings; readers choose the winner per key.
+Aggregating jobs store what each batch adds, already summed up, and readers
+add the batches together, so a batch costs as much as its own rows and late
+rows simply add to their own group. Upserting jobs append what each batch
+brings; readers choose the winner per key.
 """
 
 from __future__ import annotations
@@ -22,14 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schema as S
 from ..functions.dates import utc_day
 from ..functions.text import fold
-from ..operators import dashboard as D
 from ..operators import measures as M
 from ..operators import profiles as PR
 from ..operators import updates as U
 from ..operators.cleaning import CLEANED_POSTINGS_SQL, clean_postings
 from ..operators.vocabulary import INDUSTRY_VOCABULARY_SQL
 from ..session import materialize
-from ..sources.snapshots import AppendedTable, SnapshotStore
+from ..sources.snapshots import AppendedTable, LoadedTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -84,77 +84,63 @@ def keyword_matches_stream(searches: DataFrame, vocabulary: DataFrame, target: s
 
 # ---------------------------------------------------------------- aggregating
 
-def _snapshot_each_batch(store: SnapshotStore, shape: Callable[[DataFrame], DataFrame]):
-    """A batch handler writing ``shape(batch)`` as the snapshot of that batch."""
+CITY_TOTALS = "key string, city string, postings long, openings long"
+DAILY_TOTALS = f"day date, {CITY_TOTALS}"
+SUMMARY = ("industry_raw string, dimension string, key string, midpoint long, name string, postings long, openings long, "
+           "annual_max long, salary_rows long")
+
+
+def _store_each_batch(table: LoadedTable, reduce: Callable[[DataFrame], DataFrame]):
+    """A batch handler writing ``reduce(batch)`` under the batch's number; a replayed batch counts once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.commit(shape(batch), batch_id)
+        table.write(batch_id, reduce(batch))
     return handle
 
 
-def city_openings_stream(postings: DataFrame, store: SnapshotStore, checkpoint: str,
-                         once: bool = True) -> StreamingQuery:
-    """Running postings and openings per folded city, kept in the state store."""
-    cleaned = clean_postings(postings)
-    totals = cleaned.groupBy(fold("city").alias("_key")).agg(
-        F.min("city").alias("city"), F.count(F.lit(1)).alias("postings"), F.sum("headcount").alias("_h"))
+def _city_totals(rows: DataFrame, by: list[str], key, postings, openings) -> DataFrame:
+    return rows.groupBy(*by, key.alias("key")).agg(
+        F.min("city").alias("city"), postings.cast("long").alias("postings"), F.coalesce(openings, F.lit(0)).cast("long").alias("openings"))
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select("city", "postings", F.coalesce("_h", F.lit(0)).cast("long").alias("openings"))
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(store, shape)),
-                  checkpoint, once)
+def merged_totals(stored: DataFrame, by: list[str]) -> DataFrame:
+    """Postings and openings per city, and per column in ``by``, from the totals of all batches."""
+    return _city_totals(stored, by, F.col("key"), F.sum("postings"), F.sum("openings")).drop("key")
 
 
-def daily_new_postings_stream(postings: DataFrame, store: SnapshotStore, checkpoint: str,
-                              once: bool = True) -> StreamingQuery:
-    """Running postings and openings per UTC crawl day and folded city.
+def city_openings_stream(postings: DataFrame, table: LoadedTable, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Store each batch's postings and openings per folded city; ``merged_totals`` adds them up."""
+    def reduce(batch: DataFrame) -> DataFrame:
+        return _city_totals(clean_postings(batch), [], fold("city"), F.count("*"), F.sum("headcount"))
+
+    return _start(postings.writeStream.foreachBatch(_store_each_batch(table, reduce)), checkpoint, once)
+
+
+def daily_new_postings_stream(postings: DataFrame, table: LoadedTable, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Store each batch's postings and openings per UTC crawl day and folded city.
 
     No watermark: a late row is added to its own day whenever it arrives.
-    The state holds one row per (day, city) pair, which grows with the
-    calendar, not with the postings.
     """
-    cleaned = clean_postings(postings)
-    totals = cleaned.groupBy(utc_day("crawled_at").alias("day"), fold("city").alias("_key")).agg(
-        F.min("city").alias("city"), F.count(F.lit(1)).alias("postings"), F.sum("headcount").alias("_h"))
+    def reduce(batch: DataFrame) -> DataFrame:
+        dated = clean_postings(batch).withColumn("day", utc_day("crawled_at"))
+        return _city_totals(dated, ["day"], fold("city"), F.count("*"), F.sum("headcount"))
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select("day", "city", "postings", F.coalesce("_h", F.lit(0)).cast("long").alias("openings"))
+    return _start(postings.writeStream.foreachBatch(_store_each_batch(table, reduce)), checkpoint, once)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(store, shape)),
-                  checkpoint, once)
 
+def postings_summary_stream(postings: DataFrame, table: LoadedTable, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Store the summary of each batch's postings; ``merged_summary`` merges them.
 
-def profession_report_stream(postings: DataFrame, professions: DataFrame, store: SnapshotStore,
-                             checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep the report for ``professions`` current while postings arrive.
-
-    The state store keeps the postings summary (merged measures by industry
-    text, dimension, label and midpoint); after each batch the report is
-    recomputed from that summary, never from the postings, and stored.
+    Any profession's report follows from the merged summary, never from the postings.
     """
-    cleaned = clean_postings(postings)
-    s = F.expr(M.MIDPOINT_SQL)
-    cells = F.array(*[
-        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"),
-                 (s if d == M.MIDPOINT_DIMENSION else F.lit(None).cast("long")).alias("midpoint"))
-        for d in M.DIMENSIONS])
-    exploded = cleaned.select("industry_raw", "headcount", "annual_max", s.alias("_s"),
-                              F.explode(cells).alias("_c")).select(
-        "industry_raw", "headcount", "annual_max", "_s", "_c.dimension", "_c.value", "_c.midpoint")
-    summary = exploded.groupBy("industry_raw", "dimension", fold("value").alias("key"), "midpoint").agg(
-        F.min("value").alias("name"), F.count(F.lit(1)).alias("postings"),
-        F.sum("headcount").alias("_h"), F.max("annual_max").alias("annual_max"),
-        F.count("_s").alias("salary_rows"))
-
-    def shape(batch: DataFrame) -> DataFrame:
-        merged = batch.select("industry_raw", "dimension", "key", "midpoint", "name", "postings",
-                              F.coalesce("_h", F.lit(0)).cast("long").alias("openings"), "annual_max",
-                              "salary_rows")
-        # The report reads the summary several times: store it once per batch.
-        return D.profession_report_from_summary(materialize(merged, "stream_summary"), professions)
-
-    return _start(summary.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(store, shape)),
-                  checkpoint, once)
+    def reduce(batch: DataFrame) -> DataFrame:
+        return M.postings_summary(clean_postings(batch))
+
+    return _start(postings.writeStream.foreachBatch(_store_each_batch(table, reduce)), checkpoint, once)
+
+
+def merged_summary(stored: DataFrame) -> DataFrame:
+    """One postings summary from those of all batches."""
+    return M.fold_measures(stored, ["industry_raw", "dimension", "key", "midpoint"])
 
 
 # ---------------------------------------------------------------- upserting
