@@ -347,8 +347,8 @@ FROM t
 """
 
 
-def _report_sql(professions_sql: str) -> str:
-    """DuckDB statement of the eleven metrics for every profession of ``professions_sql``."""
+def report_sql(professions_sql: str, postings_sql: str = CLEANED_POSTINGS_SQL) -> str:
+    """DuckDB statement of the eleven metrics for every profession of ``professions_sql``, over cleaned postings."""
     def top(metric: str, column: str, k: int) -> str:
         return f"""
 SELECT profession, '{metric}' AS metric, rank, name, openings AS value FROM (
@@ -370,7 +370,7 @@ FROM (SELECT * FROM (
       WHERE rank <= {k})"""
 
     return f"""
-WITH postings AS ({CLEANED_POSTINGS_SQL}),
+WITH postings AS ({postings_sql}),
 p AS (SELECT DISTINCT profession FROM ({professions_sql}) WHERE profession IS NOT NULL),
 m AS (SELECT p.profession, c.* FROM p JOIN postings c ON contains(lower(c.industry_raw), lower(p.profession))),
 cities AS (SELECT * FROM (VALUES (1, '北京'), (2, '上海'), (3, '广州'), (4, '深圳'), (5, '成都')) t(city_no, city)),
@@ -417,7 +417,7 @@ SELECT profession, metric, CAST(rank AS INTEGER) AS rank, name, CAST(value AS BI
 """
 
 
-PROFESSION_REPORT_SQL = _report_sql("SELECT profession FROM professions")
+PROFESSION_REPORT_SQL = report_sql("SELECT profession FROM professions")
 
 VOCABULARY_TERMS_SQL = r"""
 SELECT DISTINCT term FROM (
@@ -426,11 +426,11 @@ SELECT DISTINCT term FROM (
 WHERE term <> ''
 """
 
-PROFESSION_REPORT_ALL_TERMS_SQL = _report_sql(f"SELECT term AS profession FROM ({VOCABULARY_TERMS_SQL})")
+PROFESSION_REPORT_ALL_TERMS_SQL = report_sql(f"SELECT term AS profession FROM ({VOCABULARY_TERMS_SQL})")
 
 PROFILE_REPORTS_SQL = f"""
 WITH chosen AS (SELECT DISTINCT account, profession FROM accounts WHERE profession IS NOT NULL AND profession <> ''),
-report AS ({_report_sql("SELECT profession FROM accounts WHERE profession IS NOT NULL AND profession <> ''")})
+report AS ({report_sql("SELECT profession FROM accounts WHERE profession IS NOT NULL AND profession <> ''")})
 SELECT c.account, c.profession, r.metric, r.rank, r.name, r.value FROM chosen c JOIN report r USING (profession)
 """
 

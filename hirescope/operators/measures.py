@@ -30,6 +30,9 @@ DIMENSIONS = ("title", "city", "industry", "experience", "company_type", "educat
 MIDPOINT_DIMENSION = "city"
 
 MEASURE_COLUMNS = ["name", "postings", "openings", "annual_max", "salary_rows"]
+SUMMARY_COLUMNS = ["industry_raw", "dimension", "key", "midpoint", *MEASURE_COLUMNS]
+SUMMARY_SCHEMA = ("industry_raw string, dimension string, key string, midpoint long, name string, postings long, openings long, "
+                  "annual_max long, salary_rows long")
 
 
 # annual_min + annual_max: 24 times the monthly salary midpoint.
@@ -87,8 +90,7 @@ def postings_summary(postings: DataFrame) -> DataFrame:
     Rows with NULL industry_raw are kept, since city shares divide by all
     openings of a city.
     """
-    return measure_groups(postings, ["industry_raw"]).select(
-        "industry_raw", "dimension", "key", "midpoint", *MEASURE_COLUMNS)
+    return measure_groups(postings, ["industry_raw"]).select(*SUMMARY_COLUMNS)
 
 
 def profession_facts(summary: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -124,5 +126,9 @@ SELECT industry_raw, '{dimension}' AS dimension, lower(rtrim({dimension})) AS ke
 FROM postings GROUP BY industry_raw, lower(rtrim({dimension})), {midpoint}"""
 
 
-POSTINGS_SUMMARY_SQL = (f"WITH postings AS ({CLEANED_POSTINGS_SQL})"
-                        + " UNION ALL ".join(_summary_part(d) for d in DIMENSIONS))
+def summary_sql(postings_sql: str) -> str:
+    """DuckDB statement of the summary of the cleaned postings of ``postings_sql``."""
+    return f"WITH postings AS ({postings_sql})" + " UNION ALL ".join(_summary_part(d) for d in DIMENSIONS)
+
+
+POSTINGS_SUMMARY_SQL = summary_sql(CLEANED_POSTINGS_SQL)

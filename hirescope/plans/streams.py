@@ -16,6 +16,7 @@ from .. import schema as S
 from ..operators import dashboard as D
 from ..operators import profiles as PR
 from ..operators import updates as U
+from ..operators.measures import SUMMARY_SCHEMA
 from ..operators.vocabulary import industry_vocabulary
 from ..session import fresh_folder, materialize
 from ..sources.snapshots import AppendedTable, LoadedTable
@@ -73,7 +74,7 @@ def run_stream_daily_new_postings(spark: SparkSession, data_dir: str, folder: st
 
 def run_stream_profession_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or fresh_folder(spark, "stream_report")
-    table = LoadedTable(spark, f"{folder}/table", J.SUMMARY)
+    table = LoadedTable(spark, f"{folder}/table", SUMMARY_SCHEMA)
     J.postings_summary_stream(_stream(spark, data_dir, "job_postings"), table, f"{folder}/checkpoint").awaitTermination()
     # The report reads the summary several times: merge it once.
     summary = materialize(J.merged_summary(table.read()), "stream_summary")

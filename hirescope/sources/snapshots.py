@@ -76,4 +76,4 @@ class LoadedTable:
         schema = T.StructType([*self.schema.fields, T.StructField("load", T.LongType())])
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders).select(*schema.fieldNames())

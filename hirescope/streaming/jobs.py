@@ -86,8 +86,6 @@ def keyword_matches_stream(searches: DataFrame, vocabulary: DataFrame, target: s
 
 CITY_TOTALS = "key string, city string, postings long, openings long"
 DAILY_TOTALS = f"day date, {CITY_TOTALS}"
-SUMMARY = ("industry_raw string, dimension string, key string, midpoint long, name string, postings long, openings long, "
-           "annual_max long, salary_rows long")
 
 
 def _store_each_batch(table: LoadedTable, reduce: Callable[[DataFrame], DataFrame]):
