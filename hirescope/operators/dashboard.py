@@ -252,6 +252,10 @@ matched AS (SELECT * FROM postings WHERE contains(lower(industry_raw), lower('
 
 FILTER_PROFESSION_SQL = f"WITH {_MATCHED} SELECT posting_id, industry_raw FROM matched"
 
+WILDCARD_PROFESSION_SEARCH_SQL = """
+SELECT posting_id, industry_raw FROM job_postings WHERE regexp_matches(industry_raw, '计算机.件.*服务', 'is')
+"""
+
 TOTAL_OPENINGS_SQL = f"WITH {_MATCHED} SELECT CAST(coalesce(sum(headcount), 0) AS BIGINT) AS openings FROM matched"
 
 MAX_ANNUAL_SALARY_SQL = (

@@ -15,20 +15,30 @@ its work grows with the number of distinct texts, not with texts x patterns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import contains_ci
 
 
+def like_pattern(p: str) -> str:
+    """The pattern for LIKE that finds ``p`` anywhere in a text.
+
+    ``%`` stands for any run of characters and ``_`` for exactly one; after a
+    backslash both are plain. Any other backslash is a character like the rest.
+    """
+    return "%" + re.sub(r"\\(?![%_])", r"\\\\", p) + "%"
+
+
 def filter_profession(postings: DataFrame, p: str, pattern: bool = False) -> DataFrame:
     """Postings whose raw industry text contains ``p``, case ignored.
 
-    With ``pattern=True``, ``%`` and ``_`` in ``p`` are wildcards, and the text
-    matches when any part of it does.
+    With ``pattern=True``, ``p`` may hold wildcards (see :func:`like_pattern`).
     """
     if pattern:
-        return postings.filter(F.col("industry_raw").ilike(f"%{p}%"))
+        return postings.filter(F.col("industry_raw").ilike(like_pattern(p)))
     return postings.filter(contains_ci("industry_raw", F.lit(p)))
 
 

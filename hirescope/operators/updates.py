@@ -32,6 +32,11 @@ def _update_versions(updates: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("updated_at"), "update_id", F.lit(1).alias("_origin"))
 
 
+def all_versions(postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Original rows and re-fetches together, columns as :data:`VERSION_COLUMNS`."""
+    return _original_versions(postings_raw).unionByName(_update_versions(updates)).select(*VERSION_COLUMNS)
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per posting_id: the winning version, columns as :data:`VERSION_COLUMNS`."""
     order = F.struct("updated_at", "_origin", F.coalesce("update_id", F.lit(-(2 ** 63))))
@@ -99,7 +104,7 @@ def versions_to_store(stored: DataFrame, postings_raw: DataFrame, updates: DataF
     count and nothing that lost or is stored already is parsed again. Keys and
     stamps decide; the texts of the winners alone are fetched afterwards.
     """
-    offered = _original_versions(postings_raw).unionByName(_update_versions(updates)).drop("_origin")
+    offered = all_versions(postings_raw, updates)
     newest = offered.groupBy("posting_id").agg(F.max(_version_order()).alias("_newest"))
     known = stored.groupBy("posting_id").agg(F.max(_version_order()).alias("_known")).withColumnRenamed("posting_id", "_id")
     fresh = newest.join(known, F.col("posting_id").eqNullSafe(F.col("_id")) & (F.col("_known") >= F.col("_newest")), "left_anti") \

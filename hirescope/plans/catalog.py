@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import distributions as X
+from ..operators import history as H
 from ..operators import imputation as IM
+from ..operators import logins as L
 from ..operators import profiles as PR
 from ..operators import trends as TR
 from ..operators import titles as TI
@@ -95,6 +97,22 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posting_updates")
 
 
+def run_searches_before_login(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which typed searches lead to which professions."""
+    return L.searches_before_login(read_table(spark, data_dir, "keyword_searches"), read_table(spark, data_dir, "profession_changes"))
+
+
+def run_new_since_last_login(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and openings for each account's profession since its last login."""
+    return L.new_since_last_login(cleaned_postings(spark, data_dir), read_table(spark, data_dir, "accounts"),
+                                  read_table(spark, data_dir, "profession_changes"))
+
+
+def run_posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the history of every posting's texts."""
+    return store(spark, H.posting_history(raw_postings(spark, data_dir), read_table(spark, data_dir, "posting_updates")), "posting_history")
+
+
 def run_upsert_posting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the upserted raw postings table and return it."""
     return store(spark, U.upsert_posting_updates(raw_postings(spark, data_dir), _updates(spark, data_dir)),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..operators import updates as U
 from ..operators.dashboard import profession_report_from_summary, report_sql
+from ..operators.history import report_changes
 from ..operators.measures import SUMMARY_COLUMNS, SUMMARY_SCHEMA, postings_summary, summary_sql
 from ..operators.profiles import MAINTAIN_PROFILES_SQL, maintain_profiles
 from ..operators.vocabulary import industry_vocabulary
@@ -119,6 +120,18 @@ def run_refresh_summary(spark: SparkSession, data_dir: str, folder: str | None =
     return tables.current_summary()
 
 
+def run_report_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """What a load of re-fetches changes on the dashboards of the requested professions."""
+    tables = DashboardTables(spark, folder or fresh_folder(spark, "report_changes"))
+    professions, reports = read_table(spark, data_dir, "professions"), []
+    for updates in (spark.createDataFrame([], S.POSTING_UPDATES), read_table(spark, data_dir, "posting_updates")):
+        store_postings(tables, raw_postings(spark, data_dir), updates)
+        refresh_summary(tables)
+        summary = materialize(tables.current_summary(), "summary")
+        reports.append(profession_report_from_summary(summary, professions))
+    return report_changes(*reports)
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the stored tables.
 
