@@ -17,7 +17,8 @@ short list per site and joined to the pages.
 Lines compare without surrounding white space; blank lines are never dropped.
 A null site is a site of its own. Null texts stay null and count, like blank
 ones, as one page without lines. A site with fewer than ``min_pages`` distinct
-pages holding the line keeps it.
+pages holding the line keeps it. Pages whose URL is invalid have no host and
+make up one site.
 """
 
 from __future__ import annotations
@@ -54,19 +55,24 @@ def common_lines(pages: DataFrame, site: str, text_column: str, max_ratio: float
 
 
 def drop_common_lines(pages: DataFrame, site: str, text_column: str = "text", max_ratio: float = MAX_RATIO,
-                      min_pages: int = MIN_PAGES) -> DataFrame:
+                      min_pages: int = MIN_PAGES, max_loss: float = 1.0) -> DataFrame:
     """``pages`` without the lines held by more than ``max_ratio`` of their site's distinct pages.
 
     ``site`` is a SQL expression. Rows and columns stay as they are but for
     the text, and a new column ``lines_dropped`` counts the lines taken out.
+
+    A page that would lose more than ``max_loss`` of its characters stays as it
+    is. So much in common with other pages makes it a copy of them with small
+    changes, whose text would otherwise vanish from all copies.
     """
     common = materialize(common_lines(pages, site, text_column, max_ratio, min_pages), "common-lines")
     # The page travels as one value, so none of its columns can clash with those of the join.
     rows = pages.select(F.struct("*").alias("page"), F.expr(site).alias("page_site"), F.col(text_column).alias("text"))
     kept = rows.join(common, F.expr("page_site <=> _site"), "left").withColumn("kept", F.expr(
         f"filter(split(text, '\n'), l -> NOT array_contains(_common, {_line_key('l')}))"))
-    changed = F.expr("_common IS NOT NULL AND text IS NOT NULL")
-    text = F.when(changed, F.array_join("kept", "\n")).otherwise(F.col("text")).alias(text_column)
+    rest = F.array_join("kept", "\n")
+    changed = F.expr("_common IS NOT NULL AND text IS NOT NULL") & (F.length(rest) >= F.lit(1 - max_loss) * F.length("text"))
+    text = F.when(changed, rest).otherwise(F.col("text")).alias(text_column)
     dropped = F.when(changed, F.size(F.split("text", "\n")) - F.size("kept")).otherwise(0).cast("long")
     return kept.select(*(text if c == text_column else F.col("page").getField(c).alias(c)
                          for c in pages.columns if c != "lines_dropped"), dropped.alias("lines_dropped"))
@@ -83,6 +89,6 @@ def page_lines(html: str) -> str:
 def drop_page_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawled page's visible text without the boilerplate of its host."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    visible = pages.select("page_id", F.expr("lower(parse_url(url, 'HOST'))").alias("host"),
+    visible = pages.select("page_id", F.expr("lower(try_parse_url(url, 'HOST'))").alias("host"),
                            F.expr(page_lines("html")).alias("text"))
     return drop_common_lines(visible, "host")
