@@ -42,8 +42,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document, without the lines that are common in its source."""
-    return line_dedup.drop_common_lines(docs, "source") \
+    """Every document, without the lines that are common in its source; edited copies stay whole for the next stage."""
+    return line_dedup.drop_common_lines(docs, "source", max_loss=0.5) \
         .withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))) \
         .select(*docs.columns)
 

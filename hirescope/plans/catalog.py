@@ -191,8 +191,8 @@ def run_salary_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw titles grouped into clusters of spelling variants."""
-    return TI.title_clusters(raw_postings(spark, data_dir))
+    """Raw titles grouped into clusters that mean the same job."""
+    return TI.title_clusters(raw_postings(spark, data_dir), read_table(spark, data_dir, "title_jobs"))
 
 
 def run_industry_family_report(spark: SparkSession, data_dir: str) -> DataFrame:

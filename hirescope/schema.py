@@ -75,6 +75,8 @@ CITY_COORDINATES = T.StructType(
     ]
 )
 
+TITLE_JOBS = T.StructType([T.StructField("title", T.StringType()), T.StructField("job", T.StringType())])
+
 TABLES: dict[str, T.StructType] = {
     "job_postings": JOB_POSTINGS,
     "posting_updates": POSTING_UPDATES,
@@ -84,6 +86,7 @@ TABLES: dict[str, T.StructType] = {
     "keyword_searches": KEYWORD_SEARCHES,
     "professions": PROFESSIONS,
     "city_coordinates": CITY_COORDINATES,
+    "title_jobs": TITLE_JOBS,
 }
 
 # Columns that cleaning adds, in output order.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from hirescope.operators import imputation as IM
 from hirescope.operators import titles as TI
 from hirescope.plans import catalog
 from hirescope.plans.common import cleaned_postings
-from hirescope.sources.tables import read_postings
+from hirescope.sources.tables import read_postings, read_table
 
 from .conftest import data_root
 
@@ -85,6 +85,28 @@ def test_title_clusters_join_spelling_variants(spark):
     assert got["C#工程师"] not in java | cpp and java != cpp
 
 
+def test_title_clusters_find_the_jobs_of_titles_sorted_by_hand(spark, sf_small):
+    """A quarter of the sorted titles is held out: pairs of them in one cluster against pairs of one job."""
+    titles = read_table(spark, sf_small, "title_jobs").where("job IS NOT NULL").withColumnRenamed("title", "title_raw")
+    held_out = titles.where("crc32(title_raw) % 4 = 0")
+    sample = titles.where("crc32(title_raw) % 4 != 0").withColumnRenamed("title_raw", "title")
+    rows = TI.title_clusters(held_out, sample).join(held_out, "title_raw").collect()
+
+    def pairs(*columns):
+        return sum(n * (n - 1) // 2 for n in Counter(tuple(r[c] for c in columns) for r in rows).values())
+
+    assert pairs("job") > 1000
+    assert pairs("job", "cluster") >= 0.98 * pairs("cluster")  # precision
+    assert pairs("job", "cluster") >= 0.95 * pairs("job")  # recall
+
+
+def test_title_cores_keep_what_makes_the_job(spark):
+    cores = {"急招高级Java开发岗位": "java开发", "招聘专员": "招聘专员", "高薪诚聘【双休】资深C++工程师人员": "c++工程师", "急招": "急招", "岗位": "岗位", "高级": "高级",
+             "": "", None: None}
+    got = spark.createDataFrame([(t,) for t in cores], "title string").select("title", TI.title_core("title").alias("core")).collect()
+    assert {r.title: r.core for r in got} == cores
+
+
 def test_title_clusters_keep_every_posting(spark, sf_small):
     got = catalog.run_title_clusters(spark, sf_small)
     totals = got.agg(F.sum("postings")).first()[0]
