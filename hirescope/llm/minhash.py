@@ -49,8 +49,8 @@ FACTOR, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 CHUNK_SETS = 1024
 CHUNK_SHINGLES = 1 << 19
 # Rows and shingles handed to a task at once.
-LOT_SETS = 1 << 16
-LOT_SHINGLES = 1 << 21
+LOT_SETS = 1 << 10
+LOT_SHINGLES = 1 << 19
 
 
 def mixed(numbers: np.ndarray) -> np.ndarray:
