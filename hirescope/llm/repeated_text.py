@@ -5,19 +5,20 @@ document with a smaller id. The strings are found with suffix arrays. To keep
 equal strings together without comparing every shard with every other, the
 text is cut by content:
 
-1. Each string of ``LENGTH`` bytes has an anchor, the ``GRAM`` bytes in it with
+1. Documents are stored in lots of about a megabyte, so that every later step
+   can name a piece of text by its lot and its number in it.
+2. Each string of ``LENGTH`` bytes has an anchor, the ``GRAM`` bytes in it with
    the smallest hash. Neighbouring strings mostly share their anchor; such a
    run of strings is one stretch of text. Equal strings have equal anchors.
-2. Anchors that occur only once cannot lie in a repeated string. A bitmap of
-   fixed size, filled from all documents, tells most of them; mistakes only
-   cost time.
-3. The stretches that are left are sent to shards by anchor, equal stretches
-   as one with their smallest document id. A shard sorts its suffixes by
-   doubling the sorted depth of groups still tied (Larsson and Sadakane), and
-   neighbours with ``LENGTH`` bytes in common are the same string.
-4. A stretch that an earlier document holds is covered whole. In the first
-   document to hold it, only strings that other stretches have from still
-   earlier documents are.
+3. Only hashes of anchors and stretches are dealt to tasks, once per lot however
+   often the lot repeats them. A stretch that an earlier document holds is
+   covered whole. One bit per stretch goes back to say so, and another one asks
+   for the text of the first copy where an anchor has different stretches.
+4. Those texts are sent to shards by the anchor and the bytes on its left or
+   right, one of which every string around it holds in full, so that a frequent
+   phrase with many surroundings spreads over many tasks. A shard sorts its
+   suffixes by doubling the sorted depth of groups still tied (Larsson and
+   Sadakane), and neighbours with ``LENGTH`` bytes in common are the same string.
 
 Null and empty texts lose nothing. Rows with equal ids are not earlier than
 each other; rows without id neither lose bytes nor cause others to.
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,119 +40,196 @@ from ..session import materialize
 
 LENGTH = 50
 GRAM = 16
-SLOT_BITS = 27
-RANGES = 64  # parts of the bitmap, filled by different tasks
-SLICE_BYTES = 1 << 19  # text searched at once; longer documents are searched whole
-SHARD_BYTES = 1 << 22  # stretches sorted at once; an anchor's stretches stay together
+SIDE = (LENGTH - GRAM) // 2  # bytes beside an anchor that tell its surroundings apart
+LOT_BYTES = 1 << 20  # text stored in one row; a longer document has a row of its own
+SLICE_BYTES = 1 << 19  # text searched for anchors at once
+LOTS_PER_GROUP = 32  # lots' worth of hashes judged at once
+SHARD_BYTES = 1 << 22  # stretches sorted at once; those with the same surroundings stay together
 MIX = np.uint64(0x9E3779B97F4A7C15)
+PLACE_BITS = np.uint64(31)
 
 
-def slices(texts: Iterator[tuple]) -> Iterator[tuple[list, bytes, np.ndarray]]:
-    """Documents in slices: their labels, their joined bytes, and where each begins and the last ends."""
-    labels, parts, size = [], [], 0
-    for label, text in texts:
-        data = (text or "").encode("utf-8", "surrogatepass")
-        labels.append(label)
-        parts.append(data)
-        size += len(data)
-        if size >= SLICE_BYTES:
-            yield labels, b"".join(parts), np.cumsum([0, *map(len, parts)])
-            labels, parts, size = [], [], 0
-    if labels:
-        yield labels, b"".join(parts), np.cumsum([0, *map(len, parts)])
-
-
-def stretches(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of joined documents: document number, begin, end, and hash of the anchor."""
-    empty = np.empty(0, np.int64)
-    if len(data) < LENGTH:
-        return empty, empty, empty, empty.astype(np.uint64)
-    hashes, width = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
+def _pack_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents joined into compressed lots."""
+    ids, parts, size = [], [], 0
+
+    def lot() -> pa.RecordBatch:
+        data = b"".join(parts)
+        return pa.RecordBatch.from_arrays([
+            pa.array([ids], pa.list_(pa.int64())), pa.array([[len(p) for p in parts]], pa.list_(pa.int64())),
+            pa.array([pa.compress(data, "zstd", asbytes=True)], pa.binary())], ["ids", "sizes", "data"])
+
+    for batch in batches:
+        for i, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+            ids.append(i)
+            parts.append((text.as_py() or "").encode("utf-8", "surrogatepass"))
+            size += len(parts[-1])
+            if size >= LOT_BYTES:
+                yield lot()
+                ids, parts, size = [], [], 0
+    if ids:
+        yield lot()
+
+
+def stretches(data: bytes, bounds: np.ndarray, first: int, last: int) -> tuple[np.ndarray, ...]:
+    """Stretches of the strings that start from ``first`` to before ``last`` in joined documents.
+
+    Returns each one's document number, begin, end, place of the anchor, and hash of the anchor.
+    """
+    part = np.frombuffer(data, np.uint8)[first:last + LENGTH - 1]
+    hashes, width = part.astype(np.uint64) + np.uint64(1), 1
     while width < GRAM:
         hashes = (hashes[:-width] * MIX) ^ (hashes[width:] + (hashes[:-width] >> np.uint64(29)))
         width *= 2
     hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
-    place_bits = np.uint64(int(len(hashes)).bit_length())
-    least = (hashes >> place_bits << place_bits) | np.arange(len(hashes), dtype=np.uint64)
+    # The leftmost of the smallest hashes: the choice depends on the string's bytes alone.
+    least = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
     span, width = LENGTH - GRAM + 1, 1
     while width * 2 <= span:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[:len(least) - (span - width)], least[span - width:])
-    anchors = (least & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
-    document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(anchors)]
-    inside = np.arange(len(anchors)) + LENGTH <= bounds[document + 1]
-    fresh = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (document[1:] != document[:-1])])
-    begins = np.flatnonzero(inside & fresh)
-    # Strings of a run are consecutive, so a run ends where the next begins or the document has no more.
-    last = np.minimum(np.concatenate([np.flatnonzero(fresh)[1:], [len(anchors)]])[np.searchsorted(np.flatnonzero(fresh), begins)],
-                      bounds[document[begins] + 1] - LENGTH + 1)
-    return document[begins], begins, last + LENGTH - 1, hashes[anchors[begins]]
-
-
-def _mark_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bitmap slots of all anchors, packed by range."""
-    for batch in batches:
-        for _, data, bounds in slices((None, text.as_py()) for text in batch["text"]):
-            slots = np.sort(stretches(data, bounds)[3] >> np.uint64(64 - SLOT_BITS)).astype(np.uint32)
-            cuts = np.searchsorted(slots, np.arange(RANGES + 1) * (1 << SLOT_BITS) // RANGES)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(range(RANGES), pa.int32()),
-                pa.array([slots[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], ["part", "slots"])
-
-
-def _repeated_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each range in this partition, the slots that were marked twice or more."""
-    size = (1 << SLOT_BITS) // RANGES
-    seen: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, packed in zip(batch["part"].to_pylist(), batch["slots"].to_pylist(), strict=True):
-            once, twice = seen.setdefault(part, np.zeros((2, size), bool))
-            slots = np.frombuffer(packed, np.uint32) - np.uint32(part * size)
-            twice[slots[once[slots]]] = True
-            twice[slots[1:][slots[1:] == slots[:-1]]] = True
-            once[slots] = True
-    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()),
-                                      pa.array([np.packbits(twice).tobytes() for _, twice in seen.values()], pa.binary())],
-                                     ["part", "repeated"])
-
-
-def repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """Packed bitmap of the anchors that occur twice or more; its size does not depend on the data."""
-    parts = texts.mapInArrow(_mark_anchors, "part int, slots binary").repartition("part") \
-        .mapInArrow(_repeated_slots, "part int, repeated binary")
-    size = (1 << SLOT_BITS) // RANGES // 8
-    bitmap = np.zeros(RANGES * size, np.uint8)
-    for part, repeated in parts.toLocalIterator():
-        bitmap[part * size:(part + 1) * size] = np.frombuffer(repeated, np.uint8)
-    return bitmap
-
-
-def _stretches_to_compare(bitmap, with_text: bool):
-    """Stretches with repeated anchors: with their text for the shards, or with their place in the document."""
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    anchors = (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    document = np.repeat(np.arange(len(bounds) - 1), np.diff(np.clip(bounds, first, first + len(anchors))))
+    fresh = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (document[1:] != document[:-1])]))
+    ends = np.append(fresh[1:], len(anchors)) + first
+    begins, document, anchors = fresh + first, document[fresh], anchors[fresh]
+    ends = np.minimum(ends, bounds[document + 1] - LENGTH + 1)  # whole strings only
+    inside = begins < ends
+    return document[inside], begins[inside], ends[inside] + LENGTH - 1, anchors[inside] + first, hashes[anchors[inside]]
+
+
+@dataclass
+class Lot:
+    """A lot's documents and stretches; equal stretches form a group, numbered by anchor and content."""
+
+    ids: list[int | None]
+    data: bytes
+    bounds: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    anchors: np.ndarray
+    group: np.ndarray  # of each stretch
+    owner: np.ndarray  # id of each stretch's document
+    first: np.ndarray  # of each group, the stretch with the smallest id
+    anchor_hashes: np.ndarray  # of each group, ascending
+    hashes: np.ndarray  # of each group
+
+
+def open_lot(ids: list[int | None], sizes: list[int], packed: bytes) -> Lot:
+    bounds = np.cumsum([0, *sizes])
+    data = pa.decompress(packed, int(bounds[-1]), "zstd", asbytes=True) if bounds[-1] else b""
+    starts = range(0, len(data) - LENGTH + 1, SLICE_BYTES)
+    found = [stretches(data, bounds, a, min(a + SLICE_BYTES, len(data) - LENGTH + 1)) for a in starts]
+    none = np.empty(0, np.int64)
+    document, begins, ends, anchors, anchor_hashes = (
+        np.concatenate(x) for x in zip((none, none, none, none, none.astype(np.uint64)), *found, strict=True))
+    known = np.array([i is not None for i in ids], bool)[document]
+    document, begins, ends, anchors, anchor_hashes = (x[known] for x in (document, begins, ends, anchors, anchor_hashes))
+    owner = np.array([i or 0 for i in ids], np.int64)[document]
+    digest = xxhash.xxh3_64_intdigest
+    hashes = np.fromiter((digest(data[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)), np.uint64, len(begins))
+    order = np.lexsort((owner, hashes, anchor_hashes))
+    fresh = _changes(anchor_hashes[order], hashes[order])
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(fresh) - 1
+    first = order[fresh]
+    return Lot(ids, data, bounds, begins, ends, anchors, group, owner, first, anchor_hashes[first], hashes[first])
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before."""
+    fresh = np.ones(len(columns[0]), bool)
+    fresh[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return fresh
+
+
+def _dealt(lot: Lot, deals: int) -> tuple[np.ndarray, np.ndarray]:
+    """The deals that a lot's groups belong to, and where each deal's groups begin and the last ends."""
+    deal = (lot.anchor_hashes >> np.uint64(32)) * np.uint64(deals) >> np.uint64(32)
+    begins = np.flatnonzero(_changes(deal))
+    return deal[begins].astype(np.int64), np.append(begins, len(deal))
+
+
+def _deal_hashes(deals: int):
+    """Hashes and smallest ids of each lot's groups, packed by deal."""
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(zip(batch["row"].to_pylist(), batch["id"].to_pylist(), strict=True), (t.as_py() for t in batch["text"]), strict=True)
-            for labels, data, bounds in slices(rows):
-                document, begins, ends, anchors = stretches(data, bounds)
-                slots = anchors >> np.uint64(64 - SLOT_BITS)
-                repeated = np.flatnonzero(bitmap.value[slots >> np.uint64(3)] << (slots & np.uint64(7)).astype(np.uint8) & 128)
-                document, begins, ends = document[repeated], begins[repeated], ends[repeated]
-                contents = [data[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-                columns = {
-                    "anchor": pa.array(anchors[repeated].view(np.int64)),
-                    "stretch": pa.array(np.array([xxhash.xxh3_64_intdigest(c) for c in contents], np.uint64).view(np.int64)),
-                    "id": pa.array([labels[d][1] for d in document], pa.int64()),
-                }
-                if with_text:
-                    columns["content"] = pa.array(contents, pa.binary())
-                else:
-                    columns["row"] = pa.array([labels[d][0] for d in document], pa.int64())
-                    columns["at"] = pa.array((begins - bounds[document]).astype(np.int32))
-                    columns["size"] = pa.array((ends - begins).astype(np.int32))
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return found
+            for row in range(batch.num_rows):
+                lot = open_lot(*(batch[name][row].as_py() for name in ("ids", "sizes", "data")))
+                names, cuts = _dealt(lot, deals)
+                anchors, ids = lot.anchor_hashes.astype(np.uint32), lot.owner[lot.first]
+                spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(names), pa.array([batch["lot"][row].as_py()] * len(names), pa.int64()),
+                    pa.array([anchors[a:b].tobytes() for a, b in spans], pa.binary()),
+                    pa.array([lot.hashes[a:b].tobytes() for a, b in spans], pa.binary()),
+                    # Byte by byte: the upper bytes of ids are mostly equal, and shuffles compress runs.
+                    pa.array([ids[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in spans], pa.binary()),
+                ], ["deal", "lot", "anchors", "hashes", "ids"])
+
+    return dealt
+
+
+def judge_hashes(anchors: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which stretches an earlier document holds, and of which the text must be compared with others."""
+    order = np.lexsort((ids, hashes, anchors))
+    new_anchor, new_stretch = _changes(anchors[order]), _changes(anchors[order], hashes[order])
+    stretch, anchor = np.cumsum(new_stretch) - 1, np.cumsum(new_anchor) - 1
+    least = ids[order][new_stretch]
+    anchor_of = anchor[new_stretch]
+    begins = np.flatnonzero(_changes(anchor_of))
+    # Different stretches of one document cannot cover each other.
+    differ = np.minimum.reduceat(least, begins) < np.maximum.reduceat(least, begins)
+    earlier, wanted = np.zeros((2, len(order)), bool)
+    earlier[order] = ids[order] > least[stretch]
+    wanted[order] = differ[anchor] & (ids[order] == least[stretch])
+    return earlier, wanted
+
+
+def _judge_deal(table: pa.Table) -> pa.Table:
+    """For each lot, bits that tell of its groups in this deal whether they are covered and whether their text is wanted."""
+    anchors, hashes = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("anchors", np.uint32), ("hashes", np.uint64)))
+    ids = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for x in table["ids"].to_pylist()]
+    ends = np.cumsum([len(x) for x in ids])[:-1]
+    bits = [[np.packbits(part).tobytes() for part in np.split(of_all, ends)] for of_all in judge_hashes(anchors, hashes, np.concatenate(ids))]
+    return pa.table([table["lot"], table["deal"], *(pa.array(b, pa.binary()) for b in bits)], ["lot", "deal", "earlier", "wanted"])
+
+
+def _verdicts(lot: Lot, deals: int, answers: list[dict] | None, name: str) -> np.ndarray:
+    """The bits called ``name`` of a lot's groups."""
+    out = np.zeros(len(lot.first), bool)
+    names, cuts = _dealt(lot, deals)
+    for answer in answers or []:
+        at = np.searchsorted(names, answer["deal"])
+        out[cuts[at]:cuts[at + 1]] = np.unpackbits(np.frombuffer(answer[name], np.uint8), count=cuts[at + 1] - cuts[at])
+    return out
+
+
+def _send_texts(deals: int):
+    """Both sides of the wanted stretches, each under a hash of the anchor and the bytes on that side."""
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                lot = open_lot(*(batch[name][row].as_py() for name in ("ids", "sizes", "data")))
+                wanted = np.flatnonzero(_verdicts(lot, deals, batch["answers"][row].as_py(), "wanted"))
+                data, out = lot.data, []
+                first = lot.first[wanted]
+                for group, begin, end, anchor, i in zip(*(x.tolist() for x in (
+                        wanted, lot.begins[first], lot.ends[first], lot.anchors[first], lot.owner[first])), strict=True):
+                    # Strings with SIDE bytes or more before the anchor, then those with fewer.
+                    left, right = min(end, anchor + LENGTH - SIDE), max(begin, anchor - SIDE + 1)
+                    if left - begin >= LENGTH:
+                        out.append((xxhash.xxh3_64_intdigest(data[anchor - SIDE:anchor + GRAM]), group, 0, i, data[begin:left]))
+                    if end - right >= LENGTH:
+                        out.append((xxhash.xxh3_64_intdigest(data[anchor:anchor + GRAM + SIDE], 1), group, right - begin, i, data[right:end]))
+                around, groups, at, ids, contents = zip(*out, strict=True) if out else ((),) * 5
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.array(around, np.uint64).view(np.int64)), pa.array([batch["lot"][row].as_py()] * len(out), pa.int64()),
+                    pa.array(groups, pa.int32()), pa.array(at, pa.int32()), pa.array(ids, pa.int64()), pa.array(contents, pa.binary()),
+                ], ["around", "lot", "group", "at", "id", "content"])
+
+    return sent
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
@@ -203,76 +282,81 @@ def earliest_holders(contents: list[bytes], ids: np.ndarray) -> list[np.ndarray]
 
 
 def _compare_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places in each stretch whose string an earlier document holds; an anchor's stretches arrive together."""
+    """Places in each stretch whose string an earlier document holds; equal surroundings arrive together."""
     held: list[tuple] = []
     size = 0
 
     def compared(rows: list[tuple]) -> pa.RecordBatch:
-        ids = np.array([r[2] for r in rows], np.int64)
-        holders = earliest_holders([r[3] for r in rows], ids) if rows else []
-        earlier = [np.flatnonzero(h < i).astype(np.int32) for h, i in zip(holders, ids, strict=True)]
+        ids = np.array([r[4] for r in rows], np.int64)
+        holders = earliest_holders([r[5] for r in rows], ids) if rows else []
+        earlier = [(np.flatnonzero(h < i) + r[3]).astype(np.int32) for h, i, r in zip(holders, ids, rows, strict=True)]
+        found = [n for n, places in enumerate(earlier) if len(places)]
         return pa.RecordBatch.from_arrays([
-            pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-            pa.array(earlier, pa.list_(pa.int32()))], ["anchor", "stretch", "earlier"])
+            pa.array([rows[n][1] for n in found], pa.int64()), pa.array([rows[n][2] for n in found], pa.int32()),
+            pa.array([earlier[n] for n in found], pa.list_(pa.int32()))], ["lot", "group", "places"])
 
     for batch in batches:
-        for row in zip(*(batch[name].to_pylist() for name in ("anchor", "stretch", "least", "content")), strict=True):
+        for row in zip(*(batch[name].to_pylist() for name in ("around", "lot", "group", "at", "id", "content")), strict=True):
             if size >= SHARD_BYTES and row[0] != held[-1][0]:
                 yield compared(held)
                 held, size = [], 0
             held.append(row)
-            size += len(row[3])
+            size += len(row[5])
     yield compared(held)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(deals: int):
     """Take the covered strings out of each text."""
-    for batch in batches:
-        out = []
-        for text, covered in zip((t.as_py() for t in batch["text"]), batch["covered"].to_pylist(), strict=True):
-            data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-            change = np.zeros(len(data) + 1, np.int64)
-            for begin, end in covered or []:
-                change[begin] += 1
-                change[end] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            runs = int(np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))) if len(data) else 0
-            out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
-        columns = [pa.array([o[i] for o in out], pa.int64()) for i in range(3)]
-        yield pa.RecordBatch.from_arrays([batch["id"], *columns, pa.array([hashlib.sha256(o[3]).hexdigest() for o in out]),
-                                          pa.array([o[3] for o in out], pa.binary())],
-                                         ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                lot = open_lot(*(batch[name][row].as_py() for name in ("ids", "sizes", "data")))
+                change = np.zeros(len(lot.data) + 1, np.int64)
+                least = lot.owner[lot.first][lot.group]
+                whole = (lot.owner > least) | _verdicts(lot, deals, batch["answers"][row].as_py(), "earlier")[lot.group]
+                np.add.at(change, lot.begins[whole], 1)
+                np.add.at(change, lot.ends[whole], -1)
+                places = {}
+                for part in batch["parts"][row].as_py() or []:
+                    places.setdefault(part["group"], []).extend(part["places"])
+                some = np.flatnonzero(~whole & np.isin(lot.group, list(places)))
+                for begin, group in zip(lot.begins[some].tolist(), lot.group[some].tolist(), strict=True):
+                    at = begin + np.array(places[group])
+                    np.add.at(change, at, 1)
+                    np.add.at(change, at + LENGTH, -1)
+                gone, data, out = np.cumsum(change[:-1]) > 0, np.frombuffer(lot.data, np.uint8), []
+                for a, b in zip(lot.bounds[:-1], lot.bounds[1:], strict=True):
+                    lost = gone[a:b]
+                    out.append((b - a, int(lost.sum()), int(np.count_nonzero(lost & ~np.append(False, lost[:-1])[:b - a])), data[a:b][~lost].tobytes()))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(lot.ids, pa.int64()), *(pa.array([o[i] for o in out], pa.int64()) for i in range(3)),
+                    pa.array([hashlib.sha256(o[3]).hexdigest() for o in out]), pa.array([o[3] for o in out], pa.binary()),
+                ], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+    return cut
 
 
 def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and kept, the bytes left.
 
-    Ids must be whole numbers. The texts are stored with a number for each row
-    and read from there several times: numbers made while reading could differ
-    from one scan to the next.
+    Ids must be whole numbers. The texts are stored in numbered lots and read
+    from there several times: numbers made while reading could differ from one
+    scan to the next.
     """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
-                                   F.col(text_column).alias("text")), "numbered-texts")
-    sources = rows.where("id IS NOT NULL")
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_anchors(sources.select("text")))
-    distinct = sources.mapInArrow(_stretches_to_compare(bitmap, True), "anchor long, stretch long, id long, content binary") \
-        .groupBy("anchor", "stretch").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.first("content").alias("content"))
-    stored = materialize(distinct, "stretches")
-    earlier = stored.select("anchor", "stretch", "least", "content").repartition("anchor").sortWithinPartitions("anchor") \
-        .mapInArrow(_compare_shards, "anchor long, stretch long, earlier array<int>").where("size(earlier) > 0")
-    known = stored.select("anchor", "stretch", "least", "most").join(earlier, ["anchor", "stretch"], "left") \
-        .where("most > least OR earlier IS NOT NULL")
-    verdicts = materialize(known.drop("most"), "repeated-stretches")
-    places = sources.mapInArrow(_stretches_to_compare(bitmap, False),
-                                "anchor long, stretch long, id long, row long, at int, size int")
-    covered = places.join(verdicts, ["anchor", "stretch"]).selectExpr("row", f"""
-        CASE WHEN id > least THEN array(struct(at AS begin, at + size AS end))
-             ELSE transform(earlier, e -> struct(at + e AS begin, at + e + {LENGTH} AS end)) END AS spans""") \
-        .where("size(spans) > 0").groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    spans = materialize(covered.select(F.col("row").alias("of"), F.expr("transform(spans, s -> array(s.begin, s.end))").alias("covered")),
-                        "covered-spans")
-    return rows.join(spans, F.col("row") == F.col("of"), "left").select("id", "text", "covered") \
-        .mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary") \
+    lots = materialize(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+                       .mapInArrow(_pack_lots, "ids array<long>, sizes array<long>, data binary")
+                       .withColumn("lot", F.monotonically_increasing_id()), "text-lots")
+    deals = max(64, lots.count() // LOTS_PER_GROUP)
+    answers = materialize(lots.mapInArrow(_deal_hashes(deals), "deal long, lot long, anchors binary, hashes binary, ids binary")
+                          .groupBy("deal").applyInArrow(_judge_deal, "lot long, deal long, earlier binary, wanted binary")
+                          .groupBy("lot").agg(F.collect_list(F.struct("deal", "earlier", "wanted")).alias("answers")), "stretch-verdicts")
+    parts = materialize(lots.join(answers, "lot")
+                        .mapInArrow(_send_texts(deals), "around long, lot long, group int, at int, id long, content binary")
+                        .repartition("around").sortWithinPartitions("around")
+                        .mapInArrow(_compare_shards, "lot long, group int, places array<int>")
+                        .groupBy("lot").agg(F.collect_list(F.struct("group", "places")).alias("parts")), "covered-places")
+    return lots.join(answers, "lot", "left").join(parts, "lot", "left") \
+        .mapInArrow(_cut(deals), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary") \
         .withColumnRenamed("id", id_column)
 
 

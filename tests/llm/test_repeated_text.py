@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirescope.llm import repeated_text
@@ -61,7 +62,7 @@ def test_spans_stay_with_their_text_when_files_are_split_anew(spark, tmp_path, m
 
     def store_then_split_anew(df, name):
         stored = store(df, name)
-        if name == "covered-spans":
+        if name == "covered-places":
             spark.conf.set("spark.sql.files.minPartitionNum", 1)
             spark.conf.set("spark.sql.files.openCostInBytes", 0)
         return stored
@@ -84,3 +85,28 @@ def test_suffixes_are_sorted():
     order = repeated_text.sort_suffixes(data, 100)
     text = data.tobytes()
     assert [text[i:i + 100] for i in order] == sorted(text[i:i + 100] for i in range(len(data) - 100))
+
+
+def test_lots_searched_in_slices_find_every_string(monkeypatch):
+    texts = [text or "" for _, text in made_up_documents()]
+    data = "".join(texts).encode()
+    sizes = [len(text.encode()) for text in texts]
+    monkeypatch.setattr(repeated_text, "SLICE_BYTES", 333)
+    lot = repeated_text.open_lot(list(range(len(texts))), sizes, pa.compress(data, "zstd", asbytes=True))
+    strings = [at for begin, end in zip(lot.begins, lot.ends, strict=True) for at in range(begin, end - repeated_text.LENGTH + 1)]
+    assert strings == [at for end, size in zip(np.cumsum(sizes), sizes, strict=True)
+                       for at in range(end - size, end - repeated_text.LENGTH + 1)]
+
+
+def test_frequent_phrase_spreads_by_its_surroundings(spark):
+    rng = random.Random(3)
+    phrase = "the same sixteen letters and a few more"
+
+    def noise():
+        return "".join(rng.choices("abcdefgh ", k=60))
+
+    rows = [(i, noise() + phrase + noise()) for i in range(400)]
+    rows += [(400 + i, rows[i][1][20:110]) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(map(tuple, repeated_text.remove_repeated_text(docs).drop("kept").collect()))
+    assert got == brute_force(rows)
