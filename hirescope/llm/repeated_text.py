@@ -5,7 +5,7 @@ document with a smaller id. The strings are found with suffix arrays. To keep
 equal strings together without comparing every shard with every other, the
 text is cut by content:
 
-1. Documents are stored in lots of about a megabyte, so that every later step
+1. Documents are stored in lots of about half a megabyte, so that every later step
    can name a piece of text by its lot and its number in it.
 2. Each string of ``LENGTH`` bytes has an anchor, the ``GRAM`` bytes in it with
    the smallest hash. Neighbouring strings mostly share their anchor; such a
@@ -41,9 +41,10 @@ from ..session import materialize
 LENGTH = 50
 GRAM = 16
 SIDE = (LENGTH - GRAM) // 2  # bytes beside an anchor that tell its surroundings apart
-LOT_BYTES = 1 << 20  # text stored in one row; a longer document has a row of its own
+LOT_BYTES = 1 << 19  # text stored in one row; a longer document has a row of its own
 SLICE_BYTES = 1 << 19  # text searched for anchors at once
-LOTS_PER_GROUP = 32  # lots' worth of hashes judged at once
+LOTS_PER_DEAL = 32  # lots' worth of hashes judged at once
+LEAST_DEALS = 256
 SHARD_BYTES = 1 << 22  # stretches sorted at once; those with the same surroundings stay together
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = np.uint64(31)
@@ -346,7 +347,7 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     lots = materialize(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
                        .mapInArrow(_pack_lots, "ids array<long>, sizes array<long>, data binary")
                        .withColumn("lot", F.monotonically_increasing_id()), "text-lots")
-    deals = max(64, lots.count() // LOTS_PER_GROUP)
+    deals = max(LEAST_DEALS, lots.count() // LOTS_PER_DEAL)
     answers = materialize(lots.mapInArrow(_deal_hashes(deals), "deal long, lot long, anchors binary, hashes binary, ids binary")
                           .groupBy("deal").applyInArrow(_judge_deal, "lot long, deal long, earlier binary, wanted binary")
                           .groupBy("lot").agg(F.collect_list(F.struct("deal", "earlier", "wanted")).alias("answers")), "stretch-verdicts")
