@@ -26,7 +26,7 @@ import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse, pairwise
+from itertools import filterfalse, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 LETTERS = "A-Za-z\u00c0-\u024f"
-# Characters of distinct words remembered by a worker process; beyond it the memory starts anew.
-REMEMBERED_CHARACTERS = 3_000_000
+# Characters of distinct words remembered by a worker process; beyond it the older half goes.
+REMEMBERED_CHARACTERS = 2_000_000
 REMEMBERED_PAIRS = 200_000
 
 
@@ -58,7 +58,8 @@ class PieceTransducer:
         for byte, i in self.byte_ids.items():
             self.written[i] = bytes([byte])
         self.costs = {piece: -library.get_score(i) for piece, i in self.ids.items()}
-        self.longest = max(map(len, self.ids), default=1)
+        # The pieces as a trie: each prefix of a piece, and whether it is one itself.
+        self.prefixes = {piece[:end]: False for piece in self.ids for end in range(1, len(piece))} | dict.fromkeys(self.ids, True)
         joined = {pair[1] for piece in self.ids for pair in re.findall(f"(?=([{LETTERS}][^{LETTERS}]))", piece)}
         ends = "".join(re.escape(c) for c in string.punctuation if c not in joined) or SPACE
         self.part = re.compile(f"{SPACE}*[{LETTERS}]++(?=[{ends}])|{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -100,35 +101,58 @@ class PieceTransducer:
             known = self.apart[left, right] = self._merge([*left, *right]) == [x for x in (left, right) if x]
         return known
 
+    def arcs(self, word: str, start: int) -> list[str]:
+        """The arcs that leave a position, the longest last: all pieces there, and one character at least."""
+        arcs, known = [word[start]], self.prefixes.get
+        if arcs[0] in self.prefixes:
+            for end in range(start + 2, len(word) + 1):
+                piece = word[start:end]
+                whole = known(piece)
+                if whole:
+                    arcs.append(piece)
+                elif whole is None:
+                    break
+        return arcs
+
     def shortest_path(self, word: str) -> list[int]:
         """Ids on the path of finite weight through the word's lattice.
 
-        Every prefix of a word has exactly one such path, so one back pointer
-        per position holds the whole search.
+        Every prefix of a word has exactly one such path, so a position from
+        which the search had to turn back is never entered again.
         """
-        ids, last = self.ids, [""] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if (piece in ids or end - start == 1) and self.may_follow(last[start], piece):
-                    last[end] = piece
-                    break
-        path, end = [], len(word)
-        while end:
-            piece = last[end]
-            path.append((self.ids[piece],) if piece in self.ids else
-                        tuple(self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")))
-            end -= len(piece)
-        return [i for ids in reversed(path) for i in ids]
+        at, size, last, path, dead, apart = 0, len(word), "", [], set(), self.apart.get
+        waiting = [self.arcs(word, 0)]
+        while at < size:
+            if waiting[-1]:
+                piece = waiting[-1].pop()
+                free = apart((last, piece))
+                if (self.may_follow(last, piece) if free is None else free) and at + len(piece) not in dead:
+                    path.append(piece)
+                    last = piece
+                    at += len(piece)
+                    if at < size:
+                        waiting.append(self.arcs(word, at))
+            else:
+                dead.add(at)
+                waiting.pop()
+                at -= len(path.pop())
+                last = path[-1] if path else ""
+        out: list[int] = []
+        for piece in path:
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out.extend(self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass"))
+        return out
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a text; null and empty texts have none."""
         found = self.part.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        new = list(filterfalse(self.words.__contains__, set(found)))
         if self.remembered > REMEMBERED_CHARACTERS:
-            self.words.clear()
-            self.remembered, new = 0, list(set(found))
-        for word in new:
+            for word in list(islice(self.words, len(self.words) // 2)):
+                del self.words[word]
+                self.remembered -= len(word)
+        for word in list(filterfalse(self.words.__contains__, set(found))):
             self.words[word] = np.array(self.shortest_path(word), np.int32).tobytes()
             self.remembered += len(word)
         return np.frombuffer(b"".join(map(self.words.__getitem__, found)), np.int32)
