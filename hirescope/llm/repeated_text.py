@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -288,9 +289,12 @@ def _compare_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     size = 0
 
     def compared(rows: list[tuple]) -> pa.RecordBatch:
-        ids = np.array([r[4] for r in rows], np.int64)
-        holders = earliest_holders([r[5] for r in rows], ids) if rows else []
-        earlier = [(np.flatnonzero(h < i) + r[3]).astype(np.int32) for h, i, r in zip(holders, ids, rows, strict=True)]
+        least: dict[bytes, int] = {}  # sides of different stretches are often equal
+        for row in rows:
+            least[row[5]] = min(row[4], least.get(row[5], row[4]))
+        found = earliest_holders(list(least), np.array(list(least.values()), np.int64)) if rows else []
+        holders = dict(zip(least, found, strict=True))
+        earlier = [(np.flatnonzero(holders[r[5]] < r[4]) + r[3]).astype(np.int32) for r in rows]
         found = [n for n, places in enumerate(earlier) if len(places)]
         return pa.RecordBatch.from_arrays([
             pa.array([rows[n][1] for n in found], pa.int64()), pa.array([rows[n][2] for n in found], pa.int32()),
@@ -337,6 +341,18 @@ def _cut(deals: int):
     return cut
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes a job's shuffle files once the job has stored its result."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and kept, the bytes left.
 
@@ -348,14 +364,17 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
                        .mapInArrow(_pack_lots, "ids array<long>, sizes array<long>, data binary")
                        .withColumn("lot", F.monotonically_increasing_id()), "text-lots")
     deals = max(LEAST_DEALS, lots.count() // LOTS_PER_DEAL)
-    answers = materialize(lots.mapInArrow(_deal_hashes(deals), "deal long, lot long, anchors binary, hashes binary, ids binary")
-                          .groupBy("deal").applyInArrow(_judge_deal, "lot long, deal long, earlier binary, wanted binary")
-                          .groupBy("lot").agg(F.collect_list(F.struct("deal", "earlier", "wanted")).alias("answers")), "stretch-verdicts")
-    parts = materialize(lots.join(answers, "lot")
-                        .mapInArrow(_send_texts(deals), "around long, lot long, group int, at int, id long, content binary")
-                        .repartition("around").sortWithinPartitions("around")
-                        .mapInArrow(_compare_shards, "lot long, group int, places array<int>")
-                        .groupBy("lot").agg(F.collect_list(F.struct("group", "places")).alias("parts")), "covered-places")
+    with _shuffles_dropped(docs.sparkSession):
+        verdicts = lots.mapInArrow(_deal_hashes(deals), "deal long, lot long, anchors binary, hashes binary, ids binary") \
+            .groupBy("deal").applyInArrow(_judge_deal, "lot long, deal long, earlier binary, wanted binary") \
+            .groupBy("lot").agg(F.collect_list(F.struct("deal", "earlier", "wanted")).alias("answers"))
+        answers = materialize(verdicts, "stretch-verdicts")
+        covered = lots.join(answers, "lot") \
+            .mapInArrow(_send_texts(deals), "around long, lot long, group int, at int, id long, content binary") \
+            .repartition("around").sortWithinPartitions("around") \
+            .mapInArrow(_compare_shards, "lot long, group int, places array<int>") \
+            .groupBy("lot").agg(F.collect_list(F.struct("group", "places")).alias("parts"))
+        parts = materialize(covered, "covered-places")
     return lots.join(answers, "lot", "left").join(parts, "lot", "left") \
         .mapInArrow(_cut(deals), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary") \
         .withColumnRenamed("id", id_column)
