@@ -1,7 +1,7 @@
 """Runnable incremental and streaming jobs over a folder of stored tables.
 
-Each job reads its table's file in ``data_dir`` as a stream (the same code
-reads a landing folder that keeps receiving files), runs until everything
+Each job reads its table in ``data_dir``, a file or a folder of files, as a
+stream (a folder may keep receiving files), runs until everything
 available is processed, and returns the stored result. ``folder`` holds what
 the job stores, its progress included: a job given the same folder again goes
 on where it stopped. By default each call takes a new folder of the shared
@@ -19,7 +19,7 @@ from ..operators import updates as U
 from ..operators.measures import SUMMARY_SCHEMA
 from ..operators.vocabulary import industry_vocabulary
 from ..session import fresh_folder, materialize
-from ..sources.snapshots import AppendedTable, LoadedTable
+from ..sources.snapshots import AppendedTable, LoadedTable, read_if_stored
 from ..sources.tables import read_table
 from ..streaming import jobs as J
 from .common import raw_postings
@@ -48,14 +48,15 @@ def run_incremental_clean(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return J.read_stream(spark, data_dir, J.SCHEMAS[table], file_glob=f"{table}.parquet")
+    # A table is one file or a folder of files. A stream takes either when its path is a pattern, hence the braces.
+    return J.read_stream(spark, f"{data_dir.rstrip('/')}/{{{table}.parquet}}", J.SCHEMAS[table])
 
 
 def run_stream_clean_postings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or fresh_folder(spark, "stream_clean")
     J.clean_postings_stream(_stream(spark, data_dir, "job_postings"), f"{folder}/table",
                             f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    return read_if_stored(spark, f"{folder}/table", S.CLEAN_POSTINGS)
 
 
 def run_stream_city_openings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -65,6 +65,19 @@ def test_clean_stream_survives_restart(spark, sf_small):
     assert spark_rows(got) == spark_rows(clean_postings(raw))
 
 
+@pytest.fixture(scope="module")
+def tables_in_folders(spark, sf_small, tmp_path_factory) -> str:
+    """The tables that streams read, each stored as a folder of three files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("job_postings", "posting_updates", "keyword_searches"):
+        read_table(spark, sf_small, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_clean_stream_reads_a_table_of_several_files(spark, sf_small, tables_in_folders):
+    assert_same_rows(streams.run_stream_clean_postings(spark, tables_in_folders), duck(sf_small), C.CLEANED_POSTINGS_SQL)
+
+
 def test_upsert_stream_ignores_arrival_order_and_replays(spark, sf_small, tmp_path):
     updates = read_table(spark, sf_small, "posting_updates")
     landing = str(tmp_path / "landing")
