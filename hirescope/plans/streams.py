@@ -114,4 +114,4 @@ def run_stream_keyword_matches(spark: SparkSession, data_dir: str, folder: str |
     vocabulary = materialize(industry_vocabulary(raw_postings(spark, data_dir)), "vocabulary")
     J.keyword_matches_stream(_stream(spark, data_dir, "keyword_searches"), vocabulary, f"{folder}/table",
                              f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    return read_if_stored(spark, f"{folder}/table", J.KEYWORD_MATCHES)

@@ -61,6 +61,9 @@ def clean_postings_stream(postings: DataFrame, target: str, checkpoint: str, onc
     return _start(cleaned.writeStream.format("parquet").option("path", target), checkpoint, once)
 
 
+KEYWORD_MATCHES = "search_id long, account string, keyword string, term string"
+
+
 def keyword_matches_stream(searches: DataFrame, vocabulary: DataFrame, target: str, checkpoint: str,
                            once: bool = True) -> StreamingQuery:
     """Append (search_id, account, keyword, term) for each search and each term it finds.

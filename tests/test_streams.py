@@ -78,6 +78,16 @@ def test_clean_stream_reads_a_table_of_several_files(spark, sf_small, tables_in_
     assert_same_rows(streams.run_stream_clean_postings(spark, tables_in_folders), duck(sf_small), C.CLEANED_POSTINGS_SQL)
 
 
+def test_keyword_stream_reads_a_table_of_several_files(spark, sf_small, tables_in_folders):
+    assert_same_rows(streams.run_stream_keyword_matches(spark, tables_in_folders), duck(sf_small), J.STREAM_KEYWORD_MATCHES_SQL)
+
+
+def test_keyword_stream_without_searches_gives_no_rows(spark, sf_small, tmp_path):
+    for name in ("job_postings", "keyword_searches"):
+        read_table(spark, sf_small, name).limit(0 if name == "keyword_searches" else 10).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert streams.run_stream_keyword_matches(spark, str(tmp_path)).collect() == []
+
+
 def test_upsert_stream_ignores_arrival_order_and_replays(spark, sf_small, tmp_path):
     updates = read_table(spark, sf_small, "posting_updates")
     landing = str(tmp_path / "landing")
