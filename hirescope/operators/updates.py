@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
+from ..session import materialize
 from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql, with_derived_columns
+from .keys import split_by_keys
 
 VERSION_COLUMNS = ["posting_id", *S.RAW_TEXT_COLUMNS, "updated_at", "update_id"]
 
@@ -131,14 +133,17 @@ def merge_cleaned(postings: DataFrame, updates: DataFrame) -> DataFrame:
 
     Raw columns and crawled_at stay; NULL derived values replace too; re-fetches
     of postings not in ``postings`` insert nothing. Only the latest re-fetches
-    are cleaned.
+    are cleaned, and only postings with a re-fetch are joined. ``postings`` is
+    read twice and should be stored.
     """
+    refetched = materialize(updates.select("posting_id").distinct(), "refetched-keys")
+    postings, untouched = split_by_keys(postings, "posting_id", refetched)
     fresh = with_derived_columns(latest_updates(updates))
     fresh = fresh.select("posting_id", F.lit(True).alias("_hit"),
                          *[F.col(c).alias(f"_new_{c}") for c in S.DERIVED_COLUMNS])
     joined = postings.join(fresh, "posting_id", "left")
     replaced = {c: F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)) for c in S.DERIVED_COLUMNS}
-    return joined.withColumns(replaced).select(*postings.columns)
+    return joined.withColumns(replaced).select(*postings.columns).unionByName(untouched)
 
 
 def pending_postings(postings: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ..operators import trends as TR
 from ..operators import titles as TI
 from ..operators import updates as U
 from ..operators import vocabulary as V
+from ..session import materialize
 from ..sources.tables import read_table
 from .common import cleaned_postings, raw_postings
 from .reports import store
@@ -126,7 +127,7 @@ def run_postings_as_of(spark: SparkSession, data_dir: str, t: dt.datetime = AS_O
 
 def run_merge_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned postings with derived columns from their latest re-fetch."""
-    return U.merge_cleaned(cleaned_postings(spark, data_dir), _updates(spark, data_dir))
+    return U.merge_cleaned(materialize(cleaned_postings(spark, data_dir), "cleaned"), _updates(spark, data_dir))
 
 
 def run_update_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
