@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 BITS_PER_KEY = 16  # one row in 16 outside the set shares a bit with it
 MOST_WORDS = 1 << 22  # words of 64 bits; larger sets share more bits
 
@@ -31,3 +33,8 @@ def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame
     marked = rows.withColumn("_place", place(key)).join(F.broadcast(bits), F.expr("_place div 64 = _word"), "left") \
         .withColumn("_listed", F.expr("coalesce(getbit(_bits, CAST(_place % 64 AS INT)) = 1, false)"))
     return marked.where("_listed").select(*rows.columns), marked.where("NOT _listed").select(*rows.columns)
+
+
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that several rows share, stored."""
+    return materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key), "repeated-keys")

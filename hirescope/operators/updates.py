@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from .. import schema as S
 from ..session import materialize
 from .cleaning import CLEANED_POSTINGS_SQL, cleaned_sql, with_derived_columns
-from .keys import split_by_keys
+from .keys import repeated_keys, split_by_keys
 
 VERSION_COLUMNS = ["posting_id", *S.RAW_TEXT_COLUMNS, "updated_at", "update_id"]
 
@@ -93,10 +93,20 @@ STORED_SCHEMA = T.StructType(
     + [T.StructField("updated_at", T.TimestampType()), T.StructField("update_id", T.LongType()), *S.DERIVED_FIELDS])
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    """The winning version per posting, found by grouping all rows."""
+    payload = F.struct(*[c for c in versions.columns if c != "posting_id"])
+    return versions.groupBy("posting_id").agg(F.max_by(payload, _version_order()).alias("w")).select("posting_id", "w.*")
+
+
 def current_versions(stored: DataFrame) -> DataFrame:
-    """The winning version per posting of an appended table of cleaned versions."""
-    payload = F.struct(*[c for c in stored.columns if c != "posting_id"])
-    return stored.groupBy("posting_id").agg(F.max_by(payload, _version_order()).alias("w")).select("posting_id", "w.*")
+    """The winning version per posting of a table of versions.
+
+    Most postings have one version. These rows stay where they are; only
+    versions that share their posting_id are grouped.
+    """
+    several, single = split_by_keys(stored, "posting_id", repeated_keys(stored, "posting_id"))
+    return single.unionByName(_newest(several))
 
 
 def versions_to_store(stored: DataFrame, postings_raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -104,16 +114,24 @@ def versions_to_store(stored: DataFrame, postings_raw: DataFrame, updates: DataF
 
     The stored rows' own stamps tell what was applied before, so late rows
     count and nothing that lost or is stored already is parsed again. Keys and
-    stamps decide; the texts of the winners alone are fetched afterwards.
+    stamps decide first, and texts are fetched only of postings that may have changed.
     """
     offered = all_versions(postings_raw, updates)
-    newest = offered.groupBy("posting_id").agg(F.max(_version_order()).alias("_newest"))
-    known = stored.groupBy("posting_id").agg(F.max(_version_order()).alias("_known")).withColumnRenamed("posting_id", "_id")
-    fresh = newest.join(known, F.col("posting_id").eqNullSafe(F.col("_id")) & (F.col("_known") >= F.col("_newest")), "left_anti") \
-        .withColumnRenamed("posting_id", "_id")
-    won = offered.join(fresh, F.col("posting_id").eqNullSafe(F.col("_id")) & (_version_order() == F.col("_newest")), "left_semi")
-    # Repeated deliveries of one version win together and are the same row.
-    return clean_versions(won.dropDuplicates(["posting_id"]))
+    if stored.isEmpty():
+        return clean_versions(current_versions(offered))
+    stamps = ["posting_id", "updated_at", "update_id"]
+    both = offered.select(*stamps, F.lit(True).alias("_new")).unionByName(stored.select(*stamps, F.lit(False).alias("_new")))
+    seen = both.groupBy("posting_id").agg(
+        F.expr("max(updated_at) FILTER (WHERE _new)").alias("_newest"), F.expr("max(updated_at) FILTER (WHERE NOT _new)").alias("_known"),
+        F.expr("count_if(_new)").alias("_offers"), F.expr("count(update_id) FILTER (WHERE _new)").alias("_refetches"))
+    # An original row never beats a stored version of its own stamp; equal stamps of re-fetches are compared below.
+    settled = F.expr("coalesce(_known > _newest OR (_known = _newest AND _refetches = 0), false)")
+    open_keys = materialize(seen.where((F.col("_offers") > 0) & ~settled).select("posting_id"), "open-keys")
+    candidates, _ = split_by_keys(offered, "posting_id", open_keys)
+    rivals, _ = split_by_keys(stored.select(*stamps), "posting_id", open_keys)
+    known = rivals.groupBy(F.col("posting_id").alias("_id")).agg(F.max(_version_order()).alias("_known"))
+    beaten = F.col("posting_id").eqNullSafe(F.col("_id")) & (F.col("_known") >= _version_order())
+    return clean_versions(_newest(candidates.join(known, beaten, "left_anti")))
 
 
 def cleaned_refetches(updates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from hirescope.operators import updates as U
 from hirescope.operators.keys import split_by_keys
 
 
@@ -20,3 +21,13 @@ def test_split_by_no_keys_lists_nothing(spark):
     rows = spark.range(10)
     listed, others = split_by_keys(rows, "id", rows.limit(0))
     assert (listed.count(), others.count()) == (0, 10)
+
+
+def test_only_postings_with_several_versions_are_grouped(spark, monkeypatch):
+    stamp = F.timestamp_seconds("id")
+    versions = spark.range(2000).select((F.col("id") % 1950).alias("posting_id"), stamp.alias("updated_at"), F.col("id").alias("update_id"))
+    grouped, newest = [], U._newest
+    monkeypatch.setattr(U, "_newest", lambda rows: grouped.append(rows.count()) or newest(rows))
+    got = {r.posting_id: r.update_id for r in U.current_versions(versions).collect()}
+    assert got == {i % 1950: i for i in range(2000)}
+    assert 100 <= grouped[0] < 500
