@@ -23,6 +23,7 @@ from .. import schema as S
 from ..operators import updates as U
 from ..operators.dashboard import profession_report_from_summary, report_sql
 from ..operators.history import report_changes
+from ..operators.keys import split_by_keys
 from ..operators.measures import SUMMARY_COLUMNS, SUMMARY_SCHEMA, postings_summary, summary_sql
 from ..operators.profiles import MAINTAIN_PROFILES_SQL, maintain_profiles
 from ..operators.vocabulary import industry_vocabulary
@@ -77,11 +78,10 @@ def refresh_summary(tables: DashboardTables) -> None:
     if summarised < 0:
         tables.summary.write(max(loads), postings_summary(tables.current_postings()))
         return
-    changed = versions.where(F.col("load") > summarised).select("posting_id").distinct()
-    texts = materialize(versions.join(changed, "posting_id", "left_semi").select(F.col("industry_raw").alias("text")).distinct(), "touched-texts")
-    touched = F.col("industry_raw").eqNullSafe(F.col("text"))
-    holders = versions.join(texts, touched, "left_semi").select("posting_id").distinct()
-    current = U.current_versions(versions.drop("load").join(holders, "posting_id", "left_semi")).join(texts, touched, "left_semi")
+    changed = materialize(versions.where(F.col("load") > summarised).select("posting_id").distinct(), "changed-postings")
+    theirs, _ = split_by_keys(versions.select("posting_id", "industry_raw"), "posting_id", changed)
+    texts = materialize(theirs.join(changed, "posting_id", "left_semi").select(F.col("industry_raw").alias("text")).distinct(), "touched-texts")
+    current = tables.current_postings().join(texts, F.col("industry_raw").eqNullSafe(F.col("text")), "left_semi")
     gone = texts.select(F.col("text").alias("industry_raw"))
     tables.summary.write(max(loads), postings_summary(current).unionByName(gone, allowMissingColumns=True))
 
