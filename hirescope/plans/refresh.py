@@ -24,7 +24,7 @@ from ..operators import updates as U
 from ..operators.dashboard import profession_report_from_summary, report_sql
 from ..operators.history import report_changes
 from ..operators.keys import split_by_keys
-from ..operators.measures import SUMMARY_COLUMNS, SUMMARY_SCHEMA, postings_summary, summary_sql
+from ..operators.measures import DIMENSIONS, SUMMARY_COLUMNS, SUMMARY_SCHEMA, postings_summary, summary_sql
 from ..operators.profiles import MAINTAIN_PROFILES_SQL, maintain_profiles
 from ..operators.vocabulary import industry_vocabulary
 from ..session import fresh_folder, materialize
@@ -49,6 +49,11 @@ class DashboardTables:
         """One row per posting: its newest cleaned version."""
         return U.current_versions(self.postings.read().drop("load"))
 
+    def summary_input(self) -> DataFrame:
+        """The current postings with the columns that a summary reads, so no others are moved to find them."""
+        return U.current_versions(self.postings.read().select(
+            "posting_id", "industry_raw", "headcount", "annual_min", "annual_max", *DIMENSIONS, "updated_at", "update_id"))
+
     def current_summary(self) -> DataFrame:
         """The rows of each industry text's last summary."""
         stored = self.summary.read()
@@ -76,12 +81,12 @@ def refresh_summary(tables: DashboardTables) -> None:
         return
     versions = tables.postings.read()
     if summarised < 0:
-        tables.summary.write(max(loads), postings_summary(tables.current_postings()))
+        tables.summary.write(max(loads), postings_summary(tables.summary_input()))
         return
     changed = materialize(versions.where(F.col("load") > summarised).select("posting_id").distinct(), "changed-postings")
     theirs, _ = split_by_keys(versions.select("posting_id", "industry_raw"), "posting_id", changed)
     texts = materialize(theirs.join(changed, "posting_id", "left_semi").select(F.col("industry_raw").alias("text")).distinct(), "touched-texts")
-    current = tables.current_postings().join(texts, F.col("industry_raw").eqNullSafe(F.col("text")), "left_semi")
+    current = tables.summary_input().join(texts, F.col("industry_raw").eqNullSafe(F.col("text")), "left_semi")
     gone = texts.select(F.col("text").alias("industry_raw"))
     tables.summary.write(max(loads), postings_summary(current).unionByName(gone, allowMissingColumns=True))
 

@@ -97,3 +97,12 @@ def test_summary_without_refetches_is_that_of_the_postings(spark, sf_small, tmp_
     R.store_postings(tables, read_table(spark, sf_small, "job_postings"), read_table(spark, sf_small, "posting_updates").limit(0))
     R.refresh_summary(tables)
     assert_same_rows(tables.current_summary(), duck(sf_small), POSTINGS_SUMMARY_SQL)
+
+
+def test_a_summary_moves_only_the_columns_it_reads(spark, sf_small, tmp_path):
+    """Raw texts other than the industry's are as large as all the rest, and no measure needs them."""
+    tables = R.DashboardTables(spark, str(tmp_path))
+    R.store_postings(tables, *(read_table(spark, sf_small, name) for name in ("job_postings", "posting_updates")))
+    columns = tables.summary_input().columns
+    assert [c for c in columns if c.endswith(("_raw", "_status"))] == ["industry_raw"]
+    assert_same_rows(tables.summary_input(), duck(sf_small), f"SELECT {', '.join(columns)} FROM ({INCREMENTAL_CLEAN_SQL})")
