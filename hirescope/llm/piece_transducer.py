@@ -39,6 +39,8 @@ LETTERS = "A-Za-z\u00c0-\u024f"
 # Characters of distinct words remembered by a worker process; beyond it the older half goes.
 REMEMBERED_CHARACTERS = 2_000_000
 REMEMBERED_PAIRS = 200_000
+# Texts whose results leave a worker together; a whole batch of them would fill both its and Spark's memory.
+TEXTS_AT_ONCE = 500
 
 
 class PieceTransducer:
@@ -168,6 +170,13 @@ def load_transducer(model: bytes) -> PieceTransducer:
     return PieceTransducer(model)
 
 
+def portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of ``batches`` in arrays of ``TEXTS_AT_ONCE`` at most."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
@@ -179,7 +188,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", o
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = load_transducer(model.value)
-        for texts in batches:
+        for texts in portions(batches):
             yield id_lists([transducer.encode(text.as_py()) for text in texts])
 
     return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(text_column))
@@ -191,7 +200,7 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_column: str = "pieces",
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = load_transducer(model.value)
-        for ids in batches:
+        for ids in portions(batches):
             yield pa.array([transducer.decode(x.as_py() or []) for x in ids], pa.string())
 
     return docs.withColumn(output, F.arrow_udf(decode, "string")(ids_column))
@@ -201,18 +210,22 @@ def piece_model(model_path: str | None = None) -> str:
     return model_path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 
 
+def checked_pieces(transducer: PieceTransducer, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Structs of a text's piece ids and whether decoding them gives the text back."""
+    for texts in portions(batches):
+        ids, same = [], []
+        for text in texts:
+            ids.append(transducer.encode(text.as_py()))
+            same.append(transducer.decode(ids[-1].tolist()) == (text.as_py() or ""))
+        yield pa.StructArray.from_arrays([id_lists(ids), pa.array(same, pa.bool_())], ["pieces", "round_trip"])
+
+
 def encode_with_check(docs: DataFrame, model_path: str) -> DataFrame:
     """(doc_id, n_pieces, pieces, round_trip): piece ids, and whether decoding them gives the text back."""
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = load_transducer(model.value)
-        for texts in batches:
-            ids, same = [], []
-            for text in texts:
-                ids.append(transducer.encode(text.as_py()))
-                same.append(transducer.decode(ids[-1].tolist()) == (text.as_py() or ""))
-            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(same, pa.bool_())], ["pieces", "round_trip"])
+        yield from checked_pieces(load_transducer(model.value), batches)
 
     checked = F.arrow_udf(check, "struct<pieces:array<int>,round_trip:boolean>")
     return docs.select("doc_id", checked("text").alias("c")) \
