@@ -110,3 +110,25 @@ def test_frequent_phrase_spreads_by_its_surroundings(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = Counter(map(tuple, repeated_text.remove_repeated_text(docs).drop("kept").collect()))
     assert got == brute_force(rows)
+
+
+def test_text_is_compared_only_where_a_side_of_the_anchor_is_shared():
+    """Many texts with one phrase in common, of which two share a longer passage."""
+    rng = random.Random(4)
+    phrase, passage = "twenty letters of it,", "a longer passage on its left side, "
+
+    def noise():
+        return "".join(rng.choices("abcdefgh ", k=60))
+
+    texts = [noise() + (passage if i in (20, 70) else noise()) + phrase + noise() for i in range(100)]
+    lot = repeated_text.open_lot(list(range(100)), [len(t) for t in texts], pa.compress("".join(texts).encode(), "zstd", asbytes=True))
+    _, left, right = repeated_text.judge_hashes(lot.anchor_hashes, lot.hashes, lot.before, lot.after, lot.owner[lot.first])
+    assert set(lot.owner[lot.first][left | right]) == {20, 70}
+
+
+@pytest.mark.parametrize("size", [50, 67, 84])
+def test_every_byte_of_a_stretch_counts_in_its_hash(size):
+    text = bytes(range(100, 100 + size))
+    texts = [text, *(text[:at] + b"!" + text[at + 1:] for at in range(size))]
+    begins = np.arange(size + 1) * size
+    assert len(set(repeated_text.hash_stretches(b"".join(texts), begins, begins + size).tolist())) == size + 1
