@@ -18,6 +18,7 @@ from ..session import materialize
 from . import measures as M
 from . import metrics as X
 from .cleaning import CLEANED_POSTINGS_SQL
+from .keys import split_by_keys
 from .matching import filter_profession, match_texts
 
 P = X.DEFAULT_PROFESSION
@@ -157,10 +158,11 @@ def report_measures(summary: DataFrame) -> DataFrame:
 def profession_report_from_summary(summary: DataFrame, professions: DataFrame) -> DataFrame:
     """All eleven metrics for every distinct profession, from the postings summary."""
     profs = distinct_professions(professions)
-    pairs = profession_pairs(summary, profs)
-    summary = report_measures(summary)
+    pairs = materialize(profession_pairs(summary, profs), "profession-texts")
+    # Only texts that a profession matches are moved to meet it.
+    matched, _ = split_by_keys(summary, "industry_raw", materialize(pairs.select("industry_raw").distinct(), "matched-texts"))
     # Every metric reads the facts: compute them once.
-    facts = materialize(M.profession_facts(summary, pairs))
+    facts = materialize(M.profession_facts(report_measures(matched), pairs))
     return X.report(facts, profs, X.city_totals(summary))
 
 

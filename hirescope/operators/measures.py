@@ -11,7 +11,9 @@ Labels are folded (lower-cased, trailing spaces removed) and each group shows
 its smallest original spelling. Grouping happens in two steps: first by the
 exact label with numeric measures only, which Spark runs as a hash aggregate
 with map-side partial aggregation, then by the folded label over the much
-smaller result, where the string minimum is taken.
+smaller result, where the string minimum is taken. The stored summary keeps nearly
+as many groups as there are postings, and most labels have one spelling only, so
+there the second step moves just the groups of labels with several.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .cleaning import CLEANED_POSTINGS_SQL
+from .keys import split_by_keys
 
 DIMENSIONS = ("title", "city", "industry", "experience", "company_type", "education")
 
@@ -53,6 +57,11 @@ def measure_groups(postings: DataFrame, by: Sequence[str], dimensions: Sequence[
     ``salary_rows`` counts postings with both annual bounds. Without
     ``with_midpoint`` the city dimension is not split by salary midpoint.
     """
+    return fold_measures(_exact_groups(postings, by, dimensions, with_midpoint), [*by, "dimension", "key", "midpoint"])
+
+
+def _exact_groups(postings: DataFrame, by: Sequence[str], dimensions: Sequence[str] = DIMENSIONS, with_midpoint: bool = True) -> DataFrame:
+    """The first step: measures by exact label, with the folded label as ``key``."""
     by = list(by)
 
     def cell(d: str) -> str:
@@ -69,8 +78,7 @@ def measure_groups(postings: DataFrame, by: Sequence[str], dimensions: Sequence[
         .groupBy(*by, "dimension", "name", "midpoint").agg(
             F.expr("count(1) AS postings"), F.expr("sum(headcount) AS openings"),
             F.expr("max(annual_max) AS annual_max"), F.expr("count(_s) AS salary_rows"))
-    folded = exact.selectExpr("*", "lower(rtrim(name)) AS key")
-    return fold_measures(folded, [*by, "dimension", "key", "midpoint"])
+    return exact.selectExpr("*", "lower(rtrim(name)) AS key")
 
 
 def fold_measures(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,7 +98,11 @@ def postings_summary(postings: DataFrame) -> DataFrame:
     Rows with NULL industry_raw are kept, since city shares divide by all
     openings of a city.
     """
-    return measure_groups(postings, ["industry_raw"]).select(*SUMMARY_COLUMNS)
+    exact = materialize(_exact_groups(postings, ["industry_raw"]), "exact-labels")
+    spellings = exact.select("dimension", "key", "name").distinct().groupBy("dimension", "key").agg(F.count("*").alias("_spellings"))
+    several, single = split_by_keys(exact, "key", materialize(spellings.where("_spellings > 1").select("key").distinct(), "respelled-labels"))
+    folded = fold_measures(several, ["industry_raw", "dimension", "key", "midpoint"]).select(*SUMMARY_COLUMNS)
+    return folded.unionByName(single.withColumn("openings", F.expr("coalesce(openings, 0L)")).select(*SUMMARY_COLUMNS))
 
 
 def profession_facts(summary: DataFrame, pairs: DataFrame) -> DataFrame:

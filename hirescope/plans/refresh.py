@@ -57,9 +57,19 @@ class DashboardTables:
     def current_summary(self) -> DataFrame:
         """The rows of each industry text's last summary."""
         stored = self.summary.read()
-        last = stored.groupBy("industry_raw").agg(F.max("load").alias("last")).withColumnRenamed("industry_raw", "text")
-        kept = stored.join(last, F.col("industry_raw").eqNullSafe(F.col("text")) & (F.col("load") == F.col("last")), "left_semi")
-        return kept.where("dimension IS NOT NULL").select(*SUMMARY_COLUMNS)
+        if len(self.summary.loads()) > 1:
+            # Only texts that were summarised again have rows to leave out.
+            again = materialize(stored.groupBy(F.col("industry_raw").alias("text")).agg(F.min("load").alias("first"), F.max("load").alias("last"))
+                                .where("first < last").select("text", "last"), "texts-summarised-again")
+            several, single = split_by_keys(stored, "industry_raw", again.select("text"))
+            replaced = F.col("industry_raw").eqNullSafe(F.col("text")) & (F.col("load") < F.col("last"))
+            stored = single.unionByName(several.join(again, replaced, "left_anti"))
+        return stored.where("dimension IS NOT NULL").select(*SUMMARY_COLUMNS)
+
+    def stored_summary(self) -> DataFrame:
+        """The current summary for several readers: the first load as it is stored, later ones put together once."""
+        summary = self.current_summary()
+        return materialize(summary, "summary") if len(self.summary.loads()) > 1 else summary
 
 
 def store_postings(tables: DashboardTables, postings_raw: DataFrame, updates: DataFrame) -> None:
@@ -101,7 +111,7 @@ def refresh_dashboard(tables: DashboardTables, postings_raw: DataFrame, updates:
     """Bring all stored tables up to date and return the report."""
     store_postings(tables, postings_raw, updates)
     refresh_summary(tables)
-    summary = materialize(tables.current_summary(), "summary")
+    summary = tables.stored_summary()
     tables.vocabulary.add(industry_vocabulary(summary))
     tables.profiles.add(maintain_profiles(accounts, signups, changes))
     used = materialize(professions_in_use(tables.profiles.newest()), "professions")
@@ -132,7 +142,7 @@ def run_report_changes(spark: SparkSession, data_dir: str, folder: str | None =
     for updates in (spark.createDataFrame([], S.POSTING_UPDATES), read_table(spark, data_dir, "posting_updates")):
         store_postings(tables, raw_postings(spark, data_dir), updates)
         refresh_summary(tables)
-        summary = materialize(tables.current_summary(), "summary")
+        summary = tables.stored_summary()
         reports.append(profession_report_from_summary(summary, professions))
     return report_changes(*reports)
 

@@ -106,3 +106,14 @@ def test_a_summary_moves_only_the_columns_it_reads(spark, sf_small, tmp_path):
     columns = tables.summary_input().columns
     assert [c for c in columns if c.endswith(("_raw", "_status"))] == ["industry_raw"]
     assert_same_rows(tables.summary_input(), duck(sf_small), f"SELECT {', '.join(columns)} FROM ({INCREMENTAL_CLEAN_SQL})")
+
+
+def test_a_first_summary_is_read_without_moving_it(spark, tmp_path):
+    """One made-up text summarised once, then again: only rows of texts summarised again need a comparison."""
+    tables = R.DashboardTables(spark, str(tmp_path))
+    row = "SELECT '{}' AS industry_raw, 'title' AS dimension, 'a' AS key, CAST(NULL AS BIGINT) AS midpoint, 'a' AS name, {} AS postings, " \
+          "0 AS openings, 0 AS annual_max, 0 AS salary_rows"
+    tables.summary.write(0, spark.sql(f"{row.format('x', 1)} UNION ALL {row.format('y', 1)}"))
+    assert "Exchange" not in tables.current_summary()._jdf.queryExecution().executedPlan().toString()
+    tables.summary.write(1, spark.sql(row.format("x", 2)))
+    assert {(r.industry_raw, r.postings) for r in tables.current_summary().collect()} == {("x", 2), ("y", 1)}
